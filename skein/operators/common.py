@@ -130,9 +130,10 @@ def last_marked_in_order(
 
     Built like :func:`previous_in_order`: a running value inside each
     (key, bucket), completed from the nearest earlier bucket that has a
-    marked row.  ``value`` must be non-decreasing in ``order``.
+    marked row.  ``value`` must be non-decreasing in ``order``, and ``order``
+    a single column, so rows tied with a marked row see it too.
     """
-    inner = Window.partitionBy(key, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    inner = Window.partitionBy(key, bucket).orderBy(*order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     flagged = df.withColumn("_mark", F.when(marked, F.col(value)))
     carried = (
         flagged.groupBy(key, bucket)

@@ -189,3 +189,251 @@ def listen_report_join_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 'user artist country' lines of the lenient listen-profile join."""
     joined = join_profiles(spark, data_dir)
     return joined.select(F.format_string("%s %s %s", "user_id", "artist_name", "country").alias("line"))
+
+
+# --- reference SQL (DuckDB dialect) ---------------------------------------------------
+# Each statement computes a query's result straight from the raw tables, as an
+# independent statement of what the query returns.  Tests run them with DuckDB.
+
+#: Accepted listens: 6 tab fields and an ISO-8601 instant in field 2.
+ACCEPTED_LISTENS_SQL = r"""
+SELECT line_id, file_name, timezone('UTC', landed_at) AS landed_at,
+       f[1] AS user_id, ts, f[3] AS artist_mbid, f[4] AS artist_name, f[5] AS track_mbid, f[6] AS track_name
+FROM (
+  SELECT *, CASE WHEN len(f) = 6
+                  AND regexp_full_match(f[2], '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})')
+             THEN timezone('UTC', try_cast(f[2] AS TIMESTAMPTZ)) END AS ts
+  FROM (SELECT *, string_split(value, chr(9)) AS f FROM listen_lines)
+)
+WHERE len(f) = 6 AND ts IS NOT NULL
+"""
+
+#: Listening-log lines with the typed parser's verdict (reason NULL when accepted).
+LISTEN_OUTCOMES_SQL = r"""
+SELECT line_id, file_name, value, timezone('UTC', landed_at) AS landed_at, ts,
+       CASE WHEN len(f) <> 6 THEN 'field_count' WHEN ts IS NULL THEN 'bad_timestamp' END AS reason
+FROM (
+  SELECT *, CASE WHEN len(f) = 6
+                  AND regexp_full_match(f[2], '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})')
+             THEN timezone('UTC', try_cast(f[2] AS TIMESTAMPTZ)) END AS ts
+  FROM (SELECT *, string_split(value, chr(9)) AS f FROM listen_lines)
+)
+"""
+
+#: Accepted users: 5 tab fields, each stripped of Unicode white space.
+ACCEPTED_USERS_SQL = r"""
+SELECT line_id, s[1] AS user_id, s[2] AS gender,
+       CASE WHEN regexp_full_match(s[3], '[+-]?[0-9]+') THEN try_cast(s[3] AS BIGINT) END AS age,
+       s[4] AS country,
+       CASE WHEN regexp_full_match(s[5], '[A-Za-z]{3} +[0-9]{1,2}, +[0-9]{4}')
+            THEN try_strptime(regexp_replace(s[5], ' +', ' ', 'g'), '%b %d, %Y') END AS signup
+FROM (
+  SELECT line_id, len(string_split(value, chr(9))) AS n,
+         list_transform(string_split(value, chr(9)),
+           lambda x: regexp_replace(x, '^[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+|[\s\x{0b}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+$', '', 'g')) AS s
+  FROM user_lines
+)
+WHERE n = 5
+"""
+
+#: One profile per user: greatest (signup, country, gender, age), NULL lowest.
+USER_DICTIONARY_SQL = f"""
+SELECT user_id, gender, age, country, signup, versions FROM (
+  SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY signup DESC NULLS LAST, country DESC NULLS LAST,
+                                gender DESC NULLS LAST, age DESC NULLS LAST) AS rn,
+         count(*) OVER (PARTITION BY user_id) AS versions
+  FROM ({ACCEPTED_USERS_SQL})
+) WHERE rn = 1
+"""
+
+#: Accepted plays: 4 tab fields, an integer play count.
+ACCEPTED_PLAYS_SQL = r"""
+SELECT line_id, f[1] AS user_id, f[2] AS mbid, f[3] AS artist, plays FROM (
+  SELECT *, CASE WHEN regexp_full_match(f[4], '[ \t\n\x{0b}\f\r]*[+-]?[0-9]+[ \t\n\x{0b}\f\r]*')
+                 THEN try_cast(trim(f[4], E' \t\n\x0b\f\r') AS BIGINT) END AS plays
+  FROM (SELECT *, string_split(value, chr(9)) AS f FROM play_lines)
+) WHERE len(f) = 4 AND plays IS NOT NULL
+"""
+
+#: Plays with the chosen profile of their user and signup in epoch millis.
+ENRICHED_PLAYS_SQL = f"""
+SELECT p.user_id, p.mbid, p.artist, p.plays, u.gender, u.age, u.country,
+       epoch_ms(u.signup) AS signup, u.user_id IS NOT NULL AS matched
+FROM ({ACCEPTED_PLAYS_SQL}) p LEFT JOIN ({USER_DICTIONARY_SQL}) u ON p.user_id = u.user_id
+"""
+
+LISTENS_PER_WINDOW_SQL = f"""
+SELECT to_timestamp(w * 600) AT TIME ZONE 'UTC' AS window_start, to_timestamp(w * 600 + 600) AT TIME ZONE 'UTC' AS window_end,
+       user_id, count(*) AS listens
+FROM (SELECT *, floor(epoch_us(ts) / 600000000)::BIGINT AS w FROM ({ACCEPTED_LISTENS_SQL}))
+GROUP BY w, user_id
+"""
+
+LISTENS_PER_WINDOW_WITH_COUNTRY_SQL = f"""
+SELECT l.window_start, l.window_end, l.user_id, u.country, l.listens
+FROM ({LISTENS_PER_WINDOW_SQL}) l LEFT JOIN ({USER_DICTIONARY_SQL}) u ON l.user_id = u.user_id
+"""
+
+TOP_ARTISTS_BY_LISTENS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY listens DESC, artist_name) AS INTEGER) AS rank, artist_name, listens, listeners
+FROM (SELECT artist_name, count(*) AS listens, count(DISTINCT user_id) AS listeners
+      FROM ({ACCEPTED_LISTENS_SQL}) GROUP BY artist_name)
+QUALIFY rank <= 100
+"""
+
+TOP_ARTISTS_PER_COUNTRY_SQL = f"""
+SELECT country, CAST(row_number() OVER (PARTITION BY country ORDER BY listens DESC, artist_name) AS INTEGER) AS rank,
+       artist_name, listens
+FROM (SELECT u.country, l.artist_name, count(*) AS listens
+      FROM ({ACCEPTED_LISTENS_SQL}) l JOIN ({USER_DICTIONARY_SQL}) u ON l.user_id = u.user_id
+      GROUP BY u.country, l.artist_name)
+QUALIFY rank <= 10
+"""
+
+LISTENING_SESSIONS_SQL = f"""
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS listens,
+       count(DISTINCT (artist_name, track_name)) AS tracks
+FROM (
+  SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(ts) - epoch_us(prev) > 1800000000 THEN 1 ELSE 0 END)
+              OVER (PARTITION BY user_id ORDER BY ts, line_id ROWS UNBOUNDED PRECEDING) AS s
+  FROM (SELECT *, lag(ts) OVER (PARTITION BY user_id ORDER BY ts, line_id) AS prev FROM ({ACCEPTED_LISTENS_SQL}))
+)
+GROUP BY user_id, s
+"""
+
+DAILY_ACTIVE_LISTENERS_SQL = f"""
+WITH l AS ({ACCEPTED_LISTENS_SQL}),
+     firsts AS (SELECT CAST(min(ts) AS DATE) AS day, user_id FROM l GROUP BY user_id)
+SELECT d.day, d.listeners, d.listens, coalesce(n.new_listeners, 0) AS new_listeners
+FROM (SELECT CAST(ts AS DATE) AS day, count(DISTINCT user_id) AS listeners, count(*) AS listens FROM l GROUP BY 1) d
+LEFT JOIN (SELECT day, count(*) AS new_listeners FROM firsts GROUP BY day) n ON d.day = n.day
+"""
+
+LATE_LISTEN_REPORT_SQL = f"""
+SELECT CAST(landed_at AS DATE) AS landed_day, count(*) AS lines,
+       count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
+       count(*) FILTER (WHERE reason IS NULL AND CAST(landed_at AS DATE) - CAST(ts AS DATE) >= 2) AS late,
+       CAST(max(CASE WHEN reason IS NULL THEN CAST(landed_at AS DATE) - CAST(ts AS DATE) END) AS INTEGER) AS max_days_late
+FROM ({LISTEN_OUTCOMES_SQL}) GROUP BY 1
+"""
+
+USER_LISTEN_SUMMARY_SQL = f"""
+SELECT l.user_id, count(*) AS listens, count(DISTINCT artist_name) AS artists,
+       count(DISTINCT (artist_name, track_name)) AS tracks, min(ts) AS first_ts, max(ts) AS last_ts,
+       bool_or(k.user_id IS NOT NULL) AS known
+FROM ({ACCEPTED_LISTENS_SQL}) l
+LEFT JOIN (SELECT DISTINCT user_id FROM ({ACCEPTED_USERS_SQL})) k ON l.user_id = k.user_id
+GROUP BY l.user_id
+"""
+
+PLAYS_BY_COUNTRY_ARTIST_SQL = f"""
+SELECT country, artist, CAST(sum(plays) AS BIGINT) AS plays, count(DISTINCT user_id) AS users
+FROM ({ENRICHED_PLAYS_SQL}) WHERE matched GROUP BY country, artist
+"""
+
+DISTINCT_LISTENS_SQL = f"""
+SELECT user_id, ts, artist_mbid, artist_name, track_mbid, track_name, count(*) AS copies, min(landed_at) AS first_landed
+FROM ({ACCEPTED_LISTENS_SQL}) GROUP BY ALL
+"""
+
+FILE_QUALITY_REPORT_SQL = f"""
+SELECT file_name, count(*) AS lines,
+       count(*) FILTER (WHERE reason IS NULL) AS accepted,
+       count(*) FILTER (WHERE reason = 'field_count') AS field_count,
+       count(*) FILTER (WHERE reason = 'bad_timestamp') AS bad_timestamp,
+       count(*) FILTER (WHERE line_id <> first_id) AS repeated_lines
+FROM (SELECT *, min(line_id) OVER (PARTITION BY value) AS first_id FROM ({LISTEN_OUTCOMES_SQL}))
+GROUP BY file_name
+"""
+
+USER_PLAY_TOTALS_SQL = f"""
+SELECT user_id, CAST(sum(p) AS BIGINT) AS total_plays, count(*) AS artists,
+       arg_min(artist, (-p, artist)) AS top_artist, CAST(max(p) AS BIGINT) AS top_plays
+FROM (SELECT user_id, artist, sum(plays) AS p FROM ({ACCEPTED_PLAYS_SQL}) GROUP BY user_id, artist)
+GROUP BY user_id
+"""
+
+ARTIST_TRANSITIONS_SQL = f"""
+SELECT from_artist, artist_name AS to_artist, count(*) AS transitions, count(DISTINCT user_id) AS users
+FROM (SELECT *, lag(artist_name) OVER (PARTITION BY user_id ORDER BY ts, line_id) AS from_artist
+      FROM ({ACCEPTED_LISTENS_SQL}))
+WHERE from_artist IS NOT NULL AND from_artist <> artist_name
+GROUP BY from_artist, artist_name
+"""
+
+#: Lenient split: trailing tabs removed, fields only when the count is exact.
+LENIENT_LISTENS_SQL = r"""
+SELECT line_id, f[1] AS user_id,
+       CASE WHEN len(f) = 6 THEN f[2] END AS ts, CASE WHEN len(f) = 6 THEN f[3] END AS artist_mbid,
+       CASE WHEN len(f) = 6 THEN f[4] END AS artist_name, CASE WHEN len(f) = 6 THEN f[5] END AS track_mbid,
+       CASE WHEN len(f) = 6 THEN f[6] END AS track_name
+FROM (SELECT line_id, string_split(regexp_replace(value, '\t+$', ''), chr(9)) AS f FROM listen_lines)
+"""
+
+LENIENT_PROFILES_SQL = r"""
+SELECT line_id, f[1] AS user_id,
+       CASE WHEN len(f) = 5 THEN f[2] END AS gender, CASE WHEN len(f) = 5 THEN f[3] END AS age,
+       CASE WHEN len(f) = 5 THEN f[4] END AS country, CASE WHEN len(f) = 5 THEN f[5] END AS registered
+FROM (SELECT line_id, string_split(regexp_replace(value, '\t+$', ''), chr(9)) AS f FROM user_lines)
+"""
+
+JOIN_PROFILES_SQL = f"""
+SELECT l.user_id, l.artist_name, p.country
+FROM ({LENIENT_LISTENS_SQL}) l LEFT JOIN ({LENIENT_PROFILES_SQL}) p ON l.user_id = p.user_id
+"""
+
+LISTEN_REPORT_JOIN_LINES_SQL = f"""
+SELECT coalesce(user_id, 'null') || ' ' || coalesce(artist_name, 'null') || ' ' || coalesce(country, 'null') AS line
+FROM ({JOIN_PROFILES_SQL})
+"""
+
+USER_REJECTS_SQL = """
+SELECT line_id, value, 'field_count' AS reason FROM user_lines WHERE len(string_split(value, chr(9))) <> 5
+"""
+
+LISTEN_REJECTS_SQL = f"""
+SELECT line_id, value, reason FROM ({LISTEN_OUTCOMES_SQL}) WHERE reason IS NOT NULL
+"""
+
+PLAY_REJECTS_SQL = r"""
+SELECT line_id, value, CASE WHEN len(f) <> 4 THEN 'field_count' ELSE 'bad_plays' END AS reason FROM (
+  SELECT *, CASE WHEN regexp_full_match(f[4], '[ \t\n\x{0b}\f\r]*[+-]?[0-9]+[ \t\n\x{0b}\f\r]*')
+                 THEN try_cast(trim(f[4], E' \t\n\x0b\f\r') AS BIGINT) END AS plays
+  FROM (SELECT *, string_split(value, chr(9)) AS f FROM play_lines)
+) WHERE len(f) <> 4 OR plays IS NULL
+"""
+
+USER_PROFILE_CONFLICTS_SQL = f"""
+SELECT user_id, count(*) AS versions, CAST(sum(n) AS BIGINT) AS lines,
+       list_filter(['age', 'country', 'gender', 'signup'], lambda c: CASE c
+           WHEN 'age' THEN count(DISTINCT coalesce(CAST(age AS VARCHAR), chr(0))) > 1
+           WHEN 'country' THEN count(DISTINCT coalesce(country, chr(0))) > 1
+           WHEN 'gender' THEN count(DISTINCT coalesce(gender, chr(0))) > 1
+           ELSE count(DISTINCT coalesce(CAST(signup AS VARCHAR), chr(0))) > 1 END) AS differing
+FROM (SELECT user_id, gender, age, country, signup, count(*) AS n FROM ({ACCEPTED_USERS_SQL}) GROUP BY ALL)
+GROUP BY user_id HAVING count(*) >= 2
+"""
+
+LISTEN_BULK_RECORDS_SQL = f"""
+SELECT l.user_id, strftime(l.ts, '%Y-%m-%dT%H:%M:%SZ') AS ts, l.artist_mbid, l.artist_name, l.track_mbid, l.track_name,
+       u.gender, u.age, u.country, epoch(u.signup)::BIGINT AS signup,
+       CASE WHEN u.user_id IS NULL THEN 6 ELSE 10 END AS keys
+FROM ({ACCEPTED_LISTENS_SQL}) l LEFT JOIN ({USER_DICTIONARY_SQL}) u ON l.user_id = u.user_id
+"""
+
+PLAY_BULK_RECORDS_SQL = f"""
+SELECT user_id, mbid, artist, plays, gender, age, country, signup, CASE WHEN matched THEN 8 ELSE 4 END AS keys
+FROM ({ENRICHED_PLAYS_SQL})
+"""
+
+INGEST_LISTENS_JOB_SQL = f"""
+SELECT user_id, ts, artist_mbid, artist_name, track_mbid, track_name FROM ({ACCEPTED_LISTENS_SQL})
+"""
+
+INGEST_USERS_JOB_SQL = f"""
+SELECT user_id, gender, age, country, signup FROM ({ACCEPTED_USERS_SQL})
+"""
+
+INGEST_PLAYS_JOB_SQL = f"""
+SELECT user_id, mbid, artist, plays FROM ({ACCEPTED_PLAYS_SQL})
+"""

@@ -83,3 +83,53 @@ def transcript_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word occurrences and recordings over all transcripts."""
     use_utc(spark)
     return R.transcript_word_count(read_table_file(spark, data_dir, "utterances"))
+
+
+# --- reference SQL (DuckDB dialect) ---------------------------------------------------
+
+#: Word occurrences: maximal runs of Unicode letters.
+WORDS_SQL = r"""
+SELECT line_id, file_name, unnest(regexp_extract_all(value, '\pL+')) AS word FROM text_lines
+"""
+
+WORD_COUNT_JOB_SQL = f"SELECT word, count(*) AS occurrences FROM ({WORDS_SQL}) GROUP BY word"
+
+WORD_COUNT_LINES_SQL = f"SELECT '(' || word || ', ' || occurrences || ')' AS line FROM ({WORD_COUNT_JOB_SQL})"
+
+DEBUGGING_WORD_COUNT_JOB_SQL = f"""
+SELECT word, occurrences FROM ({WORD_COUNT_JOB_SQL}) WHERE regexp_full_match(word, 'Flourish|stomach')
+"""
+
+COUNT_FILTER_MATCHES_SQL = f"""
+SELECT count(*) FILTER (WHERE regexp_full_match(word, 'Flourish|stomach')) AS matched,
+       count(*) FILTER (WHERE NOT regexp_full_match(word, 'Flourish|stomach')) AS unmatched
+FROM ({WORD_COUNT_JOB_SQL})
+"""
+
+EXTRACT_WORDS_SQL = r"""
+SELECT line_id, CAST(generate_subscripts(w, 1) AS INTEGER) AS pos, unnest(w) AS word
+FROM (SELECT line_id, regexp_extract_all(value, '\pL+') AS w FROM text_lines)
+"""
+
+COUNT_EMPTY_LINES_SQL = r"""
+SELECT count(*) FILTER (WHERE regexp_full_match(value, '[\x00-\x20]*')) AS empty_lines FROM text_lines
+"""
+
+TOP_WORDS_PER_FILE_SQL = f"""
+SELECT file_name, CAST(row_number() OVER (PARTITION BY file_name ORDER BY occurrences DESC, word) AS INTEGER) AS rank,
+       word, occurrences
+FROM (SELECT file_name, word, count(*) AS occurrences FROM ({WORDS_SQL}) GROUP BY ALL)
+QUALIFY rank <= 10
+"""
+
+ASSEMBLE_TRANSCRIPTS_SQL = """
+SELECT recording_id, string_agg(text || ' ', '' ORDER BY seq) AS transcript
+FROM (SELECT DISTINCT recording_id, seq, text FROM utterances) GROUP BY recording_id
+"""
+
+TRANSCRIPT_WORD_COUNT_SQL = r"""
+SELECT word, count(*) AS occurrences, count(DISTINCT recording_id) AS recordings
+FROM (SELECT recording_id, unnest(regexp_extract_all(text, '\pL+')) AS word
+      FROM (SELECT DISTINCT recording_id, seq, text FROM utterances))
+GROUP BY word
+"""
