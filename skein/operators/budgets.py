@@ -24,23 +24,39 @@ def decode_budget_alerts(alerts: DataFrame, data: str = "data") -> DataFrame:
     former is absent.  Rows failing any step, or whose project is not a
     string or whose amounts are not JSON numbers, are not accepted.
     """
+    numeric_kinds = (*J.INTEGER_KINDS, "DOUBLE", "FLOAT")
+
+    def numeric(kind_col: str):
+        return F.col(kind_col).isin(*numeric_kinds) | F.col(kind_col).startswith("DECIMAL")
+
+    # Each stage is its own projection, so the decode and the JSON parse run
+    # once per row instead of once per use inside conditional expressions.
     raw = F.when(F.col(data).rlike(BASE64_SHAPE), F.try_to_binary(F.col(data), F.lit("base64")))
-    text = raw.cast("string")
-    v = J.parse(F.when(F.is_valid_utf8(text), text))
-    budget_value = F.coalesce(F.variant_get(v, "$.budgetAmount", "variant"), F.variant_get(v, "$.budgetAmmount", "variant"))
-    budget_kind = F.schema_of_variant(budget_value)
-    budget_numeric = budget_kind.isin(*J.INTEGER_KINDS, "DOUBLE", "FLOAT") | budget_kind.startswith("DECIMAL")
-    project = F.when(J.as_object(v).isNotNull(), J.string_at(v, "$.budgetDisplayName"))
-    cost = J.number_at(v, "$.costAmount")
-    budget = F.when(budget_numeric, F.try_variant_get(budget_value, "$", "double"))
-    return (
-        alerts.select("*", project.alias("_p"), cost.alias("_c"), budget.alias("_b"))
-        .withColumn("accepted", F.coalesce(F.col("_p").isNotNull() & F.col("_c").isNotNull() & F.col("_b").isNotNull(), F.lit(False)))
-        .withColumn("project", F.when(F.col("accepted"), F.col("_p")))
-        .withColumn("cost", F.when(F.col("accepted"), F.col("_c")))
-        .withColumn("budget", F.when(F.col("accepted"), F.col("_b")))
-        .drop("_p", "_c", "_b")
+    staged = (
+        alerts.withColumn("_text", raw.cast("string"))
+        .withColumn("_v", J.parse(F.when(F.is_valid_utf8("_text"), F.col("_text"))))
+        .withColumn(
+            "_budget",
+            F.coalesce(
+                F.variant_get("_v", "$.budgetAmount", "variant"), F.variant_get("_v", "$.budgetAmmount", "variant")
+            ),
+        )
+        .withColumn("_is_obj", J.as_object(F.col("_v")).isNotNull())
+        .withColumn("_pk", J.kind(F.col("_v"), "$.budgetDisplayName"))
+        .withColumn("_ck", J.kind(F.col("_v"), "$.costAmount"))
+        .withColumn("_bk", F.schema_of_variant("_budget"))
+    )
+    project = F.when(F.col("_is_obj") & (F.col("_pk") == "STRING"), F.variant_get("_v", "$.budgetDisplayName", "string"))
+    cost = F.when(numeric("_ck"), F.try_variant_get("_v", "$.costAmount", "double"))
+    budget = F.when(numeric("_bk"), F.try_variant_get("_budget", "$", "double"))
+    accepted = F.coalesce(project.isNotNull() & cost.isNotNull() & budget.isNotNull(), F.lit(False))
+    decoded = F.struct(
+        accepted.alias("accepted"),
+        F.when(accepted, project).alias("project"),
+        F.when(accepted, cost).alias("cost"),
+        F.when(accepted, budget).alias("budget"),
     )
+    return staged.select(*alerts.columns, F.inline(F.array(decoded)))
 
 
 def over_budget_projects(decoded: DataFrame) -> DataFrame:

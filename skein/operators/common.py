@@ -159,3 +159,16 @@ def split_outcome(parsed: DataFrame, columns: Sequence[str], reject_columns: Seq
     rows = parsed.where(F.col("reason").isNull()).select(*columns)
     rejects = parsed.where(F.col("reason").isNotNull()).select(*reject_columns, "reason")
     return rows, rejects
+
+
+def derive_once(df: DataFrame, keep: Sequence[str], derived: dict[str, Column]) -> DataFrame:
+    """``keep`` columns plus ``derived`` columns computed once per row.
+
+    The derived values are emitted by a generator (``inline`` of a one-element
+    array), so a later filter on them, such as "accepted rows only", stays
+    above it.  A plain projection would let the optimizer push that filter
+    down and substitute the parse expressions into it, evaluating them again
+    and generating very large code.
+    """
+    fields = [expr.alias(name) for name, expr in derived.items()]
+    return df.select(*keep, F.inline(F.array(F.struct(*fields))))

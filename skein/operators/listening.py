@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from skein.functions.parsing import iso_instant, month_day_year, padded_long, strict_long
 from skein.functions.text import strip_space
-from skein.operators.common import DEFAULT_BROADCAST_BYTES, lookup_join, split_outcome
+from skein.operators.common import DEFAULT_BROADCAST_BYTES, derive_once, lookup_join, split_outcome
 
 LISTEN_FIELDS = ["user_id", "ts", "artist_mbid", "artist_name", "track_mbid", "track_name"]
 USER_FIELDS = ["user_id", "gender", "age", "country", "signup"]
@@ -35,18 +35,21 @@ def parse_listens(lines: DataFrame, value: str = "value") -> DataFrame:
     Reasons: ``field_count``, then ``bad_timestamp``.  Nothing is trimmed;
     empty fields stay ``""``.  Input columns other than ``value`` pass through.
     """
-    f = _fields(value)
-    ts = iso_instant(F.get(f, 1))
+    staged = lines.withColumn("_f", _fields(value)).withColumn("_ts", iso_instant(F.get(F.col("_f"), 1)))
+    f, ts = F.col("_f"), F.col("_ts")
     reason = F.when(F.size(f) != 6, F.lit("field_count")).when(ts.isNull(), F.lit("bad_timestamp"))
-    return lines.select(
-        "*",
-        F.get(f, 0).alias("user_id"),
-        ts.alias("ts"),
-        F.get(f, 2).alias("artist_mbid"),
-        F.get(f, 3).alias("artist_name"),
-        F.get(f, 4).alias("track_mbid"),
-        F.get(f, 5).alias("track_name"),
-        reason.alias("reason"),
+    return derive_once(
+        staged,
+        lines.columns,
+        {
+            "user_id": F.get(f, 0),
+            "ts": ts,
+            "artist_mbid": F.get(f, 2),
+            "artist_name": F.get(f, 3),
+            "track_mbid": F.get(f, 4),
+            "track_name": F.get(f, 5),
+            "reason": reason,
+        },
     )
 
 
@@ -57,20 +60,24 @@ def parse_users(lines: DataFrame, header: bool = False, value: str = "value") ->
     of a ``Mon d, yyyy`` date or NULL.  Only a wrong field count rejects.
     With ``header=True`` lines whose first field is ``#id`` are dropped.
     """
-    f = _fields(value)
-    s = F.transform(f, strip_space)
-    parsed = lines.select(
-        "*",
-        F.get(s, 0).alias("user_id"),
-        F.get(s, 1).alias("gender"),
-        strict_long(F.get(s, 2)).alias("age"),
-        F.get(s, 3).alias("country"),
-        month_day_year(F.get(s, 4)).alias("signup"),
-        F.when(F.size(f) != 5, F.lit("field_count")).alias("reason"),
+    staged = lines.withColumn("_f", _fields(value)).withColumn("_s", F.transform(F.col("_f"), strip_space))
+    f, s = F.col("_f"), F.col("_s")
+    parsed = derive_once(
+        staged,
+        lines.columns,
+        {
+            "user_id": F.get(s, 0),
+            "gender": F.get(s, 1),
+            "age": strict_long(F.get(s, 2)),
+            "country": F.get(s, 3),
+            "signup": month_day_year(F.get(s, 4)),
+            "reason": F.when(F.size(f) != 5, F.lit("field_count")),
+            "_first": F.get(f, 0),
+        },
     )
     if header:
-        parsed = parsed.where(F.get(f, 0) != F.lit(USER_HEADER_KEY))
-    return parsed
+        parsed = parsed.where(F.col("_first") != F.lit(USER_HEADER_KEY))
+    return parsed.drop("_first")
 
 
 def parse_plays(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -78,16 +85,19 @@ def parse_plays(lines: DataFrame, value: str = "value") -> DataFrame:
 
     Reasons: ``field_count``, then ``bad_plays``.  Negative counts are kept.
     """
-    f = _fields(value)
-    plays = padded_long(F.get(f, 3))
+    staged = lines.withColumn("_f", _fields(value)).withColumn("_plays", padded_long(F.get(F.col("_f"), 3)))
+    f, plays = F.col("_f"), F.col("_plays")
     reason = F.when(F.size(f) != 4, F.lit("field_count")).when(plays.isNull(), F.lit("bad_plays"))
-    return lines.select(
-        "*",
-        F.get(f, 0).alias("user_id"),
-        F.get(f, 1).alias("mbid"),
-        F.get(f, 2).alias("artist"),
-        plays.alias("plays"),
-        reason.alias("reason"),
+    return derive_once(
+        staged,
+        lines.columns,
+        {
+            "user_id": F.get(f, 0),
+            "mbid": F.get(f, 1),
+            "artist": F.get(f, 2),
+            "plays": plays,
+            "reason": reason,
+        },
     )
 
 

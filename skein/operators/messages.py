@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from skein.functions import jsonkinds as J
 from skein.functions.text import tokens
+from skein.operators.common import derive_once
 
 #: Control-message keys in priority order: the first one present names the
 #: message type.  A line with none of them but an ``id`` is a tweet.
@@ -32,13 +33,13 @@ MUSIC_TERMS = ["music", "musique", "audio", "song", "release", "chart"]
 
 
 def with_variant(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``_v``: the parsed JSON of ``value`` (NULL when not JSON)."""
-    return df.withColumn("_v", J.parse(F.col(value)))
+    """Add ``_v``: the parsed JSON of ``value`` (NULL when not JSON) and
+    ``_keys``: its top-level member names (NULL unless an object)."""
+    return df.withColumn("_v", J.parse(F.col(value))).withColumn("_keys", F.map_keys(J.as_object(F.col("_v"))))
 
 
-def record_type(variant: Column) -> Column:
+def record_type(keys: Column) -> Column:
     """Message type from the top-level keys present (even with null values)."""
-    keys = F.map_keys(J.as_object(variant))
     expr = F.when(keys.isNull(), F.lit("malformed"))
     for k in CONTROL_KEYS:
         expr = expr.when(F.array_contains(keys, F.lit(k)), F.lit(k))
@@ -47,7 +48,8 @@ def record_type(variant: Column) -> Column:
 
 def classify_messages(lines: DataFrame, value: str = "value") -> DataFrame:
     """Input rows plus ``record_type``."""
-    return with_variant(lines, value).withColumn("record_type", record_type(F.col("_v"))).drop("_v")
+    staged = with_variant(lines, value)
+    return derive_once(staged, lines.columns, {"record_type": record_type(F.col("_keys"))})
 
 
 def count_message_types(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -58,13 +60,18 @@ def count_message_types(lines: DataFrame, value: str = "value") -> DataFrame:
 def select_tweets(lines: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
     """Tweets (type ``tweet``) with id, text and the unparsed created_at."""
     v = F.col("_v")
-    typed = with_variant(lines, value).withColumn("record_type", record_type(v))
-    return typed.where(F.col("record_type") == "tweet").select(
-        *(keep or []),
-        J.integer_or_digits_at(v, "$.id").alias("id"),
-        J.string_at(v, "$.text").alias("text"),
-        J.string_at(v, "$.created_at").alias("created_at"),
+    staged = with_variant(lines, value)
+    typed = derive_once(
+        staged,
+        keep or [],
+        {
+            "record_type": record_type(F.col("_keys")),
+            "id": J.integer_or_digits_at(v, "$.id"),
+            "text": J.string_at(v, "$.text"),
+            "created_at": J.string_at(v, "$.created_at"),
+        },
     )
+    return typed.where(F.col("record_type") == "tweet").drop("record_type")
 
 
 def _hashtag_array(variant: Column) -> Column:
@@ -80,34 +87,34 @@ def project_tweets(lines: DataFrame, value: str = "value") -> DataFrame:
     ``text``.  ``timestamp`` is ``timestamp_ms div 1000``.
     """
     v = F.col("_v")
-    tags = _hashtag_array(v)
-    tags_ok = F.forall(tags, lambda x: F.schema_of_variant(F.variant_get(x, "$.text", "variant")) == "STRING")
-    id_ = J.integer_or_digits_at(v, "$.id")
-    text = J.string_at(v, "$.text")
-    lang = J.string_at(v, "$.lang")
-    ms = J.integer_or_digits_at(v, "$.timestamp_ms")
+    staged = with_variant(lines, value).withColumn("_tags", _hashtag_array(v))
+    tags = F.col("_tags")
+    fields = derive_once(
+        staged,
+        lines.columns,
+        {
+            "_is_obj": F.col("_keys").isNotNull(),
+            "id": J.integer_or_digits_at(v, "$.id"),
+            "text": J.string_at(v, "$.text"),
+            "lang": J.string_at(v, "$.lang"),
+            "timestamp_ms": J.integer_or_digits_at(v, "$.timestamp_ms"),
+            "_tags_ok": F.forall(tags, lambda x: F.schema_of_variant(F.variant_get(x, "$.text", "variant")) == "STRING"),
+            "hashtags": F.transform(tags, lambda x: F.variant_get(x, "$.text", "string")),
+        },
+    )
     reason = (
-        F.when(J.as_object(v).isNull(), F.lit("not_object"))
-        .when(id_.isNull(), F.lit("id"))
-        .when(text.isNull(), F.lit("text"))
-        .when(lang.isNull(), F.lit("lang"))
-        .when(ms.isNull(), F.lit("timestamp_ms"))
-        .when(tags.isNull(), F.lit("hashtags"))
-        .when(~F.coalesce(tags_ok, F.lit(False)), F.lit("hashtag_text"))
+        F.when(~F.col("_is_obj"), F.lit("not_object"))
+        .when(F.col("id").isNull(), F.lit("id"))
+        .when(F.col("text").isNull(), F.lit("text"))
+        .when(F.col("lang").isNull(), F.lit("lang"))
+        .when(F.col("timestamp_ms").isNull(), F.lit("timestamp_ms"))
+        .when(F.col("hashtags").isNull(), F.lit("hashtags"))
+        .when(~F.coalesce(F.col("_tags_ok"), F.lit(False)), F.lit("hashtag_text"))
     )
     return (
-        with_variant(lines, value)
-        .select(
-            "*",
-            id_.alias("id"),
-            text.alias("text"),
-            lang.alias("lang"),
-            ms.alias("timestamp_ms"),
-            F.transform(tags, lambda x: F.variant_get(x, "$.text", "string")).alias("hashtags"),
-            reason.alias("reason"),
-        )
+        fields.withColumn("reason", reason)
         .withColumn("timestamp", F.expr("timestamp_ms div 1000"))
-        .drop("_v")
+        .drop("_is_obj", "_tags_ok")
     )
 
 
@@ -122,8 +129,7 @@ def tweets(lines: DataFrame, value: str = "value", keep: list[str] | None = None
 
 def tweet_rejects(lines: DataFrame, value: str = "value") -> DataFrame:
     """Lines tweet projection refuses, every input column kept, with the reason."""
-    cols = [c for c in lines.columns]
-    return project_tweets(lines, value).where(F.col("reason").isNotNull()).select(*cols, "reason")
+    return project_tweets(lines, value).where(F.col("reason").isNotNull()).select(*lines.columns, "reason")
 
 
 def count_parse_failures(lines: DataFrame, value: str = "value") -> DataFrame:
@@ -144,9 +150,10 @@ def mentions_any(text: Column, terms: list[str]) -> Column:
 
 def track_keywords(lines: DataFrame, terms: list[str] | None = None, value: str = "value") -> DataFrame:
     """Lines that are JSON objects whose string ``text`` mentions a term as a whole word."""
-    v = J.parse(F.col(value))
-    text = J.string_at(v, "$.text")
-    return lines.where(F.coalesce(mentions_any(text, terms or MUSIC_TERMS), F.lit(False)))
+    staged = lines.withColumn("_v", J.parse(F.col(value)))
+    text = J.string_at(F.col("_v"), "$.text")
+    hits = derive_once(staged, lines.columns, {"_hit": F.coalesce(mentions_any(text, terms or MUSIC_TERMS), F.lit(False))})
+    return hits.where("_hit").drop("_hit")
 
 
 def first_records(df: DataFrame, n: int, order_by: list[str]) -> DataFrame:
