@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.operators import graph, listening as L, listening_stats as S, sketches
+from skein.operators import graph, listening as L, listening_stats as S, similarity, sketches
 from skein.operators.windows import listens_per_window as _listens_per_window
 from skein.session import use_utc
 from skein.sources import read_table_file
@@ -191,6 +191,11 @@ def listen_report_join_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.select(F.format_string("%s %s %s", "user_id", "artist_name", "country").alias("line"))
 
 
+def artist_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each artist, the ten artists whose listener sets overlap it most (Jaccard)."""
+    return similarity.jaccard_neighbours(accepted_listens(spark, data_dir), 10)
+
+
 # --- reference SQL (DuckDB dialect) ---------------------------------------------------
 # Each statement computes a query's result straight from the raw tables, as an
 # independent statement of what the query returns.  Tests run them with DuckDB.
@@ -437,3 +442,16 @@ SELECT user_id, gender, age, country, signup FROM ({ACCEPTED_USERS_SQL})
 INGEST_PLAYS_JOB_SQL = f"""
 SELECT user_id, mbid, artist, plays FROM ({ACCEPTED_PLAYS_SQL})
 """
+
+
+ARTIST_SIMILARITY_SQL = f"""
+WITH ua AS (SELECT DISTINCT user_id, artist_name FROM ({ACCEPTED_LISTENS_SQL})),
+     n AS (SELECT artist_name, count(*) AS n FROM ua GROUP BY artist_name),
+     s AS (SELECT x.artist_name AS a, y.artist_name AS b, count(*) AS shared
+           FROM ua x JOIN ua y ON x.user_id = y.user_id AND x.artist_name <> y.artist_name GROUP BY ALL)
+SELECT a AS artist_name, CAST(row_number() OVER (PARTITION BY a ORDER BY jaccard DESC, b) AS INTEGER) AS rank,
+       b AS similar_artist, shared, jaccard
+FROM (SELECT s.a, s.b, s.shared, s.shared / (na.n + nb.n - s.shared) AS jaccard
+      FROM s JOIN n na ON s.a = na.artist_name JOIN n nb ON s.b = nb.artist_name)
+QUALIFY rank <= 10
+"""

@@ -342,3 +342,30 @@ def test_transcripts(spark):
 def test_listen_time_shapes(spark, value, ok):
     parsed = L.parse_listens(lines(spark, [TAB.join(["u", value, "a", "b", "c", "d"])])).first()
     assert (parsed.reason is None) == ok
+
+
+def test_similarity_with_tiny_chunks_matches_brute_force(spark):
+    from itertools import combinations
+
+    from skein.operators import similarity
+
+    rnd = random.Random(11)
+    artists = [f"a{i}" for i in range(30)]
+    rows = [("hot", a) for a in artists] + [(f"u{i}", rnd.choice(artists)) for i in range(200)]
+    rows += [(f"u{i % 40}", rnd.choice(artists)) for i in range(200)]
+    df = spark.createDataFrame(rows, "user_id string, artist_name string")
+    got = similarity.shared_listeners(df.distinct(), chunk_size=4).collect()
+    members = {}
+    for u, a in set(rows):
+        members.setdefault(a, set()).add(u)
+    want = {}
+    for a, b in combinations(sorted(members), 2):
+        n = len(members[a] & members[b])
+        if n:
+            want[(a, b)] = n
+    assert {(r.a, r.b): r.shared for r in got} == want
+    top = similarity.jaccard_neighbours(df, 3, chunk_size=4).collect()
+    for r in top:
+        inter = len(members[r.artist_name] & members[r.similar_artist])
+        union = len(members[r.artist_name] | members[r.similar_artist])
+        assert r.shared == inter and abs(r.jaccard - inter / union) < 1e-12

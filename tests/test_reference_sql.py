@@ -22,6 +22,7 @@ CASES = {
     "file_quality_report": (listening.file_quality_report, listening.FILE_QUALITY_REPORT_SQL),
     "user_play_totals": (listening.user_play_totals, listening.USER_PLAY_TOTALS_SQL),
     "artist_transitions": (listening.artist_transitions, listening.ARTIST_TRANSITIONS_SQL),
+    "artist_similarity": (listening.artist_similarity, listening.ARTIST_SIMILARITY_SQL),
     "enriched_plays": (listening.enriched_plays, listening.ENRICHED_PLAYS_SQL),
     "enrich_plays_job": (job_queries.enrich_plays_job, listening.ENRICHED_PLAYS_SQL),
     "listens_per_window": (listening.listens_per_window, listening.LISTENS_PER_WINDOW_SQL),
