@@ -16,6 +16,7 @@ from skein.operators.common import (
     DEFAULT_BUCKET_SECONDS,
     last_marked_in_order,
     lookup_join,
+    bucketed_stage,
     previous_in_order,
     time_bucket,
     top_per_group,
@@ -76,13 +77,17 @@ def listening_sessions(
     """Sessions per user: a new one starts where the gap to the previous
     listen exceeds ``gap_seconds``.  One row per session with its first and
     last time, listens and distinct (artist, track) pairs."""
-    timed = listens.select(
+    timed = bucketed_stage(
+        listens.select(
+            "user_id",
+            "ts",
+            "artist_name",
+            "track_name",
+            F.unix_micros("ts").alias("t"),
+            time_bucket(F.col("ts"), bucket_seconds).alias("bucket"),
+        ),
         "user_id",
-        "ts",
-        "artist_name",
-        "track_name",
-        F.unix_micros("ts").alias("t"),
-        time_bucket(F.col("ts"), bucket_seconds).alias("bucket"),
+        "bucket",
     )
     with_prev = previous_in_order(timed, "user_id", "bucket", ["t"], "t", "prev_t")
     starts = F.col("prev_t").isNull() | ((F.col("t") - F.col("prev_t")) > F.lit(gap_seconds * 1_000_000))
@@ -213,12 +218,16 @@ def user_play_totals(plays_df: DataFrame) -> DataFrame:
 def artist_transitions(listens: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Moves between different artists on consecutive listens of a user,
     ordered by (ts, line_id); counted per (from, to) with distinct users."""
-    timed = listens.select(
+    timed = bucketed_stage(
+        listens.select(
+            "user_id",
+            "line_id",
+            "artist_name",
+            F.unix_micros("ts").alias("t"),
+            time_bucket(F.col("ts"), bucket_seconds).alias("bucket"),
+        ),
         "user_id",
-        "line_id",
-        "artist_name",
-        F.unix_micros("ts").alias("t"),
-        time_bucket(F.col("ts"), bucket_seconds).alias("bucket"),
+        "bucket",
     )
     paired = previous_in_order(timed, "user_id", "bucket", ["t", "line_id"], "artist_name", "from_artist")
     return (
