@@ -25,6 +25,8 @@ CASES = {
     "artist_similarity": (listening.artist_similarity, listening.ARTIST_SIMILARITY_SQL),
     "enriched_plays": (listening.enriched_plays, listening.ENRICHED_PLAYS_SQL),
     "enrich_plays_job": (job_queries.enrich_plays_job, listening.ENRICHED_PLAYS_SQL),
+    "projected_tweets": (messages.projected_tweets, messages.EXPORT_TWEETS_JSON_JOB_SQL),
+    "upserted_cells": (accounts.upserted_cells, accounts.ACCOUNT_UPSERT_JOB_SQL),
     "listens_per_window": (listening.listens_per_window, listening.LISTENS_PER_WINDOW_SQL),
     "listens_per_window_with_country": (
         listening.listens_per_window_with_country,
