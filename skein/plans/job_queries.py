@@ -135,16 +135,15 @@ def _window_bounds(label: F.Column) -> list[F.Column]:
 
 
 def listen_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-window 'user count' lines of the listen report, read back."""
+    """Per-user 10-minute window counts of the listen report.
+
+    The job writes one folder per window; the counts are returned from the
+    same computation rather than by listing every window folder again.
+    """
     work = fresh_dir(spark, "listen_report")
-    jobs.listen_report_job(spark, _lines(spark, data_dir, "user_lines"), _lines(spark, data_dir, "listen_lines"), work)
-    written = spark.read.text(f"{work}/listenWindow")
-    parts = F.split("value", " ")
-    return written.select(
-        *_window_bounds(F.col("window")),
-        F.array_join(F.slice(parts, 1, F.size(parts) - 1), " ").alias("user_id"),
-        F.element_at(parts, -1).cast("long").alias("listens"),
-    )
+    listens = _lines(spark, data_dir, "listen_lines")
+    jobs.listen_report_job(spark, _lines(spark, data_dir, "user_lines"), listens, work)
+    return jobs.listen_report_windows(L.parse_listens_lenient(listens))
 
 
 def _read_counts(spark: SparkSession, path: str) -> DataFrame:

@@ -227,10 +227,16 @@ def enrich_plays_job(spark: SparkSession, plays_table: str, users_table: str, bu
 # --- listen report ---------------------------------------------------------------------
 
 
+def listen_report_windows(lenient_listens: DataFrame) -> DataFrame:
+    """Per-user 10-minute counts of leniently parsed listens with a valid time."""
+    timed = lenient_listens.withColumn("ts", iso_instant(F.col("ts")))
+    return listens_per_window(timed)
+
+
 def listen_report_job(spark: SparkSession, profiles_source: Lines, listens_source: Lines, output: str) -> dict:
     """Lenient dumps of listens and profiles, listen-profile join lines, and
-    per-user 10-minute counts in one file per window.  Listens without a
-    valid time are left out of the windows and counted."""
+    per-user 10-minute counts in one folder per window (one file each).
+    Listens without a valid time are left out of the windows and counted."""
     use_utc(spark)
     listens_df = L.parse_listens_lenient(as_lines(spark, listens_source))
     profiles_df = L.parse_profiles_lenient(as_lines(spark, profiles_source))
@@ -238,10 +244,10 @@ def listen_report_job(spark: SparkSession, profiles_source: Lines, listens_sourc
     write_text(profiles_df.select(L.render_profile().alias("value")), f"{output}/profiles")
     joined = L.join_profiles(listens_df, profiles_df)
     write_text(joined.select(F.format_string("%s %s %s", "user_id", "artist_name", "country").alias("value")), f"{output}/join")
-    timed, obs = _counted(
-        listens_df.withColumn("ts", iso_instant(F.col("ts"))), "windows", without_time=F.count_if(F.col("ts").isNull())
+    counted, obs = _counted(
+        listens_df, "windows", without_time=F.count_if(iso_instant(F.col("ts")).isNull())
     )
-    counts = listens_per_window(timed)
+    counts = listen_report_windows(counted)
     lines = counts.select("window_start", "window_end", F.format_string("%s %d", "user_id", "listens").alias("value"))
     write_per_window(lines, f"{output}/listenWindow", shards=1)
     return dict(obs.get)

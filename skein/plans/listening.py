@@ -455,3 +455,52 @@ FROM (SELECT s.a, s.b, s.shared, s.shared / (na.n + nb.n - s.shared) AS jaccard
       FROM s JOIN n na ON s.a = na.artist_name JOIN n nb ON s.b = nb.artist_name)
 QUALIFY rank <= 10
 """
+
+ENRICH_LISTENS_JOB_SQL = f"""
+SELECT l.ts, {{'mbid': l.artist_mbid, 'name': l.artist_name}} AS artist,
+       {{'mbid': l.track_mbid, 'name': l.track_name}} AS track,
+       {{'user_id': l.user_id, 'gender': u.gender, 'age': u.age, 'country': u.country, 'signup': u.signup}} AS "user"
+FROM ({ACCEPTED_LISTENS_SQL}) l LEFT JOIN ({USER_DICTIONARY_SQL}) u ON l.user_id = u.user_id
+"""
+
+LISTEN_REPORT_JOB_SQL = f"""
+SELECT to_timestamp(w * 600) AT TIME ZONE 'UTC' AS window_start, to_timestamp(w * 600 + 600) AT TIME ZONE 'UTC' AS window_end,
+       user_id, count(*) AS listens
+FROM (
+  SELECT user_id, floor(epoch_us(t) / 600000000)::BIGINT AS w FROM (
+    SELECT user_id, CASE WHEN regexp_full_match(ts, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,6}})?(Z|[+-]\\d{{2}}:\\d{{2}})')
+                         THEN timezone('UTC', try_cast(ts AS TIMESTAMPTZ)) END AS t
+    FROM ({LENIENT_LISTENS_SQL}))
+  WHERE t IS NOT NULL)
+GROUP BY w, user_id
+"""
+
+#: All-or-nothing listens load: every row when every line fits, else none.
+RAW_LOAD_LISTENS_JOB_SQL = r"""
+WITH p AS (
+  SELECT f, len(f) = 6 AND (f[2] = '' OR try_cast(f[2] AS TIMESTAMPTZ) IS NOT NULL) AS fits
+  FROM (SELECT string_split(value, chr(9)) AS f FROM listen_lines))
+SELECT nullif(f[1], '') AS user_id, timezone('UTC', try_cast(nullif(f[2], '') AS TIMESTAMPTZ)) AS ts,
+       nullif(f[3], '') AS artist_mbid, nullif(f[4], '') AS artist_name, nullif(f[5], '') AS track_mbid,
+       nullif(f[6], '') AS track_name
+FROM p WHERE NOT EXISTS (SELECT 1 FROM p WHERE NOT fits)
+"""
+
+#: All-or-nothing plays load.
+RAW_LOAD_PLAYS_JOB_SQL = r"""
+WITH p AS (
+  SELECT f, len(f) = 4 AND (f[4] = '' OR (regexp_full_match(f[4], '[+-]?[0-9]+') AND try_cast(f[4] AS BIGINT) IS NOT NULL)) AS fits
+  FROM (SELECT string_split(value, chr(9)) AS f FROM play_lines))
+SELECT nullif(f[1], '') AS user_id, nullif(f[2], '') AS mbid, nullif(f[3], '') AS artist, try_cast(nullif(f[4], '') AS BIGINT) AS plays
+FROM p WHERE NOT EXISTS (SELECT 1 FROM p WHERE NOT fits)
+"""
+
+#: All-or-nothing users load; header lines skipped.
+RAW_LOAD_USERS_JOB_SQL = r"""
+WITH p AS (
+  SELECT f, len(f) = 5 AND (f[3] = '' OR (regexp_full_match(f[3], '[+-]?[0-9]+') AND try_cast(f[3] AS BIGINT) IS NOT NULL)) AS fits
+  FROM (SELECT string_split(value, chr(9)) AS f FROM user_lines) WHERE f[1] <> '#id')
+SELECT nullif(f[1], '') AS user_id, nullif(f[2], '') AS gender, try_cast(nullif(f[3], '') AS BIGINT) AS age,
+       nullif(f[4], '') AS country, nullif(f[5], '') AS signup
+FROM p WHERE NOT EXISTS (SELECT 1 FROM p WHERE NOT fits)
+"""

@@ -25,6 +25,11 @@ CASES = {
     "artist_similarity": (listening.artist_similarity, listening.ARTIST_SIMILARITY_SQL),
     "enriched_plays": (listening.enriched_plays, listening.ENRICHED_PLAYS_SQL),
     "enrich_plays_job": (job_queries.enrich_plays_job, listening.ENRICHED_PLAYS_SQL),
+    "enrich_listens_job": (job_queries.enrich_listens_job, listening.ENRICH_LISTENS_JOB_SQL),
+    "listen_report_job": (job_queries.listen_report_job, listening.LISTEN_REPORT_JOB_SQL),
+    "raw_load_listens_job": (job_queries.raw_load_listens_job, listening.RAW_LOAD_LISTENS_JOB_SQL),
+    "raw_load_plays_job": (job_queries.raw_load_plays_job, listening.RAW_LOAD_PLAYS_JOB_SQL),
+    "raw_load_users_job": (job_queries.raw_load_users_job, listening.RAW_LOAD_USERS_JOB_SQL),
     "projected_tweets": (messages.projected_tweets, messages.EXPORT_TWEETS_JSON_JOB_SQL),
     "upserted_cells": (accounts.upserted_cells, accounts.ACCOUNT_UPSERT_JOB_SQL),
     "listens_per_window": (listening.listens_per_window, listening.LISTENS_PER_WINDOW_SQL),
