@@ -21,25 +21,27 @@ def _missing_terms(schema: StructType, prefix: str, guard: Column | None) -> lis
     return terms
 
 
+def missing_reason(schema: StructType) -> Column:
+    """``missing:<field>`` for the first required field of ``schema`` that is
+    NULL in a row, else NULL.  Children of a nullable record count only where
+    the record is present."""
+    reason = F.lit(None).cast("string")
+    for path, miss in reversed(_missing_terms(schema, "", None)):
+        reason = F.when(miss, F.lit(f"missing:{path}")).otherwise(reason)
+    return reason
+
+
 def enforce_required(df: DataFrame, schema: StructType, strict: bool = False) -> tuple[DataFrame, DataFrame]:
     """Apply the ``required`` modes of a sink schema.
 
     Returns (rows, rejects); rejects carry ``reason`` = ``missing:<field>``.
-    An empty string is present.  Children of a nullable record are checked
-    only where the record is present.  With ``strict=True`` a missing field
-    fails the job instead.
+    An empty string is present.  With ``strict=True`` a missing field fails
+    the job instead, and no rejects are returned.
     """
-    terms = _missing_terms(schema, "", None)
-    if not terms:
-        return df, df.limit(0).withColumn("reason", F.lit(None).cast("string"))
-    reason = F.lit(None).cast("string")
-    for path, miss in reversed(terms):
-        reason = F.when(miss, F.lit(f"missing:{path}")).otherwise(reason)
+    reason = missing_reason(schema)
     if strict:
-        checked = df.withColumn("_r", reason)
-        checked = checked.withColumn(
-            "_r", F.when(F.col("_r").isNotNull(), F.raise_error(F.concat(F.lit("required field "), F.col("_r")))).otherwise(F.col("_r"))
-        )
+        failing = F.when(reason.isNotNull(), F.raise_error(F.concat(F.lit("required field "), reason)))
+        checked = df.withColumn("_r", failing)
         return checked.drop("_r"), df.limit(0).withColumn("reason", F.lit(None).cast("string"))
     tagged = df.withColumn("reason", reason)
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())

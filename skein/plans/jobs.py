@@ -93,14 +93,13 @@ def ingest_listens(
         accepted=F.count_if(F.col("reason").isNull()),
         rejected=F.count_if(F.col("reason").isNotNull()),
     )
-    rows, missing = Q.enforce_required(L.accepted(parsed, L.LISTEN_FIELDS), schemas.LISTENS)
+    rows, _ = Q.enforce_required(L.accepted(parsed, L.LISTEN_FIELDS), schemas.LISTENS)
     replace_table(rows, table, location)
-    rejects = L.rejected(L.parse_listens(lines), ["value"])
-    _write_rejects(rejects, rejects_path)
     if rejects_path:
-        missing.select(F.to_json(F.struct(*L.LISTEN_FIELDS)).alias("value"), "reason").write.mode("append").parquet(
-            rejects_path
+        checked = L.parse_listens(lines).withColumn(
+            "reason", F.coalesce(F.col("reason"), Q.missing_reason(schemas.LISTENS))
         )
+        _write_rejects(checked.where(F.col("reason").isNotNull()).select("value", "reason"), rejects_path)
     return dict(obs.get)
 
 
