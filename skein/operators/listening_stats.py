@@ -44,8 +44,11 @@ def listens_per_window_with_country(
 
 def top_artists_by_listens(listens: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` artists with most listens (ties by name), with distinct listeners."""
-    per_artist = listens.groupBy("artist_name").agg(
-        F.count(F.lit(1)).alias("listens"), F.count_distinct("user_id").alias("listeners")
+    per_artist = (
+        listens.groupBy("artist_name", "user_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("artist_name")
+        .agg(F.sum("n").alias("listens"), F.count(F.lit(1)).alias("listeners"))
     )
     top = per_artist.orderBy(F.desc("listens"), F.asc("artist_name")).limit(k)
     w = Window.orderBy(F.desc("listens"), F.asc("artist_name"))
@@ -107,9 +110,10 @@ def listening_sessions(
 def daily_active_listeners(listens: DataFrame) -> DataFrame:
     """Per UTC day: distinct listeners, listens, and users whose first listen it is."""
     daily = (
-        listens.withColumn("day", F.to_date("ts"))
+        listens.groupBy(F.to_date("ts").alias("day"), "user_id")
+        .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("day")
-        .agg(F.count_distinct("user_id").alias("listeners"), F.count(F.lit(1)).alias("listens"))
+        .agg(F.count(F.lit(1)).alias("listeners"), F.sum("n").alias("listens"))
     )
     first_days = (
         listens.groupBy("user_id")
@@ -144,13 +148,26 @@ def user_listen_summary(
     max_broadcast_bytes: int | None = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Per listener: listens, distinct artists and tracks, first and last
-    listen, and whether an accepted user row has that id."""
-    summary = listens.groupBy("user_id").agg(
-        F.count(F.lit(1)).alias("listens"),
-        F.count_distinct("artist_name").alias("artists"),
-        F.count_distinct("artist_name", "track_name").alias("tracks"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
+    listen, and whether an accepted user row has that id.
+
+    Distinct counts come from staged aggregations (per track, per artist,
+    per user), each shrinking the data before its shuffle.
+    """
+    per_track = listens.groupBy("user_id", "artist_name", "track_name").agg(
+        F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
+    )
+    per_artist = per_track.groupBy("user_id", "artist_name").agg(
+        F.sum("n").alias("n"),
+        F.count(F.lit(1)).alias("tracks"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+    )
+    summary = per_artist.groupBy("user_id").agg(
+        F.sum("n").alias("listens"),
+        F.count(F.lit(1)).alias("artists"),
+        F.sum("tracks").alias("tracks"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
     )
     known = users_df.select("user_id").distinct().withColumn("known", F.lit(True))
     joined = lookup_join(summary, known, "user_id", "left", max_broadcast_bytes)
@@ -164,8 +181,10 @@ def plays_by_country_artist(enriched_plays: DataFrame) -> DataFrame:
     """Summed plays and distinct users per (country, artist) of matched plays."""
     return (
         enriched_plays.where("matched")
+        .groupBy("country", "artist", "user_id")
+        .agg(F.sum("plays").alias("plays"))
         .groupBy("country", "artist")
-        .agg(F.sum("plays").alias("plays"), F.count_distinct("user_id").alias("users"))
+        .agg(F.sum("plays").alias("plays"), F.count(F.lit(1)).alias("users"))
     )
 
 
@@ -232,8 +251,10 @@ def artist_transitions(listens: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_
     paired = previous_in_order(timed, "user_id", "bucket", ["t", "line_id"], "artist_name", "from_artist")
     return (
         paired.where(F.col("from_artist").isNotNull() & (F.col("from_artist") != F.col("artist_name")))
-        .groupBy("from_artist", F.col("artist_name").alias("to_artist"))
-        .agg(F.count(F.lit(1)).alias("transitions"), F.count_distinct("user_id").alias("users"))
+        .groupBy("from_artist", F.col("artist_name").alias("to_artist"), "user_id")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("from_artist", "to_artist")
+        .agg(F.sum("n").alias("transitions"), F.count(F.lit(1)).alias("users"))
     )
 
 

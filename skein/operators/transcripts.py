@@ -40,6 +40,8 @@ def transcript_word_count(utterances: DataFrame) -> DataFrame:
     return (
         unique_utterances(utterances)
         .select("recording_id", F.explode(words("text")).alias("word"))
+        .groupBy("word", "recording_id")
+        .agg(F.count(F.lit(1)).alias("n"))
         .groupBy("word")
-        .agg(F.count(F.lit(1)).alias("occurrences"), F.count_distinct("recording_id").alias("recordings"))
+        .agg(F.sum("n").alias("occurrences"), F.count(F.lit(1)).alias("recordings"))
     )
