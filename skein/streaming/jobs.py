@@ -240,3 +240,28 @@ def budget_stop_list(
         "message_id", "project", "instance_id", "zone", "name"
     )
     _run(rows.writeStream.format("parquet").option("path", output), checkpoint)
+
+
+def windowed_word_count_stream(
+    stream: DataFrame,
+    output: str,
+    checkpoint: str,
+    size: str = "1 minute",
+    delay: str = "10 minutes",
+    ts: str = "ts",
+) -> None:
+    """Word counts per tumbling window of event time ``ts``, emitted once per
+    window when the watermark (``delay`` behind the latest time seen) passes
+    its end.  Rows for windows already closed are dropped; state stays
+    bounded by the open windows.  Output is an append-only Parquet file sink.
+    """
+    spark = stream.sparkSession
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE_PROVIDER)
+    counts = (
+        stream.withWatermark(ts, delay)
+        .select(ts, F.explode(words("value")).alias("word"))
+        .groupBy(F.window(ts, size).alias("w"), "word")
+        .agg(F.count(F.lit(1)).alias("occurrences"))
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "occurrences")
+    )
+    _run(counts.writeStream.outputMode("append").format("parquet").option("path", output), checkpoint)
