@@ -271,27 +271,35 @@ def debugging_word_count_job(
     source: Lines,
     output: str,
     pattern: str = T.DEFAULT_WORD_FILTER,
-    expected: Iterable[tuple[str, int]] | None = None,
+    expected: Iterable[tuple[str, int]] | DataFrame | None = None,
+    differences_path: str | None = None,
 ) -> dict:
     """Filtered word count with matched/unmatched distinct-word counters and
-    a check against ``expected`` rows; every difference is reported."""
+    a check against ``expected`` rows.
+
+    Every difference (a row with ``side`` = ``unexpected`` or ``missing``) is
+    written to ``differences_path`` (default ``<output>_differences``); the
+    result reports how many there are, so a large mismatch never travels
+    through the driver.
+    """
     lines = as_lines(spark, source)
     lines, obs = _counted(lines, "empty", empty_lines=F.count_if(T.is_blank("value")))
     counts = T.word_count(lines)
     m = T.full_match("word", pattern)
     counts, match_obs = _counted(counts, "matches", matched=F.count_if(m), unmatched=F.count_if(~m))
-    kept = counts.where(m)
-    write_text(T.render_counts(kept), output, column="line")
+    write_text(T.render_counts(counts.where(m)), output, column="line")
     result = dict(obs.get)
     result.update(match_obs.get)
-    differences = []
+    result["differences"] = 0
     if expected is not None:
-        exp = spark.createDataFrame(list(expected), "word string, occurrences long")
-        differences = [tuple(r) for r in Q.diff_rows(spark.read.text(output).select(F.col("value").alias("line")).select(
-            F.regexp_extract("line", r"^\((.*), (-?\d+)\)$", 1).alias("word"),
-            F.regexp_extract("line", r"^\((.*), (-?\d+)\)$", 2).cast("long").alias("occurrences"),
-        ), exp).collect()]
-    result["differences"] = differences
+        exp = expected if isinstance(expected, DataFrame) else spark.createDataFrame(list(expected), "word string, occurrences long")
+        written = spark.read.text(output).select(
+            F.regexp_extract("value", r"^\((.*), (-?\d+)\)$", 1).alias("word"),
+            F.regexp_extract("value", r"^\((.*), (-?\d+)\)$", 2).cast("long").alias("occurrences"),
+        )
+        diff, diff_obs = _counted(Q.diff_rows(written, exp), "differences", differences=F.count(F.lit(1)))
+        diff.write.mode("overwrite").parquet(differences_path or f"{output}_differences")
+        result["differences"] = diff_obs.get["differences"]
     return result
 
 

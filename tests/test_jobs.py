@@ -78,9 +78,11 @@ def test_per_window_folders(spark, scratch_dir):
 def test_debugging_word_count_reports_differences(spark, scratch_dir):
     src = _lines(spark, ["stomach secret Flourish message Flourish here Flourish"])
     ok = jobs.debugging_word_count_job(spark, src, f"{scratch_dir}/a", expected=[("Flourish", 3), ("stomach", 1)])
-    assert ok["differences"] == [] and (ok["matched"], ok["unmatched"]) == (2, 3)
+    assert ok["differences"] == 0 and (ok["matched"], ok["unmatched"]) == (2, 3)
     bad = jobs.debugging_word_count_job(spark, src, f"{scratch_dir}/b", expected=[("Flourish", 2)])
-    assert sorted(d[-1] for d in bad["differences"]) == ["missing", "unexpected", "unexpected"]
+    assert bad["differences"] == 3
+    sides = sorted(r.side for r in spark.read.parquet(f"{scratch_dir}/b_differences").collect())
+    assert sides == ["missing", "unexpected", "unexpected"]
 
 
 def _plan(df) -> str:
