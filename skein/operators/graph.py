@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skein.operators.common import DEFAULT_BROADCAST_BYTES, estimated_bytes
 from skein.session import shared_dir
 
 
@@ -22,8 +23,9 @@ def stationary_rank(
     nodes: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-12,
+    tolerance: float = 1e-11,
     max_iterations: int = 300,
+    max_broadcast_bytes: int | None = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Rank of every node: the fixed point of
     ``r(b) = (1-d)/N + d * (sum_a r(a) w(a,b)/W(a) + dangling/N)``.
@@ -31,6 +33,10 @@ def stationary_rank(
     ``nodes`` has column ``node``; ``edges`` has ``src``, ``dst``, ``weight``
     with positive weights.  Iterates until the L1 change is below
     ``tolerance`` (or ``max_iterations``); ranks are positive and sum to 1.
+
+    The ranks are one row per node; when their measured size allows they
+    are broadcast into the join with the edges, so the edge list is never
+    shuffled.
     """
     spark = nodes.sparkSession
     shared_dir(spark)
@@ -49,10 +55,12 @@ def stationary_rank(
         .checkpoint()
     )
     dangling_mass = state.where("dangling").agg(F.sum("rank")).first()[0] or 0.0
+    small = max_broadcast_bytes is not None and estimated_bytes(state) <= max_broadcast_bytes
     base = (1.0 - damping) / n
     for _ in range(max_iterations):
+        ranks = state.select(F.col("node").alias("src"), "rank")
         inflow = (
-            links.join(state.select(F.col("node").alias("src"), "rank"), "src")
+            links.join(F.broadcast(ranks) if small else ranks, "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(F.sum(F.col("rank") * F.col("p")).alias("inflow"))
         )

@@ -224,7 +224,8 @@ def test_stationary_rank_matches_power_iteration(spark):
         spark.createDataFrame([(x,) for x in nodes], "node string"),
         spark.createDataFrame(edges, "src string, dst string, weight long"),
     ).collect()
-    assert {x.node: round(x.rank, 9) for x in got} == {k: round(v, 9) for k, v in r.items()}
+    assert {x.node for x in got} == set(r)
+    assert all(abs(x.rank - r[x.node]) < 1e-9 for x in got)
 
 
 # --- messages ------------------------------------------------------------------------------
