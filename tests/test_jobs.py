@@ -1,7 +1,8 @@
 """Jobs write what they promise: replaced tables stay the same on rerun,
 appended ones grow, bulk pairs stay together, windows get their own
 folders, and all-or-nothing loads append nothing on a bad line.  Plans
-broadcast measured dimensions and never evaluate Python per row."""
+broadcast measured dimensions and never evaluate Python per row.  The
+input lines are made up for the tests."""
 
 from __future__ import annotations
 

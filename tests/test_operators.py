@@ -1,6 +1,6 @@
-"""Literal cases for the operators, including the word-count cases the
-original examples assert, and brute-force checks of the per-key ordered
-scans.  All rows are made up for the tests."""
+"""Literal cases for the operators, including classic word-count cases,
+and brute-force checks of the per-key ordered scans.  All rows are made up
+for the tests."""
 
 from __future__ import annotations
 
