@@ -28,7 +28,7 @@ from skein.sinks import (
     write_text,
 )
 from skein.session import use_utc
-from skein.sources import read_lines
+from skein.sources import read_lines, read_query, read_table
 
 Lines = DataFrame | str | list
 
@@ -219,7 +219,8 @@ def enrich_listens_job(
 def enrich_plays_job(spark: SparkSession, plays_table: str, users_table: str, bulk_path: str) -> None:
     """Stored plays joined to stored users, written as bulk files."""
     use_utc(spark)
-    enriched = L.enrich_plays(spark.table(plays_table), spark.table(users_table))
+    users = read_query(spark, f"SELECT user_id, gender, age, country, signup FROM `{users_table}`")
+    enriched = L.enrich_plays(read_table(spark, plays_table), users)
     write_bulk_index(L.play_documents(enriched), bulk_path)
 
 
