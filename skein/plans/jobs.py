@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -199,15 +200,19 @@ def enrich_listens_job(
     user_lines = as_lines(spark, users_source)
     listen_lines = as_lines(spark, listens_source)
     users_df = L.users(user_lines)
-    listens_df = L.listens(listen_lines)
+    # Parsed once and reused by the three listen sinks, then released.
+    listens_df = L.listens(listen_lines).persist(StorageLevel.MEMORY_AND_DISK)
     loc = (lambda name: f"{location}/{name}") if location else (lambda name: None)
-    replace_table(users_df, users_table, loc("users"))
-    append_table(listens_df, listens_table, loc("listens"))
-    enriched = L.enrich_listens(listens_df, spark.table(users_table))
-    nested, missing = Q.enforce_required(L.nest_listens(enriched), schemas.LISTENS_ENRICHED)
-    nested, obs = _counted(nested, "enriched", enriched=F.count(F.lit(1)))
-    append_table(nested, enriched_table, loc("enriched"))
-    write_bulk_index(L.listen_documents(enriched), bulk_path)
+    try:
+        replace_table(users_df, users_table, loc("users"))
+        append_table(listens_df, listens_table, loc("listens"))
+        enriched = L.enrich_listens(listens_df, spark.table(users_table))
+        nested, _ = Q.enforce_required(L.nest_listens(enriched), schemas.LISTENS_ENRICHED)
+        nested, obs = _counted(nested, "enriched", enriched=F.count(F.lit(1)))
+        append_table(nested, enriched_table, loc("enriched"))
+        write_bulk_index(L.listen_documents(enriched), bulk_path)
+    finally:
+        listens_df.unpersist()
     if rejects_path:
         rejects = L.rejected(L.parse_users(user_lines), ["value"]).withColumn("source", F.lit("users")).unionByName(
             L.rejected(L.parse_listens(listen_lines), ["value"]).withColumn("source", F.lit("listens"))
