@@ -106,3 +106,37 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     df = listening.top_artists_by_listens(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "landed_at" not in plan and "file_name" not in plan
+
+
+def test_lookup_join_falls_back_to_a_shuffled_join(spark, sf001):
+    from skein.operators import listening_stats as S
+
+    listens = listening.accepted_listens(spark, sf001)
+    users = listening.accepted_users(spark, sf001)
+    keys = ["spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"]
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        for k in keys:
+            spark.conf.set(k, "-1")
+        small = S.listens_per_window_with_country(listens, users, max_broadcast_bytes=0)
+        assert "SortMergeJoin" in _plan(small) and "BroadcastHashJoin" not in _plan(small)
+        shuffled = sorted(tuple(r) for r in small.collect())
+    finally:
+        for k, v in saved.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    big = S.listens_per_window_with_country(listens, users)
+    assert "BroadcastHashJoin" in _plan(big) or "BroadcastExchange" in _plan(big)
+    assert shuffled == sorted(tuple(r) for r in big.collect())
+
+
+def test_ordered_scans_read_a_bucketed_stage(spark, sf001):
+    plan = listening.listening_sessions(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan
+
+
+def test_similarity_pairs_join_on_chunks(spark, sf001):
+    plan = _plan(listening.artist_similarity(spark, sf001))
+    assert "_i" in plan and "_j" in plan and "WindowGroupLimit" in plan
