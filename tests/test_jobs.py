@@ -140,3 +140,19 @@ def test_ordered_scans_read_a_bucketed_stage(spark, sf001):
 def test_similarity_pairs_join_on_chunks(spark, sf001):
     plan = _plan(listening.artist_similarity(spark, sf001))
     assert "_i" in plan and "_j" in plan and "WindowGroupLimit" in plan
+
+
+def test_load_tsv_reads_typed_rows_and_fails_on_bad_lines(spark, scratch_dir):
+    from skein import schemas
+    from skein.sources import load_tsv
+
+    good = os.path.join(scratch_dir, "good.tsv")
+    with open(good, "w", encoding="utf-8") as f:
+        f.write("u1\t2009-05-04T23:00:00Z\ta\t\"A\tt\tT\n")
+    rows = load_tsv(spark, good, schemas.LISTENS_RAW, quote=None).collect()
+    assert len(rows) == 1 and rows[0].artist_name == '"A' and rows[0].ts.hour == 23
+    bad = os.path.join(scratch_dir, "bad.tsv")
+    with open(bad, "w", encoding="utf-8") as f:
+        f.write("u1\t2009-05-04T23:00:00Z\ta\tA\tt\tT\nu2\toops\n")
+    with pytest.raises(Exception):
+        load_tsv(spark, bad, schemas.LISTENS_RAW, quote=None).collect()
