@@ -27,20 +27,20 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that have to cut lineage or stage intermediate tables write below
-    this folder, which every executor can read.  When the session names no
-    such folder, one is derived from the warehouse location and registered
-    as the checkpoint folder, so ``DataFrame.checkpoint`` works as well.
+    this folder, which every executor can read.  A session in local mode that
+    names no such folder gets one below its warehouse; on a cluster that could
+    be a disk only the driver sees, so there the setting is required.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
+        if not context.getCheckpointDir():
+            context.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    location = f"{warehouse}/_skein_checkpoints"
-    spark.sparkContext.setCheckpointDir(location)
-    return (spark.sparkContext.getCheckpointDir() or location).rstrip("/")
+    if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_skein_checkpoints")
+    return context.getCheckpointDir().rstrip("/")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
