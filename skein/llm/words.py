@@ -139,22 +139,24 @@ def window_hashes(words: np.ndarray, n: int, second: bool = False) -> np.ndarray
     return mixed((total[n:] - total[:-n]) * down[: len(words) - n + 1])
 
 
-def shingles(words: Words, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def shingles(words: Words, n: int, whole_if_short: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hash, text and first word of each run of ``n`` words within a text.
 
-    A text of fewer words, but not none, has its whole word sequence as its one shingle.
+    Unless told otherwise, a text of fewer words, but not none, has its whole
+    word sequence as its one shingle; it equals runs of as many words.
     """
     count = np.diff(words.first)
     text = words.text_of()
-    whole = np.flatnonzero(np.arange(len(words)) + n <= words.first[1:][text])
-    hashes = window_hashes(words.hash, n)[whole]
-    short = np.flatnonzero((count > 0) & (count < n))
+    at = np.flatnonzero(np.arange(len(words)) + n <= words.first[1:][text])
+    hashes = window_hashes(words.hash, n)[at] + np.uint64(n)
+    short = np.flatnonzero((count > 0) & (count < n)) if whole_if_short else []
     if len(short):
-        own = np.array([window_hashes(words.hash[words.first[t] : words.first[t + 1]], count[t])[0] for t in short]) + np.uint64(1) * count[short].astype(np.uint64)
-        hashes, whole = np.concatenate([hashes, own]), np.concatenate([whole, words.first[:-1][short]])
-        order = np.argsort(whole, kind="stable")
-        hashes, whole = hashes[order], whole[order]
-    return hashes, text[whole], whole - words.first[:-1][text[whole]]
+        first = words.first[:-1][short]
+        own = np.array([window_hashes(words.hash[a : a + k], k)[0] for a, k in zip(first, count[short])]) + count[short].astype(np.uint64)
+        hashes, at = np.concatenate([hashes, own]), np.concatenate([at, first])
+        order = np.argsort(at, kind="stable")
+        hashes, at = hashes[order], at[order]
+    return hashes, text[at], at - words.first[:-1][text[at]]
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
