@@ -19,11 +19,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
-from skein.llm.words import slices, split_words
+from skein.llm.words import slices, split_words, text_bytes
 from skein.session import fresh_dir
 
 #: Words a worker remembers before it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 1_500_000
+#: Punctuation that begins a new token after a letter.
+MARKS = b".,;:!?"
 
 
 def ragged(flat: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
@@ -33,7 +35,11 @@ def ragged(flat: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
 
 
 class WordEncoder:
-    """Encodes texts word by word; for tokenizers that never join words across white space."""
+    """Encodes texts word by word.
+
+    For tokenizers that ignore case, and whose tokens end at white space and
+    between a letter and the marks of :data:`MARKS`.
+    """
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -47,7 +53,8 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and the bounds of the texts."""
-        words = split_words(texts)
+        special = b"<|" in text_bytes(texts)[0].tobytes()  # names of special tokens keep their case
+        words = split_words(texts, lower=not special, cut=MARKS)
         distinct, first, back = np.unique(words.hash, return_index=True, return_inverse=True)
         if len(self.word) > REMEMBERED:
             self.forget()
@@ -78,8 +85,8 @@ def _encoder(definition: str) -> WordEncoder:
 def write_tokens(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, id_column: str = "doc_id", text_column: str = "text") -> None:
     """Encode every text, add ``end_id`` and write the documents in ascending id order to ORC files in ``path``.
 
-    ``tokenizer_path`` is a definition file of the ``tokenizers`` library whose
-    tokens end at white space.  The files hold the id, ``place`` (ids before the
+    ``tokenizer_path`` is a definition file of the ``tokenizers`` library that
+    fits :class:`WordEncoder`.  The files hold the id, ``place`` (ids before the
     document in the files of its part), ``n_tokens`` and ``ids``.  A null text
     has the end id alone; null ids come first.
     """

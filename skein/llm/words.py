@@ -16,10 +16,10 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text whose words are hashed together.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 
 #: Texts handed to one numpy pass by :func:`slices`, in bytes.
-SLICE = 8 << 20
+SLICE = 4 << 20
 
 _BASE, _WORD_BASE, _WORD_BASE_2 = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(7)).integers(0, 2**64, 256, np.uint64) | np.uint64(1)
@@ -29,6 +29,7 @@ _byte = np.arange(256)
 NOT_SPACE = ~((_byte == 0x20) | ((_byte >= 0x09) & (_byte <= 0x0D)))
 #: Bytes of words made of ASCII letters and digits and of all characters beyond ASCII.
 LETTER_OR_DIGIT = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
+_LETTER = ((_byte | 0x20) >= 0x61) & ((_byte | 0x20) <= 0x7A)
 _LOWER = np.where((_byte >= 0x41) & (_byte <= 0x5A), _byte + 0x20, _byte).astype(np.uint8)
 
 
@@ -98,11 +99,13 @@ def _block_end(data: np.ndarray, bounds: np.ndarray, lo: int, in_word: np.ndarra
     return edge
 
 
-def split_words(texts: pa.Array, in_word: np.ndarray = NOT_SPACE, lower: bool = False) -> Words:
+def split_words(texts: pa.Array, in_word: np.ndarray = NOT_SPACE, lower: bool = False, cut: bytes = b"") -> Words:
     """The words of every text: longest runs of bytes for which ``in_word`` holds.
 
-    With ``lower``, A-Z count as a-z.  Equal words have equal 64-bit hashes.
+    With ``lower``, A-Z count as a-z.  A word also ends between an ASCII letter
+    and a byte of ``cut``.  Equal words have equal 64-bit hashes.
     """
+    cuts = np.isin(_byte, list(cut))
     data, bounds = text_bytes(texts)
     if lower:
         data = _LOWER[data]
@@ -114,9 +117,12 @@ def split_words(texts: pa.Array, in_word: np.ndarray = NOT_SPACE, lower: bool =
         inside = np.zeros(len(part) + 2, bool)
         inside[1:-1] = in_word[part]
         begin, stop = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
-        cut = breaks[np.searchsorted(breaks, lo, "right") : np.searchsorted(breaks, hi)] - lo
-        touching = cut[inside[cut] & inside[cut + 1]]  # a word ends where the next text's first word begins
+        edge = breaks[np.searchsorted(breaks, lo, "right") : np.searchsorted(breaks, hi)] - lo
+        touching = edge[inside[edge] & inside[edge + 1]]  # a word ends where the next text's first word begins
         begin[touching] = stop[touching] = True
+        if cut:
+            inner = np.flatnonzero(_LETTER[part[:-1]] & cuts[part[1:]]) + 1
+            begin[inner] = stop[inner] = True
         s, e = np.flatnonzero(begin), np.flatnonzero(stop)
         up, down = powers(_BASE, len(part))
         total = np.zeros(len(part) + 1, np.uint64)
