@@ -19,21 +19,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
+from skein.llm.word_memory import WordMemory
 from skein.llm.words import slices, split_words, text_bytes
 from skein.session import fresh_dir
 
-#: Words a worker remembers before it starts anew.
-REMEMBERED = 1_500_000
 #: Punctuation that begins a new token after a letter.
 MARKS = b".,;:!?"
 
 
-def ragged(flat: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
-    """The pieces ``flat[start[i]:start[i] + size[i]]`` end to end."""
-    ends = np.cumsum(size)
-    return flat[np.repeat(start - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
-
-
 class WordEncoder:
     """Encodes texts word by word.
 
@@ -45,36 +38,16 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.forget()
-
-    def forget(self) -> None:
-        self.word, self.start, self.size, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
+        tokenizer = Tokenizer.from_str(definition)
+        ids_of = lambda words: [x.ids for x in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        self.memory = WordMemory(lambda words: (ids_of(words), [0.0] * len(words)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and the bounds of the texts."""
         special = b"<|" in text_bytes(texts)[0].tobytes()  # names of special tokens keep their case
         words = split_words(texts, lower=not special, cut=MARKS)
-        distinct, first, back = np.unique(words.hash, return_index=True, return_inverse=True)
-        if len(self.word) > REMEMBERED:
-            self.forget()
-        place = np.searchsorted(self.word, distinct)
-        new = np.ones(len(distinct), bool)
-        inside = place < len(self.word)
-        new[inside] = self.word[place[inside]] != distinct[inside]
-        if new.any():
-            data = words.data.tobytes()
-            own = first[new]
-            found = self.tokenizer.encode_batch_fast([data[s:e].decode() for s, e in zip(words.start[own].tolist(), words.end[own].tolist())], add_special_tokens=False)
-            ids = [x.ids for x in found]
-            size = np.array([len(x) for x in ids], np.int64)
-            start = len(self.ids) + np.cumsum(size) - size
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in ids for i in x), np.int32, size.sum())])
-            self.word, self.start, self.size = (np.insert(old, place[new], x) for old, x in ((self.word, distinct[new]), (self.start, start), (self.size, size)))
-            place = np.searchsorted(self.word, distinct)
-        at = place[back]
-        total = np.concatenate([[0], np.cumsum(self.size[at])])
-        return ragged(self.ids, self.start[at], self.size[at]), total[words.first]
+        ids, size, _ = self.memory.look_up(words)
+        return ids, np.concatenate([[0], np.cumsum(size)])[words.first]
 
 
 @lru_cache(maxsize=1)

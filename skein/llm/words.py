@@ -1,9 +1,7 @@
 """Words of many texts at once, as numpy arrays over one Arrow buffer.
 
 An Arrow string column keeps its texts end to end in a single byte buffer, so
-splitting and hashing words needs no Python loop over texts or words.  Work
-goes through the buffer in blocks of :data:`BLOCK` bytes, which bounds the
-memory whatever the length of a text.
+splitting and hashing words needs no Python loop over texts or words.
 """
 
 from __future__ import annotations
@@ -85,18 +83,19 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(texts.buffers()[2], np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def _block_end(data: np.ndarray, bounds: np.ndarray, lo: int, in_word: np.ndarray) -> int:
-    """Where a block that begins at ``lo`` can end without cutting a word."""
-    at = lo + BLOCK
-    if at >= len(data):
-        return len(data)
-    edge = int(bounds[np.searchsorted(bounds, at)])
-    while at < edge:
-        gap = np.flatnonzero(~in_word[data[at : min(at + 4096, edge)]])
-        if len(gap):
-            return at + int(gap[0])
-        at = min(at + 4096, edge)
-    return edge
+def hash_ranges(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each range of bytes; ranges are in order and do not overlap."""
+    out, i = np.zeros(len(start), np.uint64), 0
+    while i < len(start):
+        j = max(i + 1, int(np.searchsorted(end, start[i] + BLOCK, "right")))
+        lo = start[i]
+        part = data[lo : end[j - 1]]
+        up, down = powers(_BASE, len(part))
+        total = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUES[part] * up[: len(part)], out=total[1:])
+        out[i:j] = mixed((total[end[i:j] - lo] - total[start[i:j] - lo]) * down[start[i:j] - lo])
+        i = j
+    return out
 
 
 def split_words(texts: pa.Array, in_word: np.ndarray = NOT_SPACE, lower: bool = False, cut: bytes = b"") -> Words:
@@ -105,34 +104,19 @@ def split_words(texts: pa.Array, in_word: np.ndarray = NOT_SPACE, lower: bool =
     With ``lower``, A-Z count as a-z.  A word also ends between an ASCII letter
     and a byte of ``cut``.  Equal words have equal 64-bit hashes.
     """
-    cuts = np.isin(_byte, list(cut))
     data, bounds = text_bytes(texts)
     if lower:
         data = _LOWER[data]
-    breaks = np.unique(bounds)
-    starts, ends, hashes, lo = [], [], [], 0
-    while lo < len(data):
-        hi = _block_end(data, bounds, lo, in_word)
-        part = data[lo:hi]
-        inside = np.zeros(len(part) + 2, bool)
-        inside[1:-1] = in_word[part]
-        begin, stop = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
-        edge = breaks[np.searchsorted(breaks, lo, "right") : np.searchsorted(breaks, hi)] - lo
-        touching = edge[inside[edge] & inside[edge + 1]]  # a word ends where the next text's first word begins
-        begin[touching] = stop[touching] = True
-        if cut:
-            inner = np.flatnonzero(_LETTER[part[:-1]] & cuts[part[1:]]) + 1
-            begin[inner] = stop[inner] = True
-        s, e = np.flatnonzero(begin), np.flatnonzero(stop)
-        up, down = powers(_BASE, len(part))
-        total = np.zeros(len(part) + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[part] * up[: len(part)], out=total[1:])
-        starts.append(s + lo)
-        ends.append(e + lo)
-        hashes.append(mixed((total[e] - total[s]) * down[s]))
-        lo = hi
-    start, end = (np.concatenate(x) if x else np.zeros(0, np.int64) for x in (starts, ends))
-    return Words(data, start, end, np.concatenate(hashes) if hashes else np.zeros(0, np.uint64), np.searchsorted(start, bounds))
+    inside = np.zeros(len(data) + 2, bool)
+    inside[1:-1] = in_word[data]
+    begin, stop = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
+    touching = bounds[inside[bounds] & inside[bounds + 1]]  # a word ends where the next text's first word begins
+    begin[touching] = stop[touching] = True
+    if cut:
+        inner = np.flatnonzero(_LETTER[data[:-1]] & np.isin(_byte, list(cut))[data[1:]]) + 1
+        begin[inner] = stop[inner] = True
+    start, end = np.flatnonzero(begin), np.flatnonzero(stop)
+    return Words(data, start, end, hash_ranges(data, start, end), np.searchsorted(start, bounds))
 
 
 def window_hashes(words: np.ndarray, n: int, second: bool = False) -> np.ndarray:
