@@ -117,7 +117,7 @@ class LanguageModel:
         place = np.arange(len(symbols)) - bounds[:-1][text]
         rows = np.full((ROW, first_row[-1]), NOTHING, np.uint8)
         rows[place % ROW, first_row[:-1][text] + place // ROW] = symbols
-        names, scores = ["und"] * len(texts), [0.0] * len(texts)
+        names, scores = [None if k else "und" for k in known], [0.0] * len(texts)
         if not self.languages or not len(symbols):
             return names, scores
         bits = []
@@ -160,7 +160,8 @@ def fit_language_model(docs: DataFrame, text_column: str = "text", language_colu
 def with_language(docs: DataFrame, model: LanguageModel, text_column: str = "text", keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` from its text alone.
 
-    A null text, an empty one and one without letters are ``und`` with score 0.
+    A null text, an empty one and one without letters are ``und`` with score 0;
+    a model that has learned no language leaves the others null.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     return with_text_columns(docs, text_column, "lang_pred string, score double", lambda texts: shared.value.predict(texts), keep)
