@@ -113,10 +113,13 @@ class LanguageModel:
         known = letters[bounds[1:]] > letters[bounds[:-1]]
         n_rows = -(-size // ROW)
         first_row = np.concatenate([[0], np.cumsum(n_rows)])
-        text = np.repeat(np.arange(len(texts)), size)
-        place = np.arange(len(symbols)) - bounds[:-1][text]
         rows = np.full((ROW, first_row[-1]), NOTHING, np.uint8)
-        rows[place % ROW, first_row[:-1][text] + place // ROW] = symbols
+        for t in np.flatnonzero(size):
+            own, lo = symbols[bounds[t] : bounds[t + 1]], first_row[t]
+            whole = size[t] // ROW
+            rows[:, lo : lo + whole] = own[: whole * ROW].reshape(whole, ROW).T
+            if whole * ROW < size[t]:
+                rows[: size[t] - whole * ROW, lo + whole] = own[whole * ROW :]
         names, scores = [None if k else "und" for k in known], [0.0] * len(texts)
         if not self.languages or not len(symbols):
             return names, scores
@@ -143,7 +146,7 @@ def fit_language_model(docs: DataFrame, text_column: str = "text", language_colu
     by_draw = Window.partitionBy("language").orderBy("draw")
     drawn = rows.select("language", "draw").distinct().withColumn("place", F.row_number().over(by_draw)).where(F.col("place") <= texts_per_language)
     middle = F.substring("text", F.greatest(F.lit(1), F.floor((F.length("text") - characters_per_text) / 2)).cast("int"), F.lit(characters_per_text))
-    sample = rows.withColumn("text", middle).join(drawn, ["language", "draw"], "left_semi").groupBy("language", "draw").agg(F.min("text").alias("text"))
+    sample = rows.withColumn("text", middle).join(F.broadcast(drawn), ["language", "draw"], "left_semi").groupBy("language", "draw").agg(F.min("text").alias("text"))
     texts: dict[str, list[str]] = {}
     for row in sample.orderBy("language", "draw").toLocalIterator():
         texts.setdefault(row["language"], []).append(row["text"])

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from skein.llm.components import connected_components
 from skein.llm.storage import stored
 from skein.llm.words import mixed, shingles, slices, split_words
+from skein.operators.common import lookup_join
 
 ROWS, BANDS = 5, 30
 #: Signature values compared between two looks at the posterior.
@@ -143,13 +144,14 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     sets = wanted.select("id", "text").mapInArrow(with_sets, "id long, n long, shingles binary, signature binary")
     sized = members.join(known.groupBy("id").agg(F.sum("n_shingles").alias("n")), "id").groupBy("leader")
     shares = sized.agg(F.greatest(F.ceil(F.count("*") / SHARE_DOCUMENTS), F.ceil(F.sum("n") / SHARE_SHINGLES)).cast("int").alias("shares"))
+    large = lookup_join(members, stored(shares.where("shares > 1")), "leader", max_broadcast_bytes=32 << 20).fillna(1, ["shares"])
     # A group of several shares is compared share by share; its leader takes part in each comparison.
     own = F.pmod(F.xxhash64("id"), F.col("shares")).cast("int")
     others = F.filter(F.sequence(F.lit(0), F.col("shares") - 1), lambda s: (s != own) | (F.col("shares") == 1))
     meets = F.transform(others, lambda s: F.least(s, own) * F.col("shares") + F.greatest(s, own))
     every = F.flatten(F.transform(F.sequence(F.lit(0), F.col("shares") - 1), lambda a: F.transform(F.filter(F.sequence(F.lit(0), F.col("shares") - 1), lambda b: (a < b) | (F.col("shares") == 1)), lambda b: a * F.col("shares") + b)))
     leads = F.col("id") == F.col("leader")
-    placed = members.join(shares, "leader").select("leader", "id", leads.alias("leads"), F.explode(F.when(leads, every).otherwise(meets)).alias("share"))
+    placed = large.select("leader", "id", leads.alias("leads"), F.explode(F.when(leads, every).otherwise(meets)).alias("share"))
 
     def link(key, table):
         links = _linked(table, percent, miss_probability)

@@ -17,7 +17,7 @@ import pyarrow as pa
 BLOCK = 1 << 18
 
 #: Texts handed to one numpy pass by :func:`slices`, in bytes.
-SLICE = 4 << 20
+SLICE = 2 << 20
 
 _BASE, _WORD_BASE, _WORD_BASE_2 = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(7)).integers(0, 2**64, 256, np.uint64) | np.uint64(1)
@@ -158,3 +158,5 @@ def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
             hi = max(lo + 1, int(np.searchsorted(bounds, bounds[lo] + SLICE, "right")) - 1)
             yield batch.slice(lo, hi - lo)
             lo = hi
+        del batch
+        pa.default_memory_pool().release_unused()  # idle workers share the executor's memory with busy ones
