@@ -1,7 +1,10 @@
 """Typed access to JSON text through Spark's variant type.
 
-``try_parse_json`` is strict about syntax (single quotes and duplicate keys
-are rejected), and ``schema_of_variant`` tells a JSON number from a JSON
+``try_parse_json`` stops reading at the end of the first value, so texts are
+parsed as the first of two array elements: anything after the value then breaks
+the syntax or moves the second one.  Of repeated keys the last counts, which
+needs the session setting ``spark.sql.variant.allowDuplicateKeys`` (see
+:data:`skein.session.SESSION_SETTINGS`).  And ``schema_of_variant`` tells a JSON number from a JSON
 string, which string-typed ``from_json`` leaves cannot.
 """
 
@@ -20,7 +23,10 @@ DIGITS_SHAPE = r"\A[0-9]+\z"
 def parse(col: Column | str) -> Column:
     """Variant of a JSON text; NULL when the text is not valid JSON."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.try_parse_json(c)
+    end = F.xxhash64(c).cast("string")  # no text can hold its own hash to feign the end
+    both = F.try_parse_json(F.concat(F.lit("["), c, F.lit(',"'), end, F.lit('"]')))
+    alone = (F.try_variant_get(both, "$[1]", "string") == end) & F.variant_get(both, "$[2]", "variant").isNull()
+    return F.when(alone, F.variant_get(both, "$[0]", "variant"))
 
 
 def as_object(variant: Column) -> Column:

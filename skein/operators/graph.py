@@ -32,7 +32,8 @@ def stationary_rank(
 
     ``nodes`` has column ``node``; ``edges`` has ``src``, ``dst``, ``weight``
     with positive weights.  Iterates until the L1 change is below
-    ``tolerance`` (or ``max_iterations``); ranks are positive and sum to 1.
+    ``tolerance``, and fails if ``max_iterations`` do not get there; ranks are
+    positive and sum to 1.
 
     The ranks are one row per node; when their measured size allows they
     are broadcast into the join with the edges, so the edge list is never
@@ -77,4 +78,6 @@ def stationary_rank(
         state = updated.drop("old")
         if change < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {change:.3g} after {max_iterations} iterations")
     return state.select("node", "rank")

@@ -226,7 +226,7 @@ def user_play_totals(plays_df: DataFrame) -> DataFrame:
     """Per user: total plays, distinct artists, and the artist with most summed
     plays (ties to the first name) with that sum."""
     per_artist = plays_df.groupBy("user_id", "artist").agg(F.sum("plays").alias("p"))
-    best = F.min(F.struct((-F.col("p")).alias("neg"), F.col("artist").alias("artist"), F.col("p").alias("p")))
+    best = F.min(F.struct(F.bitwise_not("p").alias("most_first"), F.col("artist").alias("artist"), F.col("p").alias("p")))
     return (
         per_artist.groupBy("user_id")
         .agg(F.sum("p").alias("total_plays"), F.count(F.lit(1)).alias("artists"), best.alias("b"))

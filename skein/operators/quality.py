@@ -40,9 +40,8 @@ def enforce_required(df: DataFrame, schema: StructType, strict: bool = False) ->
     """
     reason = missing_reason(schema)
     if strict:
-        failing = F.when(reason.isNotNull(), F.raise_error(F.concat(F.lit("required field "), reason)))
-        checked = df.withColumn("_r", failing)
-        return checked.drop("_r"), df.where(F.lit(False)).withColumn("reason", F.lit(None).cast("string"))
+        failing = F.when(reason.isNotNull(), F.raise_error(F.concat(F.lit("required field "), reason)).cast("boolean"))
+        return df.where(failing.isNull()), df.where(F.lit(False)).withColumn("reason", F.lit(None).cast("string"))
     tagged = df.withColumn("reason", reason)
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
 

@@ -13,13 +13,20 @@ from pyspark.sql import functions as F
 #: Relative standard deviation for distinct-count sketches.
 DISTINCT_RSD = 0.01
 
+#: Binary logarithm of the size of each group's distinct-count sketch.
+GROUP_SKETCH = 14
+
 #: Quantile summary accuracy: rank error at most rows / accuracy.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_distinct_per_group(df: DataFrame, group: list[str], col: str, out: str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct values of ``col`` per group."""
-    return df.groupBy(*group).agg(F.approx_count_distinct(col, rsd).cast("double").alias(out))
+def approx_distinct_per_group(df: DataFrame, group: list[str], col: str, out: str, log_size: int = GROUP_SKETCH) -> DataFrame:
+    """Estimated distinct values of ``col`` per group.
+
+    These sketches start as lists of hashes, so small groups are small and exact.
+    """
+    sketch = F.hll_sketch_agg(col, F.lit(log_size))
+    return df.groupBy(*group).agg(F.hll_sketch_estimate(sketch).cast("double").alias(out))
 
 
 def approx_distinct(df: DataFrame, col: str, out: str, rsd: float = DISTINCT_RSD) -> DataFrame:

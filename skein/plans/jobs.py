@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skein import schemas
@@ -20,8 +20,8 @@ from skein.operators import listening as L, messages as M, quality as Q, text as
 from skein.operators import cells as C
 from skein.operators.windows import listens_per_window
 from skein.sinks import (
-    replace_table as replace_table,
     append_table,
+    quoted,
     replace_table,
     write_bulk_index,
     write_json_lines,
@@ -133,6 +133,16 @@ RAW_TSV_OPTIONS = {
 }
 
 
+def _strict_line(value: Column, schema, quote: bool) -> Column:
+    """The line itself; fails where a quote is left open or a whole number has other than ASCII digits."""
+    fields = F.split(value, "\t")
+    numbers = [i for i, f in enumerate(schema.fields) if f.dataType.typeName() in ("long", "integer")]
+    wrong = (F.length(F.regexp_replace(value, '[^"]', "")) % 2 == 1) if quote else F.lit(False)
+    for i in numbers:
+        wrong = wrong | ~F.coalesce(F.get(fields, F.lit(i)), F.lit("")).rlike(r'\A"?([+-]?[0-9]+)?"?\z')
+    return F.when(wrong, F.raise_error(F.concat(F.lit("Malformed line: "), value))).otherwise(value)
+
+
 def raw_load(
     spark: SparkSession,
     source: Lines,
@@ -149,6 +159,7 @@ def raw_load(
     lines = as_lines(spark, source)
     if skip_first_field is not None:
         lines = lines.where(F.split("value", "\t").getItem(0) != F.lit(skip_first_field))
+    lines = lines.withColumn("value", _strict_line(F.col("value"), schema, quote))
     options = dict(RAW_TSV_OPTIONS, quote='"' if quote else "\u0000")
     ddl = schema.simpleString()[len("struct<"):-1].replace(":", " ")
     parsed = lines.select(F.from_csv("value", ddl, options).alias("r")).select("r.*")
@@ -224,7 +235,7 @@ def enrich_listens_job(
 def enrich_plays_job(spark: SparkSession, plays_table: str, users_table: str, bulk_path: str) -> None:
     """Stored plays joined to stored users, written as bulk files."""
     use_utc(spark)
-    users = read_query(spark, f"SELECT user_id, gender, age, country, signup FROM `{users_table}`")
+    users = read_query(spark, f"SELECT user_id, gender, age, country, signup FROM {quoted(users_table)}")
     enriched = L.enrich_plays(read_table(spark, plays_table), users)
     write_bulk_index(L.play_documents(enriched), bulk_path)
 
@@ -390,14 +401,9 @@ def assemble_transcripts_job(spark: SparkSession, utterances: DataFrame | str, o
 
 
 def account_upsert_job(spark: SparkSession, cells_table: str, puts: DataFrame | str, location: str | None = None) -> None:
-    """Apply a batch of puts and replace the stored cell table.
-
-    The result is staged in the shared checkpoint folder first, because a
-    table cannot be overwritten by a query that still reads it.
-    """
+    """Apply a batch of puts and replace the stored cell table."""
     puts_df = spark.table(puts) if isinstance(puts, str) else puts
-    merged = C.upsert_cells(spark.table(cells_table), puts_df).checkpoint()
-    replace_table(merged, cells_table, location)
+    replace_table(C.upsert_cells(spark.table(cells_table), puts_df), cells_table, location)
 
 
 def account_lookup_job(spark: SparkSession, requests: DataFrame | str, cells_table: str) -> DataFrame:

@@ -6,10 +6,11 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-#: Settings the operators assume: UTC wall clock and adaptive execution with
+#: Settings the operators assume: UTC wall clock, JSON objects with repeated keys, and adaptive execution with
 #: skew-join splitting and partition coalescing.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

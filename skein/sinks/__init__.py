@@ -4,6 +4,7 @@ one file set per event-time window."""
 from skein.sinks.files import (
     append_table,
     bulk_action_lines,
+    quoted,
     replace_table,
     window_label,
     write_bulk_index,
@@ -15,6 +16,7 @@ from skein.sinks.files import (
 __all__ = [
     "append_table",
     "bulk_action_lines",
+    "quoted",
     "replace_table",
     "window_label",
     "write_bulk_index",

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
@@ -34,10 +34,13 @@ def load_tsv(
 
     ``quote=None`` turns quoting off, so a double quote is an ordinary
     character.  ``comment`` skips lines that start with that character.
-    Empty fields load as NULL.
+    Empty fields load as NULL.  Whole numbers have ASCII digits only.
     """
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    whole = {f.name: f.dataType for f in schema.fields if f.dataType.typeName() in ("long", "integer")}
+    as_text = StructType([StructField(f.name, StringType() if f.name in whole else f.dataType) for f in schema.fields])
     reader = (
-        spark.read.schema(schema)
+        spark.read.schema(as_text)
         .option("sep", "\t")
         .option("header", str(header).lower())
         .option("mode", "FAILFAST")
@@ -50,7 +53,10 @@ def load_tsv(
     )
     if comment:
         reader = reader.option("comment", comment)
-    return reader.csv(path)
+    rows = reader.csv(path)
+    wrong = lambda c: F.raise_error(F.concat(F.lit("Malformed whole number: "), c))
+    number = lambda c, kind: F.when(c.isNull() | c.rlike(r"\A[+-]?[0-9]+\z"), c.cast(kind)).otherwise(wrong(c).cast(kind))
+    return rows.select(*[number(F.col(f"`{n}`"), whole[n]).alias(n) if n in whole else F.col(f"`{n}`") for n in schema.names])
 
 
 def read_messages(spark: SparkSession, path: str | list[str]) -> DataFrame:

@@ -35,9 +35,11 @@ def landed(
 
     ``fmt="text"`` reads raw lines (``value``) and adds ``file_name`` from
     the file path; other formats need the ``schema`` of the landed files.
+    A file counts as new whatever its modification time, so backfills and
+    copies that keep their times are loaded too.
     """
     use_utc(spark)
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "text":
@@ -184,8 +186,9 @@ def capture_keywords(
 
     With ``n`` set, each micro-batch keeps as many of its earliest kept lines
     as the quota still allows, counting what earlier batches committed, and
-    writes them to its own ``batch_id`` folder so a replay overwrites itself;
-    the query stops once the quota is used up.  Landing files must be
+    writes them to its own ``batch_id`` folder below the hour, so a replay
+    overwrites itself; once the quota is used up, later lines are passed over.
+    Landing files must be
     consumed in arrival order (one file per trigger) for "first" to hold.
     """
     kept = M.track_keywords(stream, terms)
@@ -209,9 +212,9 @@ def capture_keywords(
         if remaining <= 0:
             return
         first = batch.orderBy("arrival", "line_id").limit(remaining)
-        first.select(*cols, hour.alias("hour")).write.mode("overwrite").format(fmt).partitionBy("hour").save(
-            f"{output}/batch_id={batch_id}"
-        )
+        rows = first.select(*cols, hour.alias("hour"), F.lit(batch_id).alias("batch_id"))
+        own_parts = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        own_parts.format(fmt).partitionBy("hour", "batch_id").save(output)
 
     _run(kept.writeStream.foreachBatch(write), checkpoint)
 

@@ -14,11 +14,12 @@ from skein.plans import listening, messages, text
 from skein.sources import read_table_file
 
 
-def test_approx_listeners_within_bounds(spark, sf001):
-    est = {r.artist_name: r.listeners for r in listening.approx_listeners_per_artist(spark, sf001).collect()}
+def test_approx_listeners_within_bounds(spark, data_root):
+    large = os.path.join(data_root, "sf0.1")
+    est = {r.artist_name: r.listeners for r in listening.approx_listeners_per_artist(spark, large).collect()}
     exact = {
         r.artist_name: r.n
-        for r in listening.accepted_listens(spark, sf001).groupBy("artist_name").agg(F.count_distinct("user_id").alias("n")).collect()
+        for r in listening.accepted_listens(spark, large).groupBy("artist_name").agg(F.count_distinct("user_id").alias("n")).collect()
     }
     assert set(est) == set(exact)
     errors = [abs(est[a] - n) / n for a, n in exact.items()]

@@ -77,7 +77,7 @@ def test_per_window_folders(spark, scratch_dir):
 
 
 def test_debugging_word_count_reports_differences(spark, scratch_dir):
-    src = _lines(spark, ["stomach secret Flourish message Flourish here Flourish"])
+    src = _lines(spark, ["Flourish stomach Flourish", "a quiet Flourish indoors"])
     ok = jobs.debugging_word_count_job(spark, src, f"{scratch_dir}/a", expected=[("Flourish", 3), ("stomach", 1)])
     assert ok["differences"] == 0 and (ok["matched"], ok["unmatched"]) == (2, 3)
     bad = jobs.debugging_word_count_job(spark, src, f"{scratch_dir}/b", expected=[("Flourish", 2)])

@@ -28,29 +28,29 @@ def lines(spark, values, extra=None):
 
 
 def test_words_follow_letter_runs(spark):
-    df = lines(spark, ["one two 3 . 89 test!", " ", " some ", " input", " words", "don't x_y ǅa ａｂ"])
+    df = lines(spark, ["green tea, 2 cups; 40g sugar", "\t", "stir  well", "don't x_y ǅa ａｂ"])
     got = [r.word for r in T.extract_words(df, keep=["line_id"]).orderBy("line_id", "pos").collect()]
-    assert got == ["one", "two", "test", "some", "input", "words", "don", "t", "x", "y", "ǅa", "ａｂ"]
+    assert got == ["green", "tea", "cups", "g", "sugar", "stir", "well", "don", "t", "x", "y", "ǅa", "ａｂ"]
 
 
 def test_word_count_counts_every_occurrence(spark):
-    df = lines(spark, ["hi there", "hi", "hi sue bob", "hi sue", "", "bob hi"])
+    df = lines(spark, ["rain on rain", "", "snow", "on snow on"])
     got = {r.word: r.occurrences for r in T.word_count(df).collect()}
-    assert got == {"hi": 5, "there": 1, "sue": 2, "bob": 2}
+    assert got == {"rain": 2, "on": 3, "snow": 2}
 
 
 def test_render_counts(spark):
-    df = spark.createDataFrame([("hello", 1)], "word string, occurrences long")
-    assert T.render_counts(df).first().line == "(hello, 1)"
+    df = spark.createDataFrame([("lantern", 7)], "word string, occurrences long")
+    assert T.render_counts(df).first().line == "(lantern, 7)"
 
 
 def test_word_filter_matches_whole_words(spark):
-    df = lines(spark, ["stomach secret Flourish message Flourish here Flourish", "Flourishing stomachs"])
+    df = lines(spark, ["Flourish and stomach", "Flourishing stomachs flourish", "stomach, Flourish: stomach"])
     counts = T.word_count(df)
     got = {r.word: r.occurrences for r in T.filter_words(counts).collect()}
-    assert got == {"Flourish": 3, "stomach": 1}
+    assert got == {"Flourish": 2, "stomach": 3}
     m = T.count_filter_matches(counts).first()
-    assert (m.matched, m.unmatched) == (2, 5)
+    assert (m.matched, m.unmatched) == (2, 4)
 
 
 def test_blank_lines_are_control_characters_only(spark):
@@ -276,9 +276,9 @@ def test_upsert_and_rows(spark):
     schema = "row_key string, family string, qualifier string, value binary, version long"
     cells = spark.createDataFrame(
         [
-            ("jdoe", "d", "fullname", b"John Doe", 1),
-            ("jdoe", "d", "email", b"old@localhost.com", 1),
-            ("jdoe", "d", "dob", b"1970-01-01", 1),
+            ("mquill", "d", "fullname", b"Mira Quill", 1),
+            ("mquill", "d", "email", b"mira@mail.example", 1),
+            ("mquill", "d", "dob", b"1988-07-19", 1),
             ("tie", "d", "email", b"a", 5),
             ("tie", "d", "email", b"b", 5),
             ("meta", "meta", "created", b"x", 1),
@@ -287,15 +287,15 @@ def test_upsert_and_rows(spark):
         schema,
     )
     puts = spark.createDataFrame(
-        [("jdoe", "d", "email", b"jdoe@localhost.com", 2), ("tie", "d", "fullname", b"T", 1)],
+        [("mquill", "d", "email", b"mira.new@mail.example", 2), ("tie", "d", "fullname", b"T", 1)],
         "row_key string, family string, qualifier string, value binary, version long",
     )
     rows = {r.username: r for r in C.cells_to_rows(C.upsert_cells(cells, puts)).collect()}
-    assert tuple(rows["jdoe"])[1:] == ("John Doe", "jdoe@localhost.com", "1970-01-01")
+    assert tuple(rows["mquill"])[1:] == ("Mira Quill", "mira.new@mail.example", "1988-07-19")
     assert rows["tie"].email == "b" and rows["tie"].dob is None
     assert tuple(rows["meta"])[1:] == (None, None, None)
     assert rows["bad"].fullname is None
-    keys = spark.createDataFrame([(1, "jdoe"), (2, "JDOE"), (3, "nobody")], "request_id long, username string")
+    keys = spark.createDataFrame([(1, "mquill"), (2, "MQUILL"), (3, "nobody")], "request_id long, username string")
     found = {r.request_id: r.found for r in C.lookup_accounts(keys, C.cells_to_rows(cells)).collect()}
     assert found == {1: True, 2: False, 3: False}
 
