@@ -172,28 +172,3 @@ def derive_once(df: DataFrame, keep: Sequence[str], derived: dict[str, Column])
     """
     fields = [expr.alias(name) for name, expr in derived.items()]
     return df.select(*keep, F.inline(F.array(F.struct(*fields))))
-
-
-def bucketed_stage(df: DataFrame, *keys: str, buckets: int | None = None) -> DataFrame:
-    """Write ``df`` as a table bucketed by ``keys`` in the shared folder and read it back.
-
-    Used before several window and aggregation passes over the same keys:
-    the input is scanned and parsed once, later passes read it already
-    hash-partitioned by the keys (no further exchange of the full data), and
-    a lost executor recomputes from the stored copy instead of from the raw
-    files.  Rows are hash-partitioned by the same keys first, so each task
-    writes exactly one bucket file.
-    """
-    from skein.session import fresh_dir, fresh_name
-
-    spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    name = fresh_name("stage")
-    (
-        df.repartition(n, *keys)
-        .write.format("parquet")
-        .bucketBy(n, *keys)
-        .option("path", fresh_dir(spark, name))
-        .saveAsTable(name)
-    )
-    return spark.table(name)

@@ -16,7 +16,6 @@ from skein.operators.common import (
     DEFAULT_BUCKET_SECONDS,
     last_marked_in_order,
     lookup_join,
-    bucketed_stage,
     previous_in_order,
     time_bucket,
     top_per_group,
@@ -80,18 +79,14 @@ def listening_sessions(
     """Sessions per user: a new one starts where the gap to the previous
     listen exceeds ``gap_seconds``.  One row per session with its first and
     last time, listens and distinct (artist, track) pairs."""
-    timed = bucketed_stage(
-        listens.select(
-            "user_id",
-            "ts",
-            "artist_name",
-            "track_name",
-            F.unix_micros("ts").alias("t"),
-            time_bucket(F.col("ts"), bucket_seconds).alias("bucket"),
-        ),
+    timed = listens.select(
         "user_id",
-        "bucket",
-    )
+        "ts",
+        "artist_name",
+        "track_name",
+        F.unix_micros("ts").alias("t"),
+        time_bucket(F.col("ts"), bucket_seconds).alias("bucket"),
+    ).repartition("user_id", "bucket")  # every pass below reads this one exchange
     with_prev = previous_in_order(timed, "user_id", "bucket", ["t"], "t", "prev_t")
     starts = F.col("prev_t").isNull() | ((F.col("t") - F.col("prev_t")) > F.lit(gap_seconds * 1_000_000))
     sessioned = last_marked_in_order(with_prev, "user_id", "bucket", ["t"], starts, "t", "session_t")
@@ -237,17 +232,13 @@ def user_play_totals(plays_df: DataFrame) -> DataFrame:
 def artist_transitions(listens: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Moves between different artists on consecutive listens of a user,
     ordered by (ts, line_id); counted per (from, to) with distinct users."""
-    timed = bucketed_stage(
-        listens.select(
-            "user_id",
-            "line_id",
-            "artist_name",
-            F.unix_micros("ts").alias("t"),
-            time_bucket(F.col("ts"), bucket_seconds).alias("bucket"),
-        ),
+    timed = listens.select(
         "user_id",
-        "bucket",
-    )
+        "line_id",
+        "artist_name",
+        F.unix_micros("ts").alias("t"),
+        time_bucket(F.col("ts"), bucket_seconds).alias("bucket"),
+    ).repartition("user_id", "bucket")  # every pass below reads this one exchange
     paired = previous_in_order(timed, "user_id", "bucket", ["t", "line_id"], "artist_name", "from_artist")
     return (
         paired.where(F.col("from_artist").isNotNull() & (F.col("from_artist") != F.col("artist_name")))
@@ -278,3 +269,54 @@ def user_profile_conflicts(users_df: DataFrame) -> DataFrame:
     )
     differing = F.array_compact(F.array(*[F.when(F.col(f"d_{a}"), F.lit(a)) for a in sorted(attrs)]))
     return per_user.where(F.col("versions") >= 2).select("user_id", "versions", "lines", differing.alias("differing"))
+
+
+def sessions_with_country(sessions: DataFrame, users_df: DataFrame) -> DataFrame:
+    """Sessions with their length in seconds and the country of the user's
+    profile: NULL for unknown users, empty where the profile names none."""
+    countries = user_dictionary(users_df).select("user_id", "country")
+    length = (F.unix_micros("session_end") - F.unix_micros("session_start")) / 1e6
+    return lookup_join(sessions.withColumn("seconds", length), countries, "user_id").select(
+        "user_id", "session_start", "session_end", "listens", "country", "seconds"
+    )
+
+
+def session_habits_per_country(sessions: DataFrame) -> DataFrame:
+    """Listeners, sessions, listens and typical session length of each country."""
+    per_user = sessions.groupBy("country", "user_id").agg(F.lit(1).alias("one")).groupBy("country").agg(F.count("one").alias("listeners"))
+    habits = sessions.groupBy("country").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.sum("listens").alias("listens"),
+        F.avg("seconds").alias("mean_seconds"),
+        F.median("seconds").alias("median_seconds"),
+    )
+    same = habits["country"].eqNullSafe(per_user["country"])
+    return habits.join(per_user, same).select(
+        habits["country"], "listeners", "sessions", "listens", "mean_seconds", "median_seconds"
+    )
+
+
+def listener_retention(listens: DataFrame) -> DataFrame:
+    """How many listeners of each starting month listen again in later months."""
+    months = listens.select("user_id", F.trunc("ts", "month").alias("month")).distinct()
+    starts = months.groupBy("user_id").agg(F.min("month").alias("cohort"))
+    later = F.months_between("month", "cohort").cast("int")
+    returning = months.join(starts, "user_id").groupBy("cohort", later.alias("months_later")).agg(F.count(F.lit(1)).alias("listeners"))
+    size = F.max(F.when(F.col("months_later") == 0, F.col("listeners"))).over(Window.partitionBy("cohort"))
+    return returning.withColumn("cohort_size", size).withColumn("rate", F.col("listeners") / F.col("cohort_size"))
+
+
+def artist_charts(listens: DataFrame, days: int = 7, places: int = 100) -> DataFrame:
+    """The most listened artists of each period of ``days`` days, with their
+    place in the period before and how often they have been on the chart."""
+    period = F.window("ts", f"{days} days")["start"].alias("week_start")
+    per_user = listens.groupBy(period, "artist_name", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = per_user.groupBy("week_start", "artist_name").agg(F.sum("n").alias("listens"), F.count(F.lit(1)).alias("listeners"))
+    chart = top_per_group(counts, ["week_start"], [F.desc("listens"), F.asc("artist_name")], places)
+    history = Window.partitionBy("artist_name").orderBy("week_start")
+    directly = F.lag("week_start").over(history) == F.col("week_start") - F.make_dt_interval(F.lit(days))
+    return chart.select(
+        "week_start", "rank", "artist_name", "listens", "listeners",
+        F.when(directly, F.lag("rank").over(history)).alias("previous_rank"),
+        F.row_number().over(history).cast("long").alias("weeks_on_chart"),
+    )

@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType, LongType, StringType, StructField, Stru
 
 from skein import schemas
 from skein.operators import listening as L
-from skein.plans import jobs
+from skein.plans import jobs, listening
 from skein.session import fresh_dir, fresh_name, use_utc
 from skein.sinks.files import BULK_ACTION
 from skein.sources import read_table_file
@@ -228,3 +228,17 @@ def account_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _stored_cells(spark, data_dir)
     jobs.account_upsert_job(spark, table, _lines(spark, data_dir, "account_puts"))
     return jobs.account_lookup_job(spark, _lines(spark, data_dir, "account_requests"), table)
+
+
+def weekly_artist_chart_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chart table of the 100 most listened artists of each week."""
+    table, work = _stored(spark, "artist_chart")
+    jobs.artist_chart_job(spark, listening.accepted_listens(spark, data_dir), table, location=f"{work}/table")
+    return spark.table(table)
+
+
+def listening_sessions_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many and how long listening sessions are in each country."""
+    table, work = _stored(spark, "sessions")
+    listens, users = listening.accepted_listens(spark, data_dir), listening.accepted_users(spark, data_dir)
+    return jobs.country_sessions_job(spark, listens, users, table, f"{work}/table")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from skein import schemas
 from skein.functions.parsing import iso_instant
 from skein.operators import listening as L, messages as M, quality as Q, text as T, transcripts as R
-from skein.operators import cells as C
+from skein.operators import cells as C, listening_stats as S
 from skein.operators.windows import listens_per_window
 from skein.sinks import (
     append_table,
@@ -411,3 +411,19 @@ def account_lookup_job(spark: SparkSession, requests: DataFrame | str, cells_tab
     req = spark.table(requests) if isinstance(requests, str) else requests
     accounts = C.cells_to_rows(spark.table(cells_table))
     return C.lookup_accounts(req, accounts).select("request_id", "username", "found", "fullname", "email", "dob")
+
+
+# --- reports kept as tables ---------------------------------------------------------------
+
+
+def artist_chart_job(spark: SparkSession, listens: DataFrame, table: str, days: int = 7, location: str | None = None) -> None:
+    """Replace the chart table with the charts of all periods of ``days`` days."""
+    use_utc(spark)
+    replace_table(S.artist_charts(listens, days), table, location)
+
+
+def country_sessions_job(spark: SparkSession, listens: DataFrame, users: DataFrame, table: str, location: str | None = None) -> DataFrame:
+    """Replace the table of sessions with country and length; returns the habits of each country."""
+    use_utc(spark)
+    replace_table(S.sessions_with_country(S.listening_sessions(listens), users), table, location)
+    return S.session_habits_per_country(spark.table(table))

@@ -62,6 +62,11 @@ def listening_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.listening_sessions(accepted_listens(spark, data_dir), 1800)
 
 
+def listener_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returning listeners by starting month and months since."""
+    return S.listener_retention(accepted_listens(spark, data_dir))
+
+
 def daily_active_listeners(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listeners, listens and new listeners per UTC day."""
     return S.daily_active_listeners(accepted_listens(spark, data_dir))
@@ -306,6 +311,33 @@ FROM (
 GROUP BY user_id, s
 """
 
+SESSIONS_PER_COUNTRY_SQL = f"""
+SELECT u.country, count(DISTINCT s.user_id) AS listeners, count(*) AS sessions, CAST(sum(s.listens) AS BIGINT) AS listens,
+       avg((epoch_us(session_end) - epoch_us(session_start)) / 1e6) AS mean_seconds,
+       median((epoch_us(session_end) - epoch_us(session_start)) / 1e6) AS median_seconds
+FROM ({LISTENING_SESSIONS_SQL}) s LEFT JOIN ({USER_DICTIONARY_SQL}) u ON s.user_id = u.user_id GROUP BY u.country
+"""
+
+LISTENER_RETENTION_SQL = f"""
+WITH m AS (SELECT DISTINCT user_id, CAST(date_trunc('month', ts) AS DATE) AS month FROM ({ACCEPTED_LISTENS_SQL})),
+     c AS (SELECT user_id, min(month) AS cohort FROM m GROUP BY user_id),
+     n AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY cohort)
+SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_later, count(*) AS listeners,
+       any_value(cohort_size) AS cohort_size, count(*) / any_value(cohort_size) AS rate
+FROM m JOIN c USING (user_id) JOIN n USING (cohort) GROUP BY cohort, month
+"""
+
+WEEKLY_ARTIST_CHART_SQL = f"""
+WITH w AS (SELECT to_timestamp(floor(epoch(ts) / 604800) * 604800)::TIMESTAMP AS week_start, artist_name,
+                  count(*) AS listens, count(DISTINCT user_id) AS listeners
+           FROM ({ACCEPTED_LISTENS_SQL}) GROUP BY 1, 2),
+     r AS (SELECT *, CAST(row_number() OVER (PARTITION BY week_start ORDER BY listens DESC, artist_name) AS INTEGER) AS rank
+           FROM w QUALIFY rank <= 100)
+SELECT r.week_start, r.rank, r.artist_name, r.listens, r.listeners, p.rank AS previous_rank,
+       (SELECT count(*) FROM r o WHERE o.artist_name = r.artist_name AND o.week_start <= r.week_start) AS weeks_on_chart
+FROM r LEFT JOIN r p ON p.artist_name = r.artist_name AND p.week_start = r.week_start - INTERVAL 7 DAY
+"""
+
 DAILY_ACTIVE_LISTENERS_SQL = f"""
 WITH l AS ({ACCEPTED_LISTENS_SQL}),
      firsts AS (SELECT CAST(min(ts) AS DATE) AS day, user_id FROM l GROUP BY user_id)

@@ -132,9 +132,12 @@ def test_lookup_join_falls_back_to_a_shuffled_join(spark, sf001):
     assert shuffled == sorted(tuple(r) for r in big.collect())
 
 
-def test_ordered_scans_read_a_bucketed_stage(spark, sf001):
-    plan = listening.listening_sessions(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "Bucketed: true" in plan
+def test_ordered_scans_store_nothing_and_share_one_exchange(spark, sf001):
+    before = {t.name for t in spark.catalog.listTables()}
+    sessions = listening.listening_sessions(spark, sf001)
+    sessions.collect()
+    assert {t.name for t in spark.catalog.listTables()} == before
+    assert "ReusedExchange" in _plan(sessions)
 
 
 def test_similarity_pairs_join_on_chunks(spark, sf001):

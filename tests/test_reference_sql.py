@@ -15,6 +15,9 @@ CASES = {
     "top_artists_per_country": (listening.top_artists_per_country, listening.TOP_ARTISTS_PER_COUNTRY_SQL),
     "listening_sessions": (listening.listening_sessions, listening.LISTENING_SESSIONS_SQL),
     "daily_active_listeners": (listening.daily_active_listeners, listening.DAILY_ACTIVE_LISTENERS_SQL),
+    "listener_retention": (listening.listener_retention, listening.LISTENER_RETENTION_SQL),
+    "listening_sessions_per_country": (job_queries.listening_sessions_per_country, listening.SESSIONS_PER_COUNTRY_SQL),
+    "weekly_artist_chart_job": (job_queries.weekly_artist_chart_job, listening.WEEKLY_ARTIST_CHART_SQL),
     "late_listen_report": (listening.late_listen_report, listening.LATE_LISTEN_REPORT_SQL),
     "user_listen_summary": (listening.user_listen_summary, listening.USER_LISTEN_SUMMARY_SQL),
     "plays_by_country_artist": (listening.plays_by_country_artist, listening.PLAYS_BY_COUNTRY_ARTIST_SQL),
