@@ -197,7 +197,8 @@ def file_quality_report(parsed_lines: DataFrame) -> DataFrame:
     A line repeats when its value already occurred with a smaller line_id.
     Every distinct value has exactly one first line, so per file
     ``repeated = lines - first occurrences in the file``; the first file of
-    each value comes from an aggregation, not a join back on the value.
+    each value comes from an aggregation, not a join back on the value.  A
+    128-bit hash stands for the value, so long lines are not shuffled.
     """
     outcomes = parsed_lines.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("lines"),
@@ -206,7 +207,7 @@ def file_quality_report(parsed_lines: DataFrame) -> DataFrame:
         F.count_if(F.col("reason") == "bad_timestamp").alias("bad_timestamp"),
     )
     firsts = (
-        parsed_lines.groupBy("value")
+        parsed_lines.groupBy(F.unhex(F.md5("value")).alias("line"))
         .agg(F.min_by("file_name", "line_id").alias("file_name"))
         .groupBy("file_name")
         .agg(F.count(F.lit(1)).alias("firsts"))

@@ -18,6 +18,7 @@ from skein import schemas
 from skein.functions.parsing import iso_instant
 from skein.operators import listening as L, messages as M, quality as Q, text as T, transcripts as R
 from skein.operators import cells as C, listening_stats as S
+from skein.operators.common import lookup_join
 from skein.operators.windows import listens_per_window
 from skein.sinks import (
     append_table,
@@ -407,9 +408,10 @@ def account_upsert_job(spark: SparkSession, cells_table: str, puts: DataFrame |
 
 
 def account_lookup_job(spark: SparkSession, requests: DataFrame | str, cells_table: str) -> DataFrame:
-    """Look up every requested username in the stored cells."""
+    """Look up every requested username; only the cells of requested names become accounts."""
     req = spark.table(requests) if isinstance(requests, str) else requests
-    accounts = C.cells_to_rows(spark.table(cells_table))
+    wanted = req.select(F.col("username").alias("row_key")).distinct()
+    accounts = C.cells_to_rows(lookup_join(spark.table(cells_table), wanted, "row_key", "left_semi"))
     return C.lookup_accounts(req, accounts).select("request_id", "username", "found", "fullname", "email", "dob")
 
 
