@@ -137,6 +137,23 @@ def count_parse_failures(lines: DataFrame, value: str = "value") -> DataFrame:
     return project_tweets(lines, value).agg(F.count_if(F.col("reason").isNotNull()).alias("failures"))
 
 
+def capture_file_report(lines: DataFrame) -> DataFrame:
+    """Per captured file: lines by kind, exported tweets, and the greatest count
+    of undelivered tweets that a limit message names."""
+    track = F.when(J.kind(F.col("_v"), "$.limit.track").isin(*J.INTEGER_KINDS), F.variant_get("_v", "$.limit.track", "bigint"))
+    staged = with_variant(project_tweets(lines).select("file_name", "value", F.col("reason").isNull().alias("exported")))
+    rows = derive_once(staged, ["file_name", "exported"], {"kind": record_type(F.col("_keys")), "track": track})
+    return rows.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("kind") == "malformed").alias("malformed"),
+        F.count_if(F.col("kind") == "tweet").alias("tweets"),
+        F.count_if("exported").alias("exported"),
+        F.count_if(~F.col("exported")).alias("failures"),
+        F.count_if((F.col("kind") == "tweet") & ~F.col("exported")).alias("lost_tweets"),
+        F.max(F.when(F.col("kind") == "limit", F.col("track"))).alias("undelivered"),
+    )
+
+
 def tweets_to_table(tweets_df: DataFrame) -> DataFrame:
     """Tweets in table layout: epoch-second ``timestamp`` becomes timestamp ``ts``."""
     return tweets_df.select("id", F.timestamp_seconds("timestamp").alias("ts"), "text", "lang", "hashtags")

@@ -9,6 +9,7 @@ during the write itself, so they cost no extra pass over the data.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -30,7 +31,7 @@ from skein.sinks import (
     write_text,
 )
 from skein.session import use_utc
-from skein.sources import read_lines, read_query, read_table
+from skein.sources import read_landed_files, read_lines, read_query, read_table
 
 Lines = DataFrame | str | list
 
@@ -429,3 +430,46 @@ def country_sessions_job(spark: SparkSession, listens: DataFrame, users: DataFra
     use_utc(spark)
     replace_table(S.sessions_with_country(S.listening_sessions(listens), users), table, location)
     return S.session_habits_per_country(spark.table(table))
+
+
+# --- landed text files --------------------------------------------------------------------
+
+#: Parser, fields and required columns of each kind of landed file.
+LISTENING_FILES = {
+    "users": (L.parse_users, L.USER_FIELDS, schemas.USERS),
+    "listens": (L.parse_listens, L.LISTEN_FIELDS, schemas.LISTENS),
+    "plays": (L.parse_plays, L.PLAY_FIELDS, schemas.PLAYS),
+}
+
+
+def load_listening_files_job(
+    spark: SparkSession, files: dict[str, str], tables: dict[str, str], rejects_path: str, location: str | None = None
+) -> DataFrame:
+    """Replace the typed table of each kind in ``files`` with the accepted lines
+    of its text files, and report the outcome of every file.
+
+    Rejected lines go to ``rejects_path`` with kind, file and reason.  If an
+    accepted row lacks a required value the job fails before any table changes.
+    """
+    use_utc(spark)
+    parsed, rows = {}, {}
+    for kind, path in files.items():
+        parse, fields, schema = LISTENING_FILES[kind]
+        parsed[kind] = parse(read_landed_files(spark, path)).withColumn("kind", F.lit(kind))
+        rows[kind] = Q.enforce_required(L.accepted(parsed[kind], fields), schema, strict=True)[0]
+        rows[kind].write.format("noop").mode("overwrite").save()
+    for kind in files:
+        replace_table(rows[kind], tables[kind], location and f"{location}/{kind}")
+    outcomes = reduce(DataFrame.unionByName, [p.select("kind", "file_name", "value", "reason") for p in parsed.values()])
+    outcomes.where("reason is not null").write.mode("overwrite").parquet(rejects_path)
+    return outcomes.groupBy("kind", "file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("reason").isNull()).alias("accepted"),
+        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
+    )
+
+
+def capture_file_report_job(spark: SparkSession, path: str) -> DataFrame:
+    """What each captured feed file below ``path`` holds, and how many of its tweets fail to export."""
+    use_utc(spark)
+    return M.capture_file_report(read_landed_files(spark, path))

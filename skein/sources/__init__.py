@@ -2,6 +2,7 @@
 
 from skein.sources.files import (
     load_tsv,
+    read_landed_files,
     read_lines,
     read_messages,
     read_query,
@@ -9,4 +10,4 @@ from skein.sources.files import (
     read_table_file,
 )
 
-__all__ = ["load_tsv", "read_lines", "read_messages", "read_query", "read_table", "read_table_file"]
+__all__ = ["load_tsv", "read_landed_files", "read_lines", "read_messages", "read_query", "read_table", "read_table_file"]

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from skein.functions.jsonkinds import as_object, parse
+
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row (``value``) per line of a file, folder or glob; blank lines kept."""
@@ -22,6 +24,16 @@ def read_table_file(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def read_landed_files(spark: SparkSession, path: str) -> DataFrame:
+    """Lines of landed text files with the ``file_name`` of each.
+
+    Files lie in folders ``file_name=<name>`` below ``path``.  A line ends at a
+    line feed, or a carriage return and a line feed, and at nothing else.
+    """
+    lines = spark.read.schema("value string, file_name string").option("lineSep", "\n").text(path)
+    return lines.withColumn("value", F.regexp_replace("value", r"\r\z", ""))
+
+
 def load_tsv(
     spark: SparkSession,
     path: str | list[str],
@@ -66,7 +78,7 @@ def read_messages(spark: SparkSession, path: str | list[str]) -> DataFrame:
     NULL when the line is not a JSON object.
     """
     lines = read_lines(spark, path)
-    members = F.try_variant_get(F.try_parse_json("value"), "$", "map<string,variant>")
+    members = as_object(parse("value"))
     return lines.select("value", F.map_keys(members).alias("keys"))
 
 
