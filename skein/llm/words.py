@@ -27,7 +27,8 @@ _byte = np.arange(256)
 NOT_SPACE = ~((_byte == 0x20) | ((_byte >= 0x09) & (_byte <= 0x0D)))
 #: Bytes of words made of ASCII letters and digits and of all characters beyond ASCII.
 LETTER_OR_DIGIT = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
-_LETTER = ((_byte | 0x20) >= 0x61) & ((_byte | 0x20) <= 0x7A)
+#: ASCII letters.
+LETTER = ((_byte | 0x20) >= 0x61) & ((_byte | 0x20) <= 0x7A)
 _LOWER = np.where((_byte >= 0x41) & (_byte <= 0x5A), _byte + 0x20, _byte).astype(np.uint8)
 
 
@@ -113,7 +114,7 @@ def split_words(texts: pa.Array, in_word: np.ndarray = NOT_SPACE, lower: bool =
     touching = bounds[inside[bounds] & inside[bounds + 1]]  # a word ends where the next text's first word begins
     begin[touching] = stop[touching] = True
     if cut:
-        inner = np.flatnonzero(_LETTER[data[:-1]] & np.isin(_byte, list(cut))[data[1:]]) + 1
+        inner = np.flatnonzero(LETTER[data[:-1]] & np.isin(_byte, list(cut))[data[1:]]) + 1
         begin[inner] = stop[inner] = True
     start, end = np.flatnonzero(begin), np.flatnonzero(stop)
     return Words(data, start, end, hash_ranges(data, start, end), np.searchsorted(start, bounds))
