@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from skein.functions.text import full_match, is_blank, words
 from skein.operators.common import top_per_group
-from skein.operators.windows import assign_windows
 
 #: Default word filter of the debugging word count.
 DEFAULT_WORD_FILTER = "Flourish|stomach"
