@@ -1,5 +1,5 @@
-"""Artist similarity by overlap of listener sets (Jaccard), top neighbours
-per artist.
+"""Artist similarity by overlap of listener sets or of play counts, top
+neighbours per artist, and recommendations drawn from them.
 
 Co-listening counts come from pairs of artists within each listener's
 artist set.  A listener may hold a large share of all listens, so that set
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skein.operators.common import DEFAULT_BROADCAST_BYTES, lookup_join, top_per_group
+from skein.session import shared_dir
 
 #: Artists per chunk of one listener's artist set.
 DEFAULT_CHUNK_SIZE = 512
@@ -27,9 +28,14 @@ def shared_listeners(
     member: str = "user_id",
     chunk_size: int = DEFAULT_CHUNK_SIZE,
     max_broadcast_bytes: int | None = DEFAULT_BROADCAST_BYTES,
+    weight: str | None = None,
 ) -> DataFrame:
     """``(a, b, shared)`` for every unordered pair a < b of items with at least
-    one member in common; ``memberships`` holds distinct (member, item) rows."""
+    one member in common; ``memberships`` holds distinct (member, item) rows.
+
+    With a ``weight`` column, ``overlap`` adds up the smaller of the two
+    weights over the shared members.
+    """
     degrees = memberships.groupBy(member).agg(
         F.ceil(F.count(F.lit(1)) / F.lit(chunk_size)).cast("int").alias("_chunks")
     )
@@ -41,21 +47,39 @@ def shared_listeners(
         F.col("_chunk").alias("_i"),
         F.explode(F.sequence(F.col("_chunk"), F.col("_chunks") - 1)).alias("_j"),
         F.col(item).alias("_a"),
+        *([F.col(weight).alias("_wa")] if weight else []),
     )
     right = sized.select(
         F.col(member),
         F.explode(F.sequence(F.lit(0), F.col("_chunk"))).alias("_i"),
         F.col("_chunk").alias("_j"),
         F.col(item).alias("_b"),
+        *([F.col(weight).alias("_wb")] if weight else []),
     )
     pairs = left.join(right, [member, "_i", "_j"]).where((F.col("_i") < F.col("_j")) | (F.col("_a") < F.col("_b")))
+    overlap = [F.sum(F.least("_wa", "_wb")).alias("overlap")] if weight else []
     return (
         pairs.where(F.col("_a") != F.col("_b"))
         .groupBy(F.least("_a", "_b").alias("a"), F.greatest("_a", "_b").alias("b"))
-        .agg(F.count(F.lit(1)).alias("shared"))
+        .agg(F.count(F.lit(1)).alias("shared"), *overlap)
     )
 
 
+def _nearest(shared: DataFrame, sizes: DataFrame, k: int, max_broadcast_bytes: int | None) -> DataFrame:
+    """``(a, rank, b, shared, similarity)``: the ``k`` items most similar to each item,
+    where similarity is the ``overlap`` of a pair over the rest of both items' sizes.
+
+    ``sizes`` holds one ``(item, size)`` row per item.
+    """
+    both = shared.unionByName(shared.select(F.col("b").alias("a"), F.col("a").alias("b"), "shared", "overlap"))
+    size_a = sizes.select(F.col("item").alias("a"), F.col("size").alias("size_a"))
+    size_b = sizes.select(F.col("item").alias("b"), F.col("size").alias("size_b"))
+    scored = lookup_join(lookup_join(both, size_a, "a", "inner", max_broadcast_bytes), size_b, "b", "inner", max_broadcast_bytes)
+    similarity = F.col("overlap") / (F.col("size_a") + F.col("size_b") - F.col("overlap"))
+    ranked = top_per_group(scored.withColumn("similarity", similarity), ["a"], [F.desc("similarity"), F.asc("b")], k)
+    return ranked.select("a", F.col("rank").cast("int").alias("rank"), "b", "shared", "similarity")
+
+
 def jaccard_neighbours(
     memberships: DataFrame,
     k: int = 10,
@@ -66,21 +90,73 @@ def jaccard_neighbours(
 ) -> DataFrame:
     """For every item, the ``k`` items with the greatest Jaccard index of their
     member sets (ties to the smaller name), with the shared member count."""
-    distinct = memberships.select(member, item).distinct()
-    sizes = distinct.groupBy(item).agg(F.count(F.lit(1)).alias("n"))
+    shared_dir(memberships.sparkSession)
+    distinct = memberships.select(member, item).distinct().checkpoint()  # read several times below
+    sizes = distinct.groupBy(F.col(item).alias("item")).agg(F.count(F.lit(1)).alias("size"))
     shared = shared_listeners(distinct, item, member, chunk_size, max_broadcast_bytes)
-    both = shared.select("a", "b", "shared").unionByName(
-        shared.select(F.col("b").alias("a"), F.col("a").alias("b"), "shared")
-    )
-    size_a = sizes.select(F.col(item).alias("a"), F.col("n").alias("n_a"))
-    size_b = sizes.select(F.col(item).alias("b"), F.col("n").alias("n_b"))
-    scored = lookup_join(lookup_join(both, size_a, "a", "inner", max_broadcast_bytes), size_b, "b", "inner", max_broadcast_bytes)
-    jaccard = F.col("shared") / (F.col("n_a") + F.col("n_b") - F.col("shared"))
-    ranked = top_per_group(scored.withColumn("jaccard", jaccard), ["a"], [F.desc("jaccard"), F.asc("b")], k)
-    return ranked.select(
+    nearest = _nearest(shared.withColumn("overlap", F.col("shared")), sizes, k, max_broadcast_bytes)
+    return nearest.select(
         F.col("a").alias(item),
-        F.col("rank").cast("int").alias("rank"),
+        "rank",
         F.col("b").alias("similar_" + item.split("_")[0]),
         "shared",
-        "jaccard",
+        F.col("similarity").alias("jaccard"),
+    )
+
+
+def played_artists(plays: DataFrame) -> DataFrame:
+    """``(user_id, artist, plays)`` for every artist that a user's lines give more than 0 plays in sum.
+
+    Sums are exact before they become doubles, so large counts neither overflow nor cancel out wrongly.
+    """
+    total = F.sum(F.col("plays").cast("decimal(19,0)"))
+    return plays.groupBy("user_id", "artist").agg(total.alias("plays")).where("plays > 0").withColumn("plays", F.col("plays").cast("double"))
+
+
+def neighbours_by_plays(
+    played: DataFrame,
+    k: int = 10,
+    chunk_size: int = DEFAULT_CHUNK_SIZE,
+    max_broadcast_bytes: int | None = DEFAULT_BROADCAST_BYTES,
+) -> DataFrame:
+    """For every artist, the ``k`` artists that the same users play most alike.
+
+    ``played`` comes from :func:`played_artists` and is read several times, so
+    it should be stored.  The similarity of two artists is the sum over users
+    of the smaller of their play counts, divided by the sum of the greater.
+    """
+    sizes = played.groupBy(F.col("artist").alias("item")).agg(F.sum("plays").alias("size"))
+    shared = shared_listeners(played, "artist", "user_id", chunk_size, max_broadcast_bytes, weight="plays")
+    nearest = _nearest(shared, sizes, k, max_broadcast_bytes)
+    return nearest.select(F.col("a").alias("artist"), "rank", F.col("b").alias("similar_artist"), "shared", "similarity")
+
+
+def recommended_artists(
+    played: DataFrame,
+    neighbours: DataFrame,
+    k: int = 10,
+    max_broadcast_bytes: int | None = DEFAULT_BROADCAST_BYTES,
+) -> DataFrame:
+    """The ``k`` artists that suit each user best among those the user has not played.
+
+    An artist scores the similarity to each played artist that has it as a
+    neighbour; ``sources`` counts these.  Played artists join the same
+    aggregation as marks, so leaving them out takes no second shuffle, and
+    scores add up as decimals, so they do not depend on the order of rows.
+    """
+    links = neighbours.select("artist", "similar_artist", F.col("similarity").cast("decimal(19,18)").alias("similarity"))
+    candidates = lookup_join(played.select("user_id", "artist"), links, "artist", "inner", max_broadcast_bytes)
+    marks = played.select("user_id", "artist", F.lit(None).cast("decimal(19,18)").alias("similarity"))
+    scored = (
+        candidates.select("user_id", F.col("similar_artist").alias("artist"), "similarity")
+        .unionByName(marks)
+        .groupBy("user_id", "artist")
+        .agg(
+            F.round(F.sum("similarity"), 9).cast("double").alias("score"),
+            F.count("similarity").alias("sources"),
+            F.bool_or(F.col("similarity").isNull()).alias("played"),
+        )
+        .where("not played")
     )
+    ranked = top_per_group(scored, ["user_id"], [F.desc("score"), F.asc("artist")], k)
+    return ranked.select("user_id", F.col("rank").cast("int").alias("rank"), "artist", "score", "sources")

@@ -242,3 +242,18 @@ def listening_sessions_per_country(spark: SparkSession, data_dir: str) -> DataFr
     table, work = _stored(spark, "sessions")
     listens, users = listening.accepted_listens(spark, data_dir), listening.accepted_users(spark, data_dir)
     return jobs.country_sessions_job(spark, listens, users, table, f"{work}/table")
+
+
+def artist_catalogue_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The artist catalogue built from listens and plays, which also fills identifiers missing in the listens."""
+    table, work = _stored(spark, "artist_catalogue")
+    listens, plays = listening.accepted_listens(spark, data_dir), listening.accepted_plays(spark, data_dir)
+    jobs.artist_catalogue_job(spark, listens, plays, table, fresh_name("filled_listens"), work)
+    return spark.table(table)
+
+
+def recommend_artists_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored recommendations: ten artists for each user, judged by similar artists they have played."""
+    table, work = _stored(spark, "recommendations")
+    jobs.recommend_artists_job(spark, listening.accepted_plays(spark, data_dir), table, location=f"{work}/table")
+    return spark.table(table)

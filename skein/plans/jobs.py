@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from skein import schemas
 from skein.functions.parsing import iso_instant
 from skein.operators import listening as L, messages as M, quality as Q, text as T, transcripts as R
-from skein.operators import cells as C, listening_stats as S
+from skein.operators import artists as A, cells as C, listening_stats as S, similarity
 from skein.operators.common import lookup_join
 from skein.operators.windows import listens_per_window
 from skein.sinks import (
@@ -30,7 +30,7 @@ from skein.sinks import (
     write_per_window,
     write_text,
 )
-from skein.session import use_utc
+from skein.session import shared_dir, use_utc
 from skein.sources import read_landed_files, read_lines, read_query, read_table
 
 Lines = DataFrame | str | list
@@ -432,6 +432,29 @@ def country_sessions_job(spark: SparkSession, listens: DataFrame, users: DataFra
     return S.session_habits_per_country(spark.table(table))
 
 
+def artist_catalogue_job(
+    spark: SparkSession,
+    listens: DataFrame,
+    plays: DataFrame,
+    catalogue_table: str,
+    listens_table: str,
+    location: str | None = None,
+) -> None:
+    """Replace the artist catalogue, and the table of listens with missing artist identifiers filled from it."""
+    use_utc(spark)
+    replace_table(A.artist_catalogue(listens, plays), catalogue_table, f"{location}/catalogue" if location else None)
+    filled = A.fill_artist_ids(listens, spark.table(catalogue_table))
+    replace_table(filled, listens_table, f"{location}/listens" if location else None)
+
+
+def recommend_artists_job(spark: SparkSession, plays: DataFrame, table: str, k: int = 10, location: str | None = None) -> None:
+    """Replace the stored recommendations of ``k`` artists that each user has not played yet."""
+    shared_dir(use_utc(spark))
+    played = similarity.played_artists(plays).checkpoint()
+    neighbours = similarity.neighbours_by_plays(played).checkpoint()
+    replace_table(similarity.recommended_artists(played, neighbours, k), table, location)
+
+
 # --- landed text files --------------------------------------------------------------------
 
 #: Parser, fields and required columns of each kind of landed file.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skein.operators import graph, listening as L, listening_stats as S, similarity, sketches
 from skein.operators.windows import listens_per_window as _listens_per_window
-from skein.session import use_utc
+from skein.session import shared_dir, use_utc
 from skein.sources import read_table_file
 
 
@@ -201,6 +201,12 @@ def artist_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.jaccard_neighbours(accepted_listens(spark, data_dir), 10)
 
 
+def artist_similarity_by_plays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each artist, the ten artists that the same users play most alike."""
+    shared_dir(spark)
+    return similarity.neighbours_by_plays(similarity.played_artists(accepted_plays(spark, data_dir)).checkpoint(), 10)
+
+
 # --- reference SQL (DuckDB dialect) ---------------------------------------------------
 # Each statement computes a query's result straight from the raw tables, as an
 # independent statement of what the query returns.  Tests run them with DuckDB.
@@ -488,6 +494,44 @@ FROM (SELECT s.a, s.b, s.shared, s.shared / (na.n + nb.n - s.shared) AS jaccard
 QUALIFY rank <= 10
 """
 
+#: Plays of each user and artist, where their sum is above 0.
+PLAYED_ARTISTS_SQL = f"""
+SELECT user_id, artist, sum(plays) AS p FROM ({ACCEPTED_PLAYS_SQL}) GROUP BY user_id, artist HAVING sum(plays) > 0
+"""
+
+ARTIST_SIMILARITY_BY_PLAYS_SQL = f"""
+WITH ua AS ({PLAYED_ARTISTS_SQL}),
+     n AS (SELECT artist, sum(p) AS n FROM ua GROUP BY artist),
+     s AS (SELECT x.artist AS a, y.artist AS b, count(*) AS shared, sum(least(x.p, y.p)) AS low
+           FROM ua x JOIN ua y ON x.user_id = y.user_id AND x.artist <> y.artist GROUP BY ALL)
+SELECT a AS artist, CAST(row_number() OVER (PARTITION BY a ORDER BY similarity DESC, b) AS INTEGER) AS rank,
+       b AS similar_artist, shared, similarity
+FROM (SELECT s.a, s.b, s.shared, CAST(low AS DOUBLE) / CAST(na.n + nb.n - low AS DOUBLE) AS similarity
+      FROM s JOIN n na ON s.a = na.artist JOIN n nb ON s.b = nb.artist)
+QUALIFY rank <= 10
+"""
+
+RECOMMEND_ARTISTS_SQL = f"""
+WITH ua AS ({PLAYED_ARTISTS_SQL}), near AS ({ARTIST_SIMILARITY_BY_PLAYS_SQL})
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, artist) AS INTEGER) AS rank,
+       artist, score, sources
+FROM (SELECT ua.user_id, near.similar_artist AS artist, round(sum(similarity), 9) AS score, count(*) AS sources
+      FROM ua JOIN near ON ua.artist = near.artist
+      WHERE NOT EXISTS (SELECT 1 FROM ua own WHERE own.user_id = ua.user_id AND own.artist = near.similar_artist)
+      GROUP BY ALL)
+QUALIFY rank <= 10
+"""
+
+ARTIST_CATALOGUE_SQL = f"""
+WITH named AS (SELECT artist_name, artist_mbid AS mbid FROM ({ACCEPTED_LISTENS_SQL})
+               UNION ALL SELECT artist, mbid FROM ({ACCEPTED_PLAYS_SQL})),
+     counted AS (SELECT artist_name, mbid, count(*) AS n FROM named WHERE mbid <> '' GROUP BY ALL),
+     best AS (SELECT artist_name, mbid FROM counted QUALIFY row_number() OVER (PARTITION BY artist_name ORDER BY n DESC, mbid) = 1)
+SELECT artist_name, any_value(best.mbid) AS mbid, count(DISTINCT nullif(named.mbid, '')) AS mbids, count(*) AS lines,
+       count(*) FILTER (WHERE named.mbid = '') AS missing
+FROM named LEFT JOIN best USING (artist_name) GROUP BY artist_name
+"""
+
 ENRICH_LISTENS_JOB_SQL = f"""
 SELECT l.ts, {{'mbid': l.artist_mbid, 'name': l.artist_name}} AS artist,
        {{'mbid': l.track_mbid, 'name': l.track_name}} AS track,

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skein.operators import messages as M, sketches
+from skein.operators import artists, messages as M, sketches
+from skein.plans.listening import ACCEPTED_LISTENS_SQL, accepted_listens
 from skein.session import use_utc
 from skein.sources import read_table_file
 
@@ -56,6 +57,11 @@ def hashtag_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.hashtag_cooccurrence(projected_tweets(spark, data_dir))
 
 
+def artist_mentions_in_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which artists of the listening log tweets talk about, beside how often they are listened to."""
+    return artists.artist_mentions(projected_tweets(spark, data_dir), accepted_listens(spark, data_dir))
+
+
 def message_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tweet ids captured more than once."""
     return M.message_duplicates(_feed(spark, data_dir))
@@ -158,3 +164,14 @@ SELECT id, count(*) AS copies, min(arrival) AS first_arrival, max(arrival) AS la
 FROM (SELECT {_INT_MEMBER.format(m="id")} AS id, arrival FROM ({MESSAGE_TYPES_SQL}) WHERE record_type = 'tweet')
 WHERE id IS NOT NULL GROUP BY id HAVING count(*) >= 2
 """
+
+ARTIST_MENTIONS_IN_TWEETS_SQL = rf"""
+WITH a AS (SELECT artist_name, count(*) AS listens,
+                  lower(array_to_string(regexp_extract_all(artist_name, '\p{{L}}+'), ' ')) AS phrase
+           FROM ({ACCEPTED_LISTENS_SQL}) GROUP BY artist_name),
+     t AS (SELECT DISTINCT id, lower(array_to_string(regexp_extract_all(text, '\p{{L}}+'), ' ')) AS phrase
+           FROM ({TWEET_PROJECTION_SQL}) WHERE ok)
+SELECT artist_name, count(DISTINCT id) AS tweets, any_value(listens) AS listens
+FROM a JOIN t ON a.phrase <> '' AND contains(' ' || t.phrase || ' ', ' ' || a.phrase || ' ')
+GROUP BY artist_name
+"""

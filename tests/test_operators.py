@@ -370,3 +370,34 @@ def test_similarity_with_tiny_chunks_matches_brute_force(spark):
         inter = len(members[r.artist_name] & members[r.similar_artist])
         union = len(members[r.artist_name] | members[r.similar_artist])
         assert r.shared == inter and abs(r.jaccard - inter / union) < 1e-12
+
+
+def test_artist_mentions_follow_words_not_characters(spark):
+    from skein.operators.artists import artist_mentions
+
+    # Names and tweets are made up for the test.
+    names = ["The Ösp", "the-ösp", "Ösp", "1999", "ΟΔΟΣ", "a b a b"]
+    listens = spark.createDataFrame([(n,) for n in names + names[:1]], "artist_name string")
+    tweets = [
+        (1, "heard #the, ÖSP! twice: the ösp"), (1, "heard the ösp again"), (2, "the new ösp in 1999"),
+        (3, "οδος"), (4, "οδοσ"), (5, "a b a b a b"), (6, ""), (7, "a b a"), (8, "thé ösp"),
+    ]
+    got = artist_mentions(spark.createDataFrame(tweets, "id long, text string"), listens)
+    assert {(r.artist_name, r.tweets, r.listens) for r in got.collect()} == {
+        ("The Ösp", 1, 2), ("the-ösp", 1, 1), ("Ösp", 3, 1), ("ΟΔΟΣ", 1, 1), ("a b a b", 1, 1),
+    }
+    assert artist_mentions(spark.createDataFrame(tweets, "id long, text string"), listens.where("artist_name = '1999'")).count() == 0
+
+
+def test_play_sums_neither_overflow_nor_count_when_negative(spark):
+    from skein.operators.similarity import neighbours_by_plays, played_artists, recommended_artists
+
+    most = 2**63 - 1
+    rows = [("u", "a", most), ("u", "a", most), ("u", "b", most), ("u", "c", 5), ("u", "c", -6), ("v", "a", 1), ("v", "c", 4)]
+    played = played_artists(spark.createDataFrame(rows, "user_id string, artist string, plays long"))
+    near = neighbours_by_plays(played, chunk_size=1)
+    assert {(r.artist, r["rank"], r.similar_artist, r.shared) for r in near.collect()} == {
+        ("a", 1, "b", 1), ("a", 2, "c", 1), ("b", 1, "a", 1), ("c", 1, "a", 1),
+    }
+    got = {(r.user_id, r.artist, r.score, r.sources) for r in recommended_artists(played, near).collect()}
+    assert got == {("u", "c", 0.0, 1), ("v", "b", 0.5, 1)}

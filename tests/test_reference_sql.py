@@ -26,6 +26,10 @@ CASES = {
     "user_play_totals": (listening.user_play_totals, listening.USER_PLAY_TOTALS_SQL),
     "artist_transitions": (listening.artist_transitions, listening.ARTIST_TRANSITIONS_SQL),
     "artist_similarity": (listening.artist_similarity, listening.ARTIST_SIMILARITY_SQL),
+    "artist_similarity_by_plays": (listening.artist_similarity_by_plays, listening.ARTIST_SIMILARITY_BY_PLAYS_SQL),
+    "recommend_artists_job": (job_queries.recommend_artists_job, listening.RECOMMEND_ARTISTS_SQL),
+    "artist_catalogue_job": (job_queries.artist_catalogue_job, listening.ARTIST_CATALOGUE_SQL),
+    "artist_mentions_in_tweets": (messages.artist_mentions_in_tweets, messages.ARTIST_MENTIONS_IN_TWEETS_SQL),
     "enriched_plays": (listening.enriched_plays, listening.ENRICHED_PLAYS_SQL),
     "enrich_plays_job": (job_queries.enrich_plays_job, listening.ENRICHED_PLAYS_SQL),
     "enrich_listens_job": (job_queries.enrich_listens_job, listening.ENRICH_LISTENS_JOB_SQL),
