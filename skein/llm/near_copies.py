@@ -8,6 +8,8 @@ probability.  The pairs that are left are verified on their full shingle sets.
 
 Only links that join separate parts of a group are kept, which is all that the
 components need, so a group of many copies yields no more links than members.
+A large group is dealt out in shares, each compared with the group's smallest
+member; only documents that this leaves apart meet the other shares.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ from skein.operators.common import lookup_join
 ROWS, BANDS = 5, 30
 #: Signature values compared between two looks at the posterior.
 BATCH = 30
-#: Largest share of a group, in documents and in shingles, that one task compares with another share.
+#: Largest share of a group, in documents and in shingles, that one task compares.
 SHARE_DOCUMENTS, SHARE_SHINGLES = 1000, 1_000_000
 
 _draw = np.random.Generator(np.random.PCG64(11)).integers
@@ -65,18 +67,24 @@ def _sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     return [np.unique(hashes[lo:hi]) for lo, hi in zip(edges[:-1], edges[1:])]
 
 
-def _linked(table: pa.Table, percent: int, miss_probability: float) -> list[tuple[int, int]]:
-    """Links that connect all documents of a group that similar pairs connect."""
+def _linked(table: pa.Table, percent: int, miss_probability: float, only_leads: bool) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Links that connect all documents of a group that similar pairs connect, and the part that each row ends up in.
+
+    Rows that are ``joined`` are in one part from the start.  With
+    ``only_leads``, the rows that lead are compared with the others and no more.
+    """
     ids = table.column("id").to_numpy()
+    leads, joined = (table.column(c).to_numpy(zero_copy_only=False) for c in ("leads", "joined"))
     sets = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("shingles")]
     signs = np.frombuffer(b"".join(x.as_py() for x in table.column("signature")), np.uint32).reshape(len(ids), -1)
     size = np.array([len(s) for s in sets])
     start = np.concatenate([[0], np.cumsum(size)[:-1]])
     known, code = np.unique(np.concatenate(sets), return_inverse=True)
-    part, mark, links = np.arange(len(ids)), np.zeros(len(known), bool), []
+    part, mark, links = np.where(joined, len(ids), np.arange(len(ids))), np.zeros(len(known), bool), []
     least = fewest_matches(percent, miss_probability)
-    for x in np.concatenate([np.flatnonzero(table.column("leads").to_numpy(zero_copy_only=False)), np.arange(len(ids))]):
-        rest = np.flatnonzero(part != part[x])
+    others = ~leads if only_leads else np.ones(len(ids), bool)
+    for x in np.concatenate([np.flatnonzero(leads), np.arange(0 if only_leads else len(ids))]):
+        rest = np.flatnonzero(others & (part != part[x]))
         equal = np.zeros(len(rest), np.int64)
         for k, m in enumerate(least):
             span = slice(k * BATCH, (k + 1) * BATCH)
@@ -95,7 +103,12 @@ def _linked(table: pa.Table, percent: int, miss_probability: float) -> list[tupl
             if part[y] != part[x]:
                 part[part == part[y]] = part[x]
                 links.append((int(ids[x]), int(ids[y])))
-    return links
+    return links, part
+
+
+def _link_table(key: tuple, links: list[tuple[int, int | None]]) -> pa.Table:
+    a, b = (pa.array([x[i] for x in links], pa.int64()) for i in (0, 1))
+    return pa.table({"leader": pa.array([key[0].as_py()] * len(links), pa.int64()), "a": a, "b": b})
 
 
 def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", shingle_words: int = 5, percent: int = 80, miss_probability: float = 1e-6) -> DataFrame:
@@ -140,24 +153,48 @@ def near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
             full = [i for i, s in enumerate(sets) if len(s)]
             yield pa.record_batch({"id": batch.column("id").take(pa.array(full, pa.int64())), "n": pa.array([len(sets[i]) for i in full], pa.int64()), "shingles": pa.array([sets[i].tobytes() for i in full], pa.binary()), "signature": pa.array([signature(sets[i]).tobytes() for i in full], pa.binary())})
 
-    wanted = rows.join(members.select("id").distinct(), "id")
-    sets = wanted.select("id", "text").mapInArrow(with_sets, "id long, n long, shingles binary, signature binary")
-    sized = members.join(known.groupBy("id").agg(F.sum("n_shingles").alias("n")), "id").groupBy("leader")
-    shares = sized.agg(F.greatest(F.ceil(F.count("*") / SHARE_DOCUMENTS), F.ceil(F.sum("n") / SHARE_SHINGLES)).cast("int").alias("shares"))
-    large = lookup_join(members, stored(shares.where("shares > 1")), "leader", max_broadcast_bytes=32 << 20).fillna(1, ["shares"])
-    # A group of several shares is compared share by share; its leader takes part in each comparison.
-    own = F.pmod(F.xxhash64("id"), F.col("shares")).cast("int")
-    others = F.filter(F.sequence(F.lit(0), F.col("shares") - 1), lambda s: (s != own) | (F.col("shares") == 1))
-    meets = F.transform(others, lambda s: F.least(s, own) * F.col("shares") + F.greatest(s, own))
-    every = F.flatten(F.transform(F.sequence(F.lit(0), F.col("shares") - 1), lambda a: F.transform(F.filter(F.sequence(F.lit(0), F.col("shares") - 1), lambda b: (a < b) | (F.col("shares") == 1)), lambda b: a * F.col("shares") + b)))
+    def compare(placed: DataFrame, link) -> DataFrame:
+        wanted = rows.join(placed.select("id").distinct(), "id")
+        sets = wanted.select("id", "text").mapInArrow(with_sets, "id long, n long, shingles binary, signature binary")
+        return placed.join(sets, "id").groupBy("leader", "share").applyInArrow(link, "leader long, a long, b long")
+
+    sizes = known.groupBy("id").agg(F.sum("n_shingles").alias("n"))
+
+    def shares_of(pairs: DataFrame) -> DataFrame:
+        """Into how many shares the documents of each leader are dealt."""
+        shares = F.greatest(F.ceil(F.count("*") / SHARE_DOCUMENTS), F.ceil(F.sum("n") / SHARE_SHINGLES))
+        return pairs.join(sizes, "id").groupBy("leader").agg(shares.cast("int").alias("shares"))
+
+    def link_share(key, table):
+        """Links within a share; a document that they leave apart from the leader is returned without a partner."""
+        links, part = _linked(table, percent, miss_probability, only_leads=False)
+        leads = table.column("leads").to_numpy(zero_copy_only=False)
+        if table.column("shares")[0].as_py() > 1:
+            links += [(int(x), None) for x in table.column("id").to_numpy()[~np.isin(part, part[leads])]]
+        return _link_table(key, links)
+
+    def link_apart(key, table):
+        """Links from documents that were left apart to the documents of one share."""
+        return _link_table(key, _linked(table, percent, miss_probability, only_leads=True)[0])
+
+    large = stored(shares_of(members).where("shares > 1"))
+    dealt = lookup_join(members, large, "leader", max_broadcast_bytes=32 << 20).fillna(1, ["shares"])
+    share, every_share = F.pmod(F.xxhash64("id"), F.col("shares")).cast("int"), F.sequence(F.lit(0), F.col("shares") - 1)
     leads = F.col("id") == F.col("leader")
-    placed = large.select("leader", "id", leads.alias("leads"), F.explode(F.when(leads, every).otherwise(meets)).alias("share"))
-
-    def link(key, table):
-        links = _linked(table, percent, miss_probability)
-        return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
-
-    links = placed.join(sets, "id").groupBy("leader", "share").applyInArrow(link, "a long, b long")
+    placed = dealt.select("leader", "id", "shares", leads.alias("leads"), F.lit(False).alias("joined"), F.explode(F.when(leads, every_share).otherwise(F.array(share))).alias("share"))
+    compared = stored(compare(placed, link_share))
+    links = compared.where("b is not null").select("a", "b")
+
+    apart = compared.where("b is null").select("leader", F.col("a").alias("id")).distinct()
+    if not apart.isEmpty():
+        chunks = stored(shares_of(apart).withColumnRenamed("shares", "chunks"))
+        again = lookup_join(dealt, chunks, "leader", "inner", 32 << 20).join(apart.withColumn("apart", F.lit(True)), ["leader", "id"], "left").fillna(False, ["apart"])
+        chunk, every_chunk = F.pmod(F.xxhash64("id", F.lit(1)), F.col("chunks")).cast("int"), F.sequence(F.lit(0), F.col("chunks") - 1)
+        place = lambda c, s, leads: F.struct((c.cast("long") * F.col("shares") + s).alias("share"), F.lit(leads).alias("leads"))
+        as_member = F.transform(every_chunk, lambda c: place(c, share, False))
+        as_lead = F.transform(F.filter(every_share, lambda s: F.col("apart")), lambda s: place(chunk, s, True))
+        cells = again.select("leader", "id", (~F.col("apart")).alias("joined"), F.inline(F.concat(as_member, as_lead)))
+        links = links.unionByName(compare(cells, link_apart).select("a", "b"))
     parts = connected_components(links).withColumnsRenamed({"node": "copy_of"})
     placed_sets = equal.select("one", "two", "copy_of").join(parts, "copy_of", "left").select("one", "two", F.coalesce("component", "copy_of").alias("component"))
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))

@@ -84,6 +84,17 @@ def test_groups_of_several_shares_lose_no_link(docs, monkeypatch):
     assert {tuple(r) for r in near_copies.near_copies(docs, shingle_words=3, percent=85).collect()} == whole
 
 
+def test_a_drifting_text_stays_one_group_over_many_shares(spark, monkeypatch):
+    """Each version is near the one before it, but few are near the first."""
+    monkeypatch.setattr(near_copies, "SHARE_DOCUMENTS", 5)
+    versions, words = [], [f"w{k}" for k in range(200)]
+    for k in range(60):
+        words[k * 3] = f"new{k}"
+        versions.append((k * 7 % 60, " ".join(words)))
+    found = near_copies.near_copies(spark.createDataFrame([*versions, (99, "something else")], "doc_id long, text string"))
+    assert {(r["doc_id"], r["component_id"]) for r in found.collect()} == {*((k, 0) for k in range(60)), (99, 99)}
+
+
 def test_rows_without_id_are_kept(spark):
     rows = spark.createDataFrame([(None, "a b c d"), (None, "a b c d"), (4, None)], "doc_id long, text string")
     assert sorted(map(str, near_copies.near_copies(rows).select("component_id", "kept").collect())) == sorted(["Row(component_id=None, kept=True)"] * 2 + ["Row(component_id=4, kept=True)"])
