@@ -188,21 +188,36 @@ def test_masking_and_context(spark):
 
 @pytest.fixture(scope="module")
 def vocabulary():
-    return pieces.Vocabulary.read(f"{TOKENIZERS}/piece_bpe_32k.model")
+    whole = pieces.Vocabulary.read(f"{TOKENIZERS}/piece_bpe_32k.model")
+    return whole.counted(np.random.default_rng(4).integers(0, 1000, len(whole.spelled)))
 
 
-def test_best_segmentations_equal_enumeration(vocabulary):
+def test_first_segmentation_is_the_models_own(spark, data_root):
+    from sentencepiece import SentencePieceProcessor
+
+    model = SentencePieceProcessor(model_file=f"{TOKENIZERS}/piece_bpe_32k.model")
+    odd = ["", " ", "the cat sat on the other mat", "x\n\n  y\t", "don't. stop!", " " * 77 + "a", "ab" * 3000, "日本語 🙂 é \u0e01\U00012000", "aaaaaaa " * 9, "<s> <0x0A>"]
+    texts = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("text").where("text is not null").union(spark.createDataFrame([(t,) for t in odd], "text string"))
+    for n_best in (1, 2):
+        found = pieces.with_pieces(texts, f"{TOKENIZERS}/piece_bpe_32k.model", n_best=n_best).collect()
+        assert len(found) > 900 and all(r["segmentations"][0]["ids"] == model.encode(r["text"]) and r["decoded"] == r["text"] for r in found)
+
+
+def test_other_segmentations_equal_enumeration(vocabulary):
     def every(text):
         if not text:
-            return [0.0]
-        out = [vocabulary.scores[text[:k]][1] + s for k in range(1, len(text) + 1) if text[:k] in vocabulary.scores for s in every(text[k:])]
-        return out if text[0] in vocabulary.scores else out + [vocabulary.worst + s for s in every(text[1:])]
+            return [(0.0, [])]
+        out = [(vocabulary.scores[text[:k]][1] + s, [vocabulary.scores[text[:k]][0], *ids]) for k in range(1, len(text) + 1) if text[:k] in vocabulary.scores for s, ids in every(text[k:])]
+        return out if text[0] in vocabulary.scores else out + [(vocabulary.worst + s, [*(vocabulary.byte_ids[b] for b in text[0].encode()), *ids]) for s, ids in every(text[1:])]
 
-    encoder = pieces.PieceEncoder(vocabulary)
+    encoder = pieces.PieceEncoder(vocabulary, 4)
     texts = ["the cat, sat", "", " ", "  a b", "x\n\ny", "é▁ü 🙂 ok", "don't. stop!"]
-    for text, ways in zip(texts, encoder.encode(pa.array(texts), 4)):
-        best = sorted(every(" " + text), reverse=True)[:4]
-        assert np.allclose([best[0] - w["behind"] for w in ways], best)
+    for text, ways in zip(texts, encoder.encode(pa.array(texts))):
+        own, *others = [w["ids"].tolist() for w in ways]
+        all_ways = every(" " + text) if text else [(0.0, [])]
+        own_score = next(s for s, ids in all_ways if ids == own)
+        best = sorted((s for s, ids in all_ways if ids != own), reverse=True)[:3]
+        assert np.allclose([own_score - w["behind"] for w in ways], [own_score, *best]) and own not in others
         assert {encoder.decode(w["ids"]) for w in ways} == {text}
 
 
