@@ -3,7 +3,7 @@
 Each stage takes the documents that the one before has kept, as a Parquet
 table, and returns those it keeps.  All but the last return the columns of the
 document table: ``doc_id``, ``text`` and any others, such as ``lang`` and
-``n_chars``.  Rows without an id pass the stages that compare documents.
+``n_chars``.  Each row is judged for itself, whether its id is missing or shared.
 """
 
 from __future__ import annotations
@@ -23,9 +23,18 @@ from skein.operators.common import lookup_join
 from skein.session import fresh_dir
 
 
+def _with_row(docs: DataFrame) -> DataFrame:
+    """``docs``, read from Parquet files, with ``_row``: a number that each row has alone and keeps whenever it is read."""
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    files = sorted(r[0] for r in placed.select("_file").distinct().collect())
+    numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "_number long, _file string")
+    row = F.shiftleft("_number", 40) + F.col("_index")
+    return placed.join(F.broadcast(numbers), "_file").select(*docs.columns, row.alias("_row"))
+
+
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` other than those with an id in ``dropped``."""
-    return lookup_join(docs, stored(dropped.select("doc_id").distinct()), "doc_id", "left_anti", max_broadcast_bytes=32 << 20)
+    """``docs`` other than the rows in ``dropped``."""
+    return lookup_join(docs, stored(dropped.select("_row")), "_row", "left_anti", max_broadcast_bytes=32 << 20).drop("_row")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,14 +44,19 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document of smallest id of each group that shares 80 % of its five-word shingles."""
-    return _without(docs, near_copies(docs).where("not kept")).select(*docs.columns)
+    """Keep one document of each group that shares 80 % of its five-word shingles: the first row of the smallest id."""
+    rows = _with_row(docs)
+    found = stored(near_copies(rows, "_row").select("_row", "component_id").join(rows.select("_row", "doc_id"), "_row"))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    groups = found.groupBy("component_id").agg(F.min(order)["_row"].alias("first"), F.count("*").alias("n")).where("n > 1")
+    return _without(rows, lookup_join(found, stored(groups), "component_id", "inner", 32 << 20).where("_row <> first"))
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents with a passage that holds 80 % of a benchmark item's five-word shingles."""
-    found = find_items(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return _without(docs, found.where("n_hit > 0")).select(*docs.columns)
+    rows = _with_row(docs)
+    found = find_items(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet"), "_row")
+    return _without(rows, found.where("n_hit > 0"))
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

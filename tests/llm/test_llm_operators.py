@@ -278,6 +278,22 @@ def test_pipeline_keeps_clean_documents_and_their_columns(spark, data_root, docs
     assert corpus_pipeline.STAGES[-1][1](spark, rows, "").where("not exact").count() == 0
 
 
+def test_pipeline_judges_each_row_for_itself(spark, data_root):
+    """Rows without an id, repeated rows, and a clean text that shares its id with a benchmark item."""
+    data = f"{data_root}/sf0.001"
+    item = spark.read.parquet(f"{data}/benchmark.parquet").orderBy(F.length("text").desc()).first()["text"]
+    one, two, three = (" ".join(f"{name}{k}" for k in range(30)) for name in "abc")
+    rows = [(None, one), (None, one), (7, two), (7, two), (5, two), (8, item), (8, three), (None, item + " more")]
+    for stage in (corpus_pipeline.one_of_each_group, corpus_pipeline.without_benchmark_items):
+        path = fresh_dir(spark, "rows")
+        spark.createDataFrame(rows, "doc_id long, text string").repartition(3).write.parquet(path)
+        rows = [tuple(r) for r in stage(spark, spark.read.parquet(path), data).collect()]
+        if stage is corpus_pipeline.one_of_each_group:
+            assert sorted(rows, key=str) == sorted([(None, one), (5, two), (8, item), (8, three)], key=str)
+            rows.append((None, item))
+    assert sorted(rows, key=str) == sorted([(None, one), (5, two), (8, three)], key=str)
+
+
 def test_operators_accept_empty_tables(spark, docs):
     none = docs.where("false")
     items = spark.createDataFrame([], "item_id long, text string")
