@@ -2,8 +2,9 @@
 
 Regular expressions propose spans.  Value checks confirm them: Luhn's checksum
 for payment cards, the remainder by 97 for bank accounts, ranges for addresses.
-Words close before a span raise its score, and kinds that are often something
-else are only reported when such a word is near.
+Words close before or after a span raise its score, and kinds that are often
+something else are only reported when such a word is near.  Spans of a kind that
+follow each other closely are a list, and a word near one counts for them all.
 
 The patterns use possessive repeats and never start inside a run they have
 passed over, so the time they take grows with the text's length and no faster.
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from skein.operators.common import derive_once
 
-#: Characters before a span in which context words count.
+#: Characters before and after a span in which context words count, and most characters between two spans of a list.
 NEAR = 40
 #: Score from which a span of a kind that needs context is reported.
 ENOUGH = 0.5
@@ -74,17 +75,20 @@ def with_personal_data(docs: DataFrame, text_column: str = "text", keep: list[st
     """
     kept = [f"`{c}`" for c in docs.columns if c != "found" and (keep is None or c in keep)]
     text = F.col(f"`{text_column}`").cast("string")
-    near = lambda piece: F.lower(F.substring(piece, -NEAR, NEAR))
+    named = lambda k, part: F.lower(part).rlike(rf"\b({k.context})")
     matches, none = {}, F.array().cast("array<string>")
     for k in KINDS:
         has = text.rlike(k.gate)
         # Splitting at the matches gives the text between them, and so their places.
-        between = F.transform(F.split(text, k.pattern, -1), lambda p: F.struct(F.length(p).alias("gap"), near(p).alias("near")))
+        between = F.transform(F.split(text, k.pattern, -1), lambda p: F.struct(F.length(p).alias("gap"), named(k, F.substring(p, -NEAR, NEAR)).alias("before"), named(k, F.substring(p, 1, NEAR)).alias("after")))
         matches[f"_{k.name}"] = F.when(has, F.regexp_extract_all(text, F.lit(k.pattern), F.lit(0))).otherwise(none)
         matches[f"_{k.name}_between"] = F.when(has, between)
     rows = derive_once(docs, kept, matches)
     # Places are sums over all earlier matches; sums of 256 at a time keep texts with very many quick.
     steps = {f"_{k.name}_step": F.expr(f"zip_with(slice(_{k.name}_between, 1, size(_{k.name})), _{k.name}, (p, m) -> p.gap + char_length(m))") for k in KINDS}
+    # One digit for each match, 1 if a context word is near, and a space before each list; then each list's answer for all of its matches.
+    digits = "array_join(transform(_{0}, (m, i) -> concat(if(_{0}_between[i].gap > {1}, ' ', ''), if(_{0}_between[i].before or _{0}_between[i + 1].after, '1', '0'))), '')"
+    steps |= {f"_{k.name}_near": F.expr(f"flatten(transform(split({digits.format(k.name, NEAR)}, ' '), x -> array_repeat(contains(x, '1'), char_length(x))))") for k in KINDS}
     rows = derive_once(rows, [*kept, *matches], steps)
     total = "aggregate({}, 0, (a, x) -> a + x)"
     sums = {f"_{k.name}_sum": F.expr(f"transform(sequence(0, size(_{k.name}) div 256), b -> {total.format(f'slice(_{k.name}_step, b * 256 + 1, 256)')})") for k in KINDS}
@@ -92,7 +96,7 @@ def with_personal_data(docs: DataFrame, text_column: str = "text", keep: list[st
     spans = []
     for order, k in enumerate(KINDS):
         before = f"{total.format(f'slice(_{k.name}_sum, 1, i div 256)')} + {total.format(f'slice(_{k.name}_step, (i div 256) * 256 + 1, i % 256)')}"
-        placed = F.expr(f"transform(_{k.name}, (x, i) -> struct({before} + _{k.name}_between[i].gap as start, x as match, _{k.name}_between[i].near as near))")
+        placed = F.expr(f"transform(_{k.name}, (x, i) -> struct({before} + _{k.name}_between[i].gap as start, x as match, _{k.name}_near[i] as near))")
         spans.append((order, k, placed))
     found = F.flatten(F.array(*[_confirmed(order, k, placed) for order, k, placed in spans]))
     return derive_once(rows, kept, {"found": F.transform(F.array_sort(found), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["score"].alias("score")))})
@@ -101,7 +105,7 @@ def with_personal_data(docs: DataFrame, text_column: str = "text", keep: list[st
 def _confirmed(order: int, kind: Kind, placed: Column) -> Column:
     """The proposed spans that pass the kind's check and score high enough."""
     valid = F.filter(placed, lambda s: kind.valid(s["match"]))
-    score = lambda s: F.when(s["near"].rlike(rf"\b({kind.context})"), F.least(F.lit(1.0), F.lit(kind.score + 0.3))).otherwise(F.lit(kind.score))
+    score = lambda s: F.when(s["near"], F.least(F.lit(1.0), F.lit(kind.score + 0.3))).otherwise(F.lit(kind.score))
     spans = F.transform(valid, lambda s: F.struct(s["start"].alias("start"), F.lit(order).alias("order"), (s["start"] + F.length(s["match"])).alias("end"), F.lit(kind.name).alias("kind"), score(s).alias("score")))
     return spans if order < BASE else F.filter(spans, lambda s: s["score"] >= ENOUGH)
 

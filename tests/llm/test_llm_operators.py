@@ -186,6 +186,15 @@ def test_masking_and_context(spark):
     assert {r["found"] for r in masked} == {7}
 
 
+def test_context_holds_for_lists_and_from_behind(spark):
+    """The numbers are made up."""
+    numbers = [f"{n}-45-6789" for n in range(123, 143)]
+    far = " and so on" * 6
+    texts = ["SSNs: 123-45-6789, 234-56-7890", "123-45-6789 (SSN)", "SSN\n" + "\n".join(numbers), ", ".join(numbers) + " are social security numbers", f"SSN 123-45-6789{far} 234-56-7890", f"123-45-6789{far} 234-56-7890 (SSN)"]
+    masked = [r["text"] for r in personal_data.masked(spark.createDataFrame([(t,) for t in texts], "text string")).collect()]
+    assert masked == ["SSNs: <social>, <social>", "<social> (SSN)", "SSN" + "\n<social>" * 20, ", ".join(["<social>"] * 20) + " are social security numbers", f"SSN <social>{far} 234-56-7890", f"123-45-6789{far} <social> (SSN)"]
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     whole = pieces.Vocabulary.read(f"{TOKENIZERS}/piece_bpe_32k.model")
