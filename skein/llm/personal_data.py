@@ -36,7 +36,8 @@ def _count_between(low: int, high: int) -> Callable[[Column], Column]:
 
 def _remainder_is_one(match: Column) -> Column:
     """The check of international bank account numbers: letters count as 10 to 35, the first four characters come last."""
-    moved = F.split(F.concat(F.substring(match, 5, 34), F.substring(match, 1, 4)), "")
+    plain = F.regexp_replace(match, "[^A-Z0-9]", "")
+    moved = F.split(F.concat(F.substring(plain, 5, 34), F.substring(plain, 1, 4)), "")
     add = lambda rest, c: F.when(c.rlike("^[0-9]$"), rest * 10 + c.cast("int")).otherwise(rest * 100 + F.ascii(c) - 55) % 97
     return F.aggregate(F.filter(moved, lambda c: c != ""), F.lit(0), add) == 1
 
@@ -53,6 +54,14 @@ class Kind:
     context: str
 
 
+#: Length of bank account numbers by country.  It tells where one that is written in groups ends.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_GROUPED = "|".join(f"(?:{names.replace(' ', '|')})[0-9]{{2}}(?:[ \u00a0]?[A-Z0-9]){{{length - 4}}}" for length, names in _IBAN_LENGTHS.items())
+
 _NAME, _PART = "[A-Za-z0-9._%+-]", r"\.[0-9]++"
 #: The first four are reported whatever their score.
 KINDS = (
@@ -60,7 +69,7 @@ KINDS = (
     Kind("ip", rf"(?<![0-9])[0-9]++{_PART}{_PART}{_PART}", "[0-9]", lambda m: m.rlike(r"^(0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9][0-9]?)(\.|$)){4}$"), 0.6, "ip|address|host|server"),
     Kind("card", "(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){13,}+", "[0-9]", lambda m: _count_between(14, 19)(m) & F.call_function("luhn_check", _digits(m)), 0.8, "card|visa|credit|payment"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+", _count_between(10, 15), 0.7, "phone|call|tel|mobile|fax"),
-    Kind("iban", "(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}(?![A-Za-z0-9])", "[A-Z][0-9]", _remainder_is_one, 0.9, "iban|account|bank"),
+    Kind("iban", f"(?<![A-Za-z0-9])(?:{_GROUPED}|[A-Z]{{2}}[0-9]{{2}}[A-Z0-9]{{11,30}})(?![A-Za-z0-9])", "[A-Z][0-9]", _remainder_is_one, 0.9, "iban|account|bank"),
     Kind("social", "(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])", "[0-9]-[0-9]", lambda m: F.lit(True), 0.3, "ssn|social|security"),
 )
 BASE = 4

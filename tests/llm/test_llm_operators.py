@@ -195,6 +195,13 @@ def test_context_holds_for_lists_and_from_behind(spark):
     assert masked == ["SSNs: <social>, <social>", "<social> (SSN)", "SSN" + "\n<social>" * 20, ", ".join(["<social>"] * 20) + " are social security numbers", f"SSN <social>{far} 234-56-7890", f"123-45-6789{far} <social> (SSN)"]
 
 
+def test_bank_accounts_in_groups(spark):
+    """Specimen numbers; the last two have a wrong check digit and a group too few."""
+    texts = ["to GB82 WEST 1234 5698 7654 32.", "AT61 1904 3002 3457 3201 BIC ABCD", "DE89 3704 0044 0532 0130 00 GB82 WEST 1234 5698 7654 32 OK", "GB82\u00a0WEST\u00a01234\u00a05698\u00a07654\u00a032", "GB83 WEST 1234 5698 7654 32", "GB82 WEST 1234 5698"]
+    masked = [r["text"] for r in personal_data.masked(spark.createDataFrame([(t,) for t in texts], "text string")).collect()]
+    assert masked == ["to <iban>.", "<iban> BIC ABCD", "<iban> <iban> OK", "<iban>", *texts[4:]]
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     whole = pieces.Vocabulary.read(f"{TOKENIZERS}/piece_bpe_32k.model")
