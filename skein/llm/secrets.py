@@ -66,9 +66,12 @@ class RandomnessModel:
 def labelled_strings(docs: DataFrame, text_column: str = "text", documents: int = 2000, words: int = 10_000) -> DataFrame:
     """``token`` and ``random``: words and identifiers made of them, and as random strings hashes of the words in usual spellings.
 
-    The sample has the texts, and of their words those, whose hashes are smallest.
+    The sample has about as many different texts as named, and those of their
+    words whose hashes are smallest.
     """
-    few = docs.select(F.col(f"`{text_column}`").cast("string").alias("text")).orderBy(F.xxhash64("text"), "text").limit(documents)
+    text = F.col(f"`{text_column}`").cast("string")
+    chosen = docs.select(text.alias("text"), F.xxhash64(text).alias("hash")).where(F.pmod("hash", F.lit(max(1, docs.count()))) < documents)
+    few = chosen.groupBy("hash").agg(F.any_value("text").alias("text"))
     found = few.select(F.explode(F.regexp_extract_all("text", F.lit(f"(?<!{_CHARACTER}){_CHARACTER}{{4,}}"), F.lit(0))).alias("word")).distinct()
     found = found.where("not word rlike '[0-9a-f]{24}|AKIA[A-Z0-9]{16}'").orderBy(F.xxhash64("word"), "word").limit(words)
     word, digest = F.lower("word"), F.sha2("word", 256)
