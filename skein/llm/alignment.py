@@ -16,6 +16,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +36,7 @@ B_IDS = 1 << 20
 #: Ids of A whose pairs are numbered and counted together.
 A_IDS = 256
 #: Words that a worker remembers before it starts anew.
-REMEMBERED = 200_000
+REMEMBERED = 500_000
 #: Pairs that a task counts before it hands them on.
 COUNTED = 2_000_000
 #: Vectors, or tasks' counts, that are summed in one step.
@@ -44,6 +45,7 @@ FAN_IN = 64
 BROADCAST_PAIRS = 8_000_000
 
 _SPACE, _LINE = 0x20, 0x0A
+#: Punctuation that may begin a new token after a letter.
 _MARKS = b".,;:!?"
 
 
@@ -74,6 +76,17 @@ class Tokenizers:
     b: bytes
 
 
+class Vocabulary:
+    """The bytes that each id spells, end to end, and its number as text with a comma."""
+
+    def __init__(self, spelled: list[bytes]):
+        self.size, self.bytes = np.array([len(b) for b in spelled]), np.frombuffer(b"".join(spelled), np.uint8)
+        self.start = np.cumsum(self.size) - self.size
+        texts = [b"%d," % i for i in range(len(spelled))]
+        self.digits, self.text = np.array([len(t) for t in texts]), np.frombuffer(b"".join(texts), np.uint8)
+        self.text_start = np.cumsum(self.digits) - self.digits
+
+
 class Aligner:
     """Aligns words and remembers what it found.  ``counts``, where given, rate the links."""
 
@@ -82,13 +95,17 @@ class Aligner:
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
-        self.a, self.b, self.counts = Tokenizer.from_str(tokenizers.a), SentencePieceProcessor(model_proto=tokenizers.b), counts
-        self.a.encode_special_tokens = True
+        a, b = Tokenizer.from_str(tokenizers.a), SentencePieceProcessor(model_proto=tokenizers.b)
+        a.encode_special_tokens = True
+        self.encode_a = lambda words: [x.ids for x in a.encode_batch_fast(words, add_special_tokens=False)]
+        # The model puts a space first; a line feed keeps it apart from the word, and both are taken off.
+        self.encode_b = lambda words: [ids[2:] for ids in b.encode(["\n" + w for w in words], num_threads=1)]
+        self.counts = counts
         values = _byte_values()
-        self.a_bytes = [bytes(values[c] for c in self.a.id_to_token(i)) for i in range(self.a.get_vocab_size())]
-        pieces = [self.b.id_to_piece(i) for i in range(self.b.get_piece_size())]
-        self.b_bytes = [bytes([int(p[3:5], 16)]) if self.b.is_byte(i) else b"" if self.b.is_control(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)]
-        inner = [(x, y) for p in pieces if p for x, y in zip(p, p[1:])]
+        pieces = [b.id_to_piece(i) for i in range(b.get_piece_size())]
+        self.a = Vocabulary([bytes(values[c] for c in a.id_to_token(i)) for i in range(a.get_vocab_size())])
+        self.b = Vocabulary([bytes([int(p[3:5], 16)]) if b.is_byte(i) else b"" if b.is_control(i) else p.replace("▁", " ").encode() for i, p in enumerate(pieces)])
+        inner = [(x, y) for p in pieces for x, y in zip(p, p[1:])]
         if any(y == "▁" != x or "\n" in (x, y) for x, y in inner):
             raise ValueError("pieces of this model go on past the end of a word")
         self.marks = bytes(m for m in _MARKS if not any(y == chr(m) and x.isascii() and x.isalpha() for x, y in inner))
@@ -96,10 +113,14 @@ class Aligner:
 
     def forget(self) -> None:
         """Start anew; word 0 stands for nothing."""
-        self.hashes, self.numbers = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.groups, self.links, self.first = [""], np.zeros(0, np.int64), np.zeros(2, np.int64)
+        self.hashes, self.numbers, self.groups = np.zeros(0, np.uint64), np.zeros(0, np.int64), [""]
         # Tokens of A, tokens of B, groups, links, links that count most, sum of counts, and if the tokens spell the word.
         self.values = np.array([[0, 0, 0, 0, 0, 0, 1]], np.int64)
+        self.links, self.first = np.zeros(0, np.int64), np.zeros(2, np.int64)
+        self.pairs, self.places, self.totals = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def full(self) -> bool:
+        return len(self.hashes) > REMEMBERED or len(self.pairs) > COUNTED
 
     def words(self, texts: pa.Array) -> Words:
         """Every text with a space before it, cut before white space that ends a word and between a letter and a mark."""
@@ -114,75 +135,82 @@ class Aligner:
 
     def look_up(self, words: Words) -> np.ndarray:
         """The number of each word in this memory."""
-        if len(self.hashes) > REMEMBERED:
-            self.forget()
         distinct, first, back = np.unique(words.hash, return_index=True, return_inverse=True)
-        new = ~np.isin(distinct, self.hashes, assume_unique=True)
+        new = _missing(self.hashes, distinct)
         if new.any():
             data, own = words.data.tobytes(), first[new]
             numbers = len(self.groups) + np.arange(len(own))
-            self._align([data[s:e].decode() for s, e in zip(words.start[own].tolist(), words.end[own].tolist())])
+            self._align([data[s:e] for s, e in zip(words.start[own].tolist(), words.end[own].tolist())])
             place = np.searchsorted(self.hashes, distinct[new])
             self.hashes, self.numbers = np.insert(self.hashes, place, distinct[new]), np.insert(self.numbers, place, numbers)
         return self.numbers[np.searchsorted(self.hashes, distinct)][back]
 
-    def _align(self, words: list[str]) -> None:
-        links, values, a_bytes, b_bytes = [], [], self.a_bytes, self.b_bytes
-        a_ids = [x.ids for x in self.a.encode_batch_fast(words, add_special_tokens=False)]
-        # The model adds a space; a line feed keeps it apart from the word, and both are taken off.
-        b_ids = [ids[2:] for ids in self.b.encode(["\n" + w for w in words], num_threads=1)]
-        for word, a, b in zip(words, a_ids, b_ids):
-            spelled = word.encode()
-            right = b"".join(map(a_bytes.__getitem__, a)) == spelled == b"".join(map(b_bytes.__getitem__, b))
-            groups, n = [], 0
-            if right:
-                i = j = i0 = j0 = 0
-                a_end, b_end = len(a_bytes[a[0]]), len(b_bytes[b[0]])
-                while True:
-                    links.append(a[i] * B_IDS + b[j])
-                    n += 1
-                    if a_end == b_end:
-                        i, j = i + 1, j + 1
-                        groups.append(f"{','.join(map(str, a[i0:i]))}|{','.join(map(str, b[j0:j]))}")
-                        if i == len(a):
-                            break
-                        i0, j0 = i, j
-                        a_end += len(a_bytes[a[i]])
-                        b_end += len(b_bytes[b[j]])
-                    elif a_end < b_end:
-                        i += 1
-                        a_end += len(a_bytes[a[i]])
-                    else:
-                        j += 1
-                        b_end += len(b_bytes[b[j]])
-            self.groups.append(";".join(groups))
-            values.append((len(a), len(b), len(groups), n, 0, 0, right))
-        values, flat = np.array(values, np.int64), np.array(links, np.int64)
-        ends = np.cumsum(values[:, 3])
+    def _align(self, spelled: list[bytes]) -> None:
+        """Add these words to the memory."""
+        data, size = np.frombuffer(b"".join(spelled), np.uint8), np.array([len(w) for w in spelled])
+        (a, n_a), (b, n_b) = (_flat(encode([w.decode() for w in spelled])) for encode in (self.encode_a, self.encode_b))
+        right = np.ones(len(size), bool)
+        for v, ids, n in ((self.a, a, n_a), (self.b, b, n_b)):
+            right &= _sums(v.size[ids], n) == size
+        for v, ids, n in ((self.a, a, n_a), (self.b, b, n_b)):
+            ids = ids[np.repeat(right, n)]
+            same = ragged(v.bytes, v.start[ids], v.size[ids]) == data[np.repeat(right, size)]
+            right[right] = _sums(~same, size[right]) == 0
+        a, b, n_a, n_b, size = a[np.repeat(right, n_a)], b[np.repeat(right, n_b)], n_a * right, n_b * right, size * right
+        a_end, b_end, end = np.cumsum(self.a.size[a]), np.cumsum(self.b.size[b]), np.cumsum(size)
+        # Every stretch between neighbouring cuts lies in one token of each, and is all that the two share.
+        cuts = _distinct(np.concatenate([a_end, b_end]))
+        at_a, at_b = np.searchsorted(a_end, cuts), np.searchsorted(b_end, cuts)
+        links = a[at_a] * B_IDS + b[at_b]
+        common = cuts[(a_end[at_a] == cuts) & (b_end[at_b] == cuts)]
+        per_word = lambda places: np.diff(np.searchsorted(places, end, "right"), prepend=0)
+        n_links = per_word(cuts)
+        values = np.column_stack([n_a, n_b, per_word(common), n_links, np.zeros((len(size), 2), np.int64), right])
         if self.counts:
-            best, count = self.counts.look_up(flat)
-            for column, x in ((4, best), (5, count)):
-                total = np.concatenate([[0], np.cumsum(x)])
-                values[:, column] = total[ends] - total[ends - values[:, 3]]
+            best, count = self.counts.look_up(links)
+            values[:, 4], values[:, 5] = _sums(best, n_links), _sums(count, n_links)
+            self.groups += self._written(a, b, np.searchsorted(common, a_end), np.searchsorted(common, b_end), n_a + n_b)
         else:
-            self.first = np.concatenate([self.first, self.first[-1] + ends])
-            self.links = np.concatenate([self.links, flat])
+            self.groups += [""] * len(size)
+            self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(n_links)])
+            known = _distinct(links)
+            known = known[_missing(self.pairs, known)]
+            place = np.searchsorted(self.pairs, known)
+            self.places = np.insert(self.places, place, len(self.pairs) + np.arange(len(known)))
+            self.pairs, self.totals = np.insert(self.pairs, place, known), np.append(self.totals, np.zeros(len(known), np.int64))
+            self.links = np.concatenate([self.links, self.places[np.searchsorted(self.pairs, links)]])
         self.values = np.concatenate([self.values, values])
 
-    def pairs(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of every text, all together, with the number of texts that link each."""
+    def _written(self, a: np.ndarray, b: np.ndarray, a_group: np.ndarray, b_group: np.ndarray, n: np.ndarray) -> list[str]:
+        """The groups of words with ``n`` tokens each as text, every one with a semicolon at its end."""
+        in_order = np.concatenate([np.arange(len(a)) + np.searchsorted(b_group, a_group), np.arange(len(b)) + np.searchsorted(a_group, b_group, "right")])
+        start, size, mark = np.empty(len(in_order), np.int64), np.empty(len(in_order), np.int64), np.empty(len(in_order), np.uint8)
+        start[in_order] = np.concatenate([self.a.text_start[a], len(self.a.text) + self.b.text_start[b]])
+        size[in_order] = np.concatenate([self.a.digits[a], self.b.digits[b]])
+        last = lambda group: np.append(group[1:] != group[:-1], True)[: len(group)]
+        mark[in_order] = np.concatenate([np.where(last(a_group), ord("|"), ord(",")), np.where(last(b_group), ord(";"), ord(","))])
+        text = ragged(np.concatenate([self.a.text, self.b.text]), start, size)
+        ends = np.cumsum(size)
+        text[ends - 1] = mark
+        text, cuts = text.tobytes().decode(), np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(n)])].tolist()
+        return [text[lo:hi] for lo, hi in zip(cuts[:-1], cuts[1:])]
+
+    def count(self, texts: pa.Array) -> None:
+        """Add to ``totals`` the number of texts that link each pair."""
         words = self.words(texts)
-        number = self.look_up(words)
-        text = words.text_of()
+        number, text = self.look_up(words), words.text_of()
         right = self._spelled(texts, words, number)[text]
-        number, text = number[right], text[right]
         # A text that repeats a word links its pairs once.
-        number, text = np.divmod(np.unique(number * (len(texts) + 1) + text), len(texts) + 1)
+        number, text = np.divmod(_distinct(number[right] * len(texts) + text[right]), max(1, len(texts)))
         size = self.values[number, 3]
-        links = ragged(self.links, self.first[number], size)
-        known, links = np.unique(links, return_inverse=True)
-        each = np.unique(links * (len(texts) + 1) + np.repeat(text, size)) // (len(texts) + 1)
-        return known, np.bincount(each, minlength=len(known))
+        links = _distinct(np.repeat(text, size) * max(1, len(self.pairs)) + ragged(self.links, self.first[number], size))
+        self.totals += np.bincount(links % max(1, len(self.pairs)), minlength=len(self.pairs))
+
+    def counted(self) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs counted since the last call, with their totals."""
+        n = self.totals[self.places]
+        self.totals[:] = 0
+        return self.pairs[n > 0], n[n > 0]
 
     def _spelled(self, texts: pa.Array, words: Words, number: np.ndarray) -> np.ndarray:
         """For each text, if it is not empty and the tokens of both vocabularies spell it."""
@@ -193,11 +221,35 @@ class Aligner:
         """The sums of the words' values, and the groups, of each text."""
         words = self.words(texts)
         number = self.look_up(words)
-        total = np.concatenate([np.zeros((1, 6), np.int64), np.cumsum(self.values[number, :6], axis=0)])
-        spelled = self._spelled(texts, words, number)
-        sums = (total[words.first[1:]] - total[words.first[:-1]]) * spelled[:, None]
-        number, groups = number.tolist(), self.groups
-        return sums, [";".join([groups[w] for w in number[lo:hi]]) if right else "" for lo, hi, right in zip(words.first[:-1].tolist(), words.first[1:].tolist(), spelled.tolist())]
+        spelled, n = self._spelled(texts, words, number), np.diff(words.first)
+        sums = np.column_stack([_sums(self.values[number, i], n) for i in range(6)]) * spelled[:, None]
+        groups = list(map(self.groups.__getitem__, number.tolist()))
+        return sums, ["".join(groups[lo:hi])[:-1] if right else "" for lo, hi, right in zip(words.first[:-1].tolist(), words.first[1:].tolist(), spelled.tolist())]
+
+
+def _missing(known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """For each value, if it is not in ``known``, which is sorted."""
+    out, place = np.ones(len(values), bool), np.searchsorted(known, values)
+    inside = place < len(known)
+    out[inside] = known[place[inside]] != values[inside]
+    return out
+
+
+def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers end to end, and how many each list has."""
+    return np.fromiter(chain.from_iterable(lists), np.int64), np.fromiter(map(len, lists), np.int64, len(lists))
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in order; for very many this is quicker than ``np.unique``."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])[: len(values)]]
+
+
+def _sums(values: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """The sum of each run of ``size[i]`` values."""
+    total, ends = np.concatenate([[0], np.cumsum(values)]), np.cumsum(size)
+    return total[ends] - total[ends - size]
 
 
 @dataclass
@@ -236,29 +288,19 @@ def _partial_counts(texts: DataFrame, shared) -> DataFrame:
     """``source``, ``pair`` and ``n``: the documents that link each pair, by the task that counted them."""
 
     def count(batches):
-        source, pairs, counts = TaskContext.get().partitionId(), [], []
-
-        def summed():
-            known, back = np.unique(np.concatenate(pairs), return_inverse=True)
-            return known, np.bincount(back, np.concatenate(counts), len(known)).astype(np.int64)
+        source, aligner = TaskContext.get().partitionId(), _aligner(shared)
+        aligner.counted()  # what a task that failed has left
 
-        def rows(known, n):
-            return pa.record_batch({"source": pa.array(np.full(len(known), source)), "pair": pa.array(known), "n": pa.array(n)})
+        def rows():
+            pairs, n = aligner.counted()
+            return pa.record_batch({"source": pa.array(np.full(len(pairs), source)), "pair": pa.array(pairs), "n": pa.array(n)})
 
-        held = 0
         for batch in slices(batches, "text"):
-            known, n = _aligner(shared).pairs(batch.column("text"))
-            pairs.append(known)
-            counts.append(n)
-            held += len(known)
-            if held > COUNTED:
-                known, n = summed()
-                if len(known) > COUNTED // 2:
-                    yield rows(known, n)
-                    known, n = known[:0], n[:0]
-                pairs, counts, held = [known], [n], len(known)
-        if held:
-            yield rows(*summed())
+            aligner.count(batch.column("text"))
+            if aligner.full():
+                yield rows()
+                aligner.forget()
+        yield rows()
 
     return texts.mapInArrow(count, "source long, pair long, n long")
 
@@ -390,7 +432,10 @@ def with_alignment(docs: DataFrame, tokenizers: Tokenizers, text_column: str = "
         counts = docs.sparkSession.sparkContext.broadcast(_counts_of(counted, first, last))
 
         def compute(texts, *so_far, counts=counts):
-            sums, groups = _aligner(shared, counts).describe(texts)
+            aligner = _aligner(shared, counts)
+            if aligner.full():
+                aligner.forget()
+            sums, groups = aligner.describe(texts)
             for column, values in zip((4, 5), so_far):
                 sums[:, column] += values.to_numpy()
             return [pa.StructArray.from_arrays([*(pa.array(sums[:, i]) for i in range(6)), pa.array(groups, pa.string())], [*names, "groups"])]
