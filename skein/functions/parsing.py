@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: ISO-8601 date-time with seconds, optional fraction and a ``Z`` or
-#: ``+HH:MM`` offset.  The shape check keeps the lenient datetime parser from
-#: accepting lower-case ``z``, bare dates or space separators.
-ISO_INSTANT_SHAPE = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})\z"
-ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+#: ISO-8601 date-time with optional seconds and fraction, and ``Z`` or an
+#: offset like ``+02:00``, ``+0200`` or ``+02``.  The shape check keeps the lenient
+#: datetime parser from accepting lower-case ``z``, bare dates or space separators.
+ISO_INSTANT_SHAPE = r"\A\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)\z"
+ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS][XXX][XX][X]"
 
 #: English ``Mon d, yyyy`` dates such as ``Feb 1, 2007``; month in any case,
 #: runs of spaces allowed between the parts.

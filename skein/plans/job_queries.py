@@ -49,30 +49,44 @@ def ingest_plays_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(table)
 
 
-def _raw(spark: SparkSession, data_dir: str, name: str, schema, load) -> DataFrame:
-    table, work = _stored(spark, f"raw_{name}")
+def _raw_table(spark: SparkSession, label: str, schema) -> tuple[str, str]:
+    """A new empty table for raw rows, and a folder for what else the load writes."""
+    table, work = _stored(spark, label)
     jobs.create_empty_table(spark, table, schema, f"{work}/table")
-    try:
-        load(spark, _lines(spark, data_dir, name), table)
-    except Exception as err:
-        if "MALFORMED" not in str(err) and "Malformed" not in str(err):
-            raise
-    return spark.table(table)
+    return table, work
 
 
 def raw_load_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw users table after an all-or-nothing load (empty when a line does not fit)."""
-    return _raw(spark, data_dir, "user_lines", schemas.USERS_RAW, lambda s, src, t: jobs.raw_load_users(s, src, t, True))
+    """The raw users table after loading every profile file that fits as a whole."""
+    table, work = _raw_table(spark, "raw_users", schemas.USERS_RAW)
+    lines = [_lines(spark, data_dir, name).select("file_name", "value") for name in ("user_lines", "user_export_lines")]
+    jobs.raw_load_users(spark, lines[0].union(lines[1]), table, f"{work}/failures")
+    return spark.table(table)
 
 
 def raw_load_listens_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw listens table after an all-or-nothing load."""
-    return _raw(spark, data_dir, "listen_lines", schemas.LISTENS_RAW, jobs.raw_load_listens)
+    """The raw listens table after loading every listening-log file that fits as a whole."""
+    table, work = _raw_table(spark, "raw_listens", schemas.LISTENS_RAW)
+    jobs.raw_load_listens(spark, _lines(spark, data_dir, "listen_lines"), table, f"{work}/failures")
+    return spark.table(table)
+
+
+def raw_load_play_exports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw plays table after loading every exported play-count file that fits as a whole."""
+    table, work = _raw_table(spark, "raw_play_exports", schemas.PLAYS_RAW)
+    jobs.raw_load_play_files(spark, _lines(spark, data_dir, "play_export_lines"), table, f"{work}/failures")
+    return spark.table(table)
 
 
 def raw_load_plays_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw plays table after an all-or-nothing load."""
-    return _raw(spark, data_dir, "play_lines", schemas.PLAYS_RAW, jobs.raw_load_plays)
+    """The raw plays table after one load of all lines, which leaves it empty if any line does not fit."""
+    table, _ = _raw_table(spark, "raw_plays", schemas.PLAYS_RAW)
+    try:
+        jobs.raw_load_plays(spark, _lines(spark, data_dir, "play_lines"), table)
+    except Exception as err:
+        if "Malformed" not in str(err):
+            raise
+    return spark.table(table)
 
 
 def enrich_listens_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from skein.functions.parsing import iso_instant
 from skein.operators import listening as L, messages as M, quality as Q, text as T, transcripts as R
 from skein.operators import artists as A, cells as C, listening_stats as S, similarity
 from skein.operators.common import lookup_join
+from skein.operators.rawfiles import typed_lines
 from skein.operators.windows import listens_per_window
 from skein.sinks import (
     append_table,
@@ -127,22 +128,10 @@ def ingest_plays(
     return dict(obs.get)
 
 
-#: Options of the typed all-or-nothing TSV loads.
-RAW_TSV_OPTIONS = {
-    "sep": "\t",
-    "mode": "FAILFAST",
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX",
-}
-
-
-def _strict_line(value: Column, schema, quote: bool) -> Column:
-    """The line itself; fails where a quote is left open or a whole number has other than ASCII digits."""
-    fields = F.split(value, "\t")
-    numbers = [i for i, f in enumerate(schema.fields) if f.dataType.typeName() in ("long", "integer")]
-    wrong = (F.length(F.regexp_replace(value, '[^"]', "")) % 2 == 1) if quote else F.lit(False)
-    for i in numbers:
-        wrong = wrong | ~F.coalesce(F.get(fields, F.lit(i)), F.lit("")).rlike(r'\A"?([+-]?[0-9]+)?"?\z')
-    return F.when(wrong, F.raise_error(F.concat(F.lit("Malformed line: "), value))).otherwise(value)
+def _raw_lines(lines: DataFrame, schema, quote: bool, skip_first_field: str | None, keep: list[str]) -> DataFrame:
+    if skip_first_field is not None:
+        lines = lines.where(F.split("value", "\t", 2).getItem(0) != F.lit(skip_first_field))
+    return typed_lines(lines, schema, quote, keep)
 
 
 def raw_load(
@@ -158,28 +147,58 @@ def raw_load(
     the job and, because output is committed only when every task succeeds,
     nothing is appended.  ``quote=False`` makes double quotes ordinary."""
     use_utc(spark)
+    rows = _raw_lines(as_lines(spark, source), schema, quote, skip_first_field, ["value"])
+    wrong = F.raise_error(F.concat(F.lit("Malformed line: "), F.col("value")))
+    first, *others = schema.names
+    append_table(rows.select(F.when(F.col("fits"), F.col(first)).otherwise(wrong).alias(first), *others), table, location)
+
+
+def raw_load_files(
+    spark: SparkSession,
+    source: Lines,
+    table: str,
+    schema,
+    quote: bool,
+    failures_path: str,
+    skip_first_field: str | None = None,
+    location: str | None = None,
+) -> DataFrame:
+    """Append the files that fit to ``table``, each with all its lines, and name the others.
+
+    A file with a line that does not fit adds nothing and keeps no other file
+    from loading.  The failed files, with their number of wrong lines and one of
+    these, are stored in ``failures_path`` and returned.  Rows with the same
+    ``file_name`` are one file; without that column all are.
+    """
+    use_utc(spark)
     lines = as_lines(spark, source)
-    if skip_first_field is not None:
-        lines = lines.where(F.split("value", "\t").getItem(0) != F.lit(skip_first_field))
-    lines = lines.withColumn("value", _strict_line(F.col("value"), schema, quote))
-    options = dict(RAW_TSV_OPTIONS, quote='"' if quote else "\u0000")
-    ddl = schema.simpleString()[len("struct<"):-1].replace(":", " ")
-    parsed = lines.select(F.from_csv("value", ddl, options).alias("r")).select("r.*")
-    append_table(parsed, table, location)
+    if "file_name" not in lines.columns:
+        lines = lines.withColumn("file_name", F.lit("") if isinstance(source, DataFrame) else F.col("_metadata.file_path"))
+    rows = _raw_lines(lines, schema, quote, skip_first_field, ["file_name", "value"])
+    wrong = rows.where(~F.col("fits")).groupBy("file_name")
+    wrong.agg(F.count(F.lit(1)).alias("wrong_lines"), F.min("value").alias("example")).write.mode("overwrite").parquet(failures_path)
+    failed = spark.read.parquet(failures_path)
+    append_table(lookup_join(rows, failed.select("file_name"), "file_name", "left_anti").select(*schema.names), table, location)
+    return failed
+
+
+def raw_load_users(spark: SparkSession, source: Lines, table: str, failures_path: str, header: bool = True, location: str | None = None) -> DataFrame:
+    """Raw users (quoted TSV, signup as text) file by file, header lines skipped; returns the files that failed."""
+    return raw_load_files(spark, source, table, schemas.USERS_RAW, True, failures_path, L.USER_HEADER_KEY if header else None, location)
 
 
-def raw_load_users(spark: SparkSession, source: Lines, table: str, header: bool = True, location: str | None = None) -> None:
-    """Raw users (quoted TSV, signup as text), header lines skipped."""
-    raw_load(spark, source, table, schemas.USERS_RAW, True, L.USER_HEADER_KEY if header else None, location)
+def raw_load_listens(spark: SparkSession, source: Lines, table: str, failures_path: str, location: str | None = None) -> DataFrame:
+    """Raw listens (quoting off, ISO-8601 times) file by file; returns the files that failed."""
+    return raw_load_files(spark, source, table, schemas.LISTENS_RAW, False, failures_path, None, location)
 
 
-def raw_load_listens(spark: SparkSession, source: Lines, table: str, location: str | None = None) -> None:
-    """Raw listens (quoting off, ISO-8601 times)."""
-    raw_load(spark, source, table, schemas.LISTENS_RAW, False, None, location)
+def raw_load_play_files(spark: SparkSession, source: Lines, table: str, failures_path: str, location: str | None = None) -> DataFrame:
+    """Raw plays (quoting off, integer counts) file by file; returns the files that failed."""
+    return raw_load_files(spark, source, table, schemas.PLAYS_RAW, False, failures_path, None, location)
 
 
 def raw_load_plays(spark: SparkSession, source: Lines, table: str, location: str | None = None) -> None:
-    """Raw plays (quoting off, integer counts)."""
+    """Raw plays (quoting off, integer counts) in one load."""
     raw_load(spark, source, table, schemas.PLAYS_RAW, False, None, location)
 
 

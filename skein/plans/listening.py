@@ -551,15 +551,15 @@ FROM (
 GROUP BY w, user_id
 """
 
-#: All-or-nothing listens load: every row when every line fits, else none.
+#: Listening-log files of which every line fits.
 RAW_LOAD_LISTENS_JOB_SQL = r"""
 WITH p AS (
-  SELECT f, len(f) = 6 AND (f[2] = '' OR try_cast(f[2] AS TIMESTAMPTZ) IS NOT NULL) AS fits
-  FROM (SELECT string_split(value, chr(9)) AS f FROM listen_lines))
+  SELECT file_name, f, len(f) = 6 AND (f[2] = '' OR try_cast(f[2] AS TIMESTAMPTZ) IS NOT NULL) AS fits
+  FROM (SELECT file_name, string_split(value, chr(9)) AS f FROM listen_lines))
 SELECT nullif(f[1], '') AS user_id, timezone('UTC', try_cast(nullif(f[2], '') AS TIMESTAMPTZ)) AS ts,
        nullif(f[3], '') AS artist_mbid, nullif(f[4], '') AS artist_name, nullif(f[5], '') AS track_mbid,
        nullif(f[6], '') AS track_name
-FROM p WHERE NOT EXISTS (SELECT 1 FROM p WHERE NOT fits)
+FROM p WHERE file_name NOT IN (SELECT file_name FROM p WHERE NOT fits)
 """
 
 #: All-or-nothing plays load.
@@ -571,12 +571,27 @@ SELECT nullif(f[1], '') AS user_id, nullif(f[2], '') AS mbid, nullif(f[3], '') A
 FROM p WHERE NOT EXISTS (SELECT 1 FROM p WHERE NOT fits)
 """
 
-#: All-or-nothing users load; header lines skipped.
-RAW_LOAD_USERS_JOB_SQL = r"""
+#: Exported play-count files of which every line fits.
+RAW_LOAD_PLAY_EXPORTS_JOB_SQL = r"""
 WITH p AS (
-  SELECT f, len(f) = 5 AND (f[3] = '' OR (regexp_full_match(f[3], '[+-]?[0-9]+') AND try_cast(f[3] AS BIGINT) IS NOT NULL)) AS fits
-  FROM (SELECT string_split(value, chr(9)) AS f FROM user_lines) WHERE f[1] <> '#id')
+  SELECT file_name, f, len(f) = 4 AND (f[4] = '' OR (regexp_full_match(f[4], '[+-]?[0-9]+') AND try_cast(f[4] AS BIGINT) IS NOT NULL)) AS fits
+  FROM (SELECT file_name, string_split(value, chr(9)) AS f FROM play_export_lines))
+SELECT nullif(f[1], '') AS user_id, nullif(f[2], '') AS mbid, nullif(f[3], '') AS artist, try_cast(nullif(f[4], '') AS BIGINT) AS plays
+FROM p WHERE file_name NOT IN (SELECT file_name FROM p WHERE NOT fits)
+"""
+
+#: Profile files of which every line but headers fits; fields may be quoted.
+RAW_LOAD_USERS_JOB_SQL = r"""
+WITH l AS (
+  SELECT file_name, chr(9) || value AS line FROM (SELECT file_name, value FROM user_lines UNION ALL SELECT file_name, value FROM user_export_lines)
+  WHERE string_split(value, chr(9))[1] <> '#id'),
+p AS (
+  SELECT file_name, regexp_full_match(line, '(\t("([^"]|"")*"|[^\t"][^\t]*|)){5}', 's') AS quotes_fit,
+         list_transform(regexp_extract_all(line, '\t("(?:[^"]|"")*"|[^\t"][^\t]*|)', 1, 's'),
+                        lambda x: CASE WHEN x[1] = '"' THEN replace(x[2:-2], '""', '"') ELSE x END) AS f
+  FROM l),
+q AS (SELECT *, quotes_fit AND (f[3] = '' OR (regexp_full_match(f[3], '[+-]?[0-9]+') AND try_cast(f[3] AS BIGINT) IS NOT NULL)) AS fits FROM p)
 SELECT nullif(f[1], '') AS user_id, nullif(f[2], '') AS gender, try_cast(nullif(f[3], '') AS BIGINT) AS age,
        nullif(f[4], '') AS country, nullif(f[5], '') AS signup
-FROM p WHERE NOT EXISTS (SELECT 1 FROM p WHERE NOT fits)
+FROM q WHERE file_name NOT IN (SELECT file_name FROM q WHERE NOT fits)
 """

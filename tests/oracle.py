@@ -12,7 +12,7 @@ import duckdb
 
 TABLES = [
     "listen_lines", "user_lines", "play_lines", "message_lines", "text_lines", "account_cells",
-    "account_puts", "account_requests", "budget_alerts", "vm_instances", "utterances",
+    "account_puts", "account_requests", "budget_alerts", "vm_instances", "utterances", "user_export_lines", "play_export_lines",
 ]
 
 

@@ -39,11 +39,10 @@ def test_ingest_replaces_and_raw_load_appends(spark, scratch_dir):
     good = _lines(spark, [TAB.join(["u1", "2009-05-04T23:00:00Z", "a", '"A', "t", "T"])])
     raw = _name(scratch_dir, "raw")
     jobs.create_empty_table(spark, raw, jobs.schemas.LISTENS_RAW, f"{scratch_dir}/raw")
-    jobs.raw_load_listens(spark, good, raw)
-    jobs.raw_load_listens(spark, good, raw)
+    jobs.raw_load_listens(spark, good, raw, f"{scratch_dir}/failures")
+    jobs.raw_load_listens(spark, good, raw, f"{scratch_dir}/failures")
     assert spark.table(raw).count() == 2 and spark.table(raw).first().artist_name == '"A'
-    with pytest.raises(Exception):
-        jobs.raw_load_listens(spark, src, raw)
+    assert jobs.raw_load_listens(spark, src, raw, f"{scratch_dir}/failures").first().example == "bad"
     assert spark.table(raw).count() == 2
 
 

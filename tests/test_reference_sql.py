@@ -36,6 +36,7 @@ CASES = {
     "listen_report_job": (job_queries.listen_report_job, listening.LISTEN_REPORT_JOB_SQL),
     "raw_load_listens_job": (job_queries.raw_load_listens_job, listening.RAW_LOAD_LISTENS_JOB_SQL),
     "raw_load_plays_job": (job_queries.raw_load_plays_job, listening.RAW_LOAD_PLAYS_JOB_SQL),
+    "raw_load_play_exports_job": (job_queries.raw_load_play_exports_job, listening.RAW_LOAD_PLAY_EXPORTS_JOB_SQL),
     "raw_load_users_job": (job_queries.raw_load_users_job, listening.RAW_LOAD_USERS_JOB_SQL),
     "projected_tweets": (messages.projected_tweets, messages.EXPORT_TWEETS_JSON_JOB_SQL),
     "upserted_cells": (accounts.upserted_cells, accounts.ACCOUNT_UPSERT_JOB_SQL),

@@ -1,7 +1,10 @@
 """Loads and tables under bad input, late files and failed writes.  All rows are made up for the tests."""
 
 import os
+import re
 import time
+from collections import Counter
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -67,24 +70,60 @@ def test_json_is_one_whole_value(spark):
 TAB = "\t"
 
 
-@pytest.mark.parametrize(
-    "load, schema, good, bad",
-    [
-        (lambda *a: jobs.raw_load_users(*a, False), schemas.USERS_RAW, ["u1", "f", "31", "Peru", '"Feb 1, 2007"'], ["u1", "f", "31", "Peru", '"Feb 1, 2007']),
-        (jobs.raw_load_plays, schemas.PLAYS_RAW, ["u1", "a", 'A "b', "+3"], ["u1", "a", "A", "٣"]),
-        (jobs.raw_load_listens, schemas.LISTENS_RAW, ["u1", "2009-05-04T23:00:00Z", "a", 'A "b', "t", "T"], ["u1", "soon", "a", "A", "t", "T"]),
-    ],
-)
-def test_raw_loads_take_all_lines_or_none(spark, load, schema, good, bad):
-    table = fresh_name("raw")
-    jobs.create_empty_table(spark, table, schema)
-    load(spark, lines(spark, TAB.join(good)), table)
+def test_a_raw_load_takes_all_lines_or_none(spark):
+    table, good = fresh_name("raw"), TAB.join(["u1", "a", 'A "b', "+3"])
+    jobs.create_empty_table(spark, table, schemas.PLAYS_RAW)
+    jobs.raw_load_plays(spark, lines(spark, good), table)
+    assert [tuple(r) for r in spark.table(table).collect()] == [("u1", "a", 'A "b', 3)]
+    with pytest.raises(Exception, match="Malformed"):
+        jobs.raw_load_plays(spark, lines(spark, good, TAB.join(["u1", "a", "A", "٣"])), table)
     assert spark.table(table).count() == 1
-    with pytest.raises(Exception, match="(?i)malformed"):
-        load(spark, lines(spark, TAB.join(good), TAB.join(bad)), table)
+
+
+GOOD_USERS = ['u1\tf\t31\tPeru\t"Feb 1, 2007"', 'u"2\t""\t\t"a ""b""\tc"\t', "#id\tgender\tage", "u3\t \t+7\t\t x "]
+BAD_USERS = ['u1\tf\t31\tPeru\t"Feb 1, 2007', 'u1\tf\t31\t"Peru"x\t', "u1\tf\t31\tPeru", "u1\tf\t1.5\tPeru\t", "u1\tf\t٣\tPeru\t", "u1\tf\t9223372036854775808\tPeru\t", ""]
+
+
+def test_files_that_do_not_fit_are_named_and_the_others_load(spark, scratch_dir):
+    rows = [("good", v) for v in GOOD_USERS] + [(f"bad {i}", v) for i, b in enumerate(BAD_USERS) for v in (GOOD_USERS[0], b, b)]
+    source, table = spark.createDataFrame(rows, "file_name string, value string"), fresh_name("raw")
+    for run in (1, 2):  # a rerun appends the rows again
+        failed = jobs.raw_load_users(spark, source, table, f"{scratch_dir}/failures")
+        assert {tuple(r) for r in failed.collect()} == {(f"bad {i}", 2, b) for i, b in enumerate(BAD_USERS)}
+        expected = [("u1", "f", 31, "Peru", "Feb 1, 2007"), ('u"2', None, None, 'a "b"\tc', None), ("u3", " ", 7, None, " x ")]
+        assert sorted(tuple(r) for r in spark.table(table).collect()) == sorted(expected * run)
+
+
+def test_text_files_load_by_their_own_names(spark, scratch_dir):
+    lines(spark, "u\t2009-05-04T23:00:00Z\ta\tA\tt\tT").select("value").write.text(f"{scratch_dir}/in/good")
+    lines(spark, "u\tsoon\ta\tA\tt\tT").select("value").write.text(f"{scratch_dir}/in/bad")
+    table = fresh_name("raw")
+    failed = jobs.raw_load_listens(spark, [f"{scratch_dir}/in/good", f"{scratch_dir}/in/bad"], table, f"{scratch_dir}/failures")
+    assert ["/in/bad/" in r.file_name for r in failed.collect()] == [True]
     assert spark.table(table).count() == 1
 
 
+def test_listening_log_files_load_whole_or_not_at_all(spark, sf001, scratch_dir):
+    files, stamp = {}, re.compile(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(Z|[+-]\d\d:\d\d)")
+    source = spark.read.parquet(f"{sf001}/listen_lines.parquet")
+    for r in source.select("file_name", "value").collect():
+        files.setdefault(r.file_name, []).append(r.value.split("\t"))
+
+    def fits(fields):
+        try:
+            return len(fields) == 6 and (not fields[1] or bool(stamp.fullmatch(fields[1]) and datetime.fromisoformat(fields[1])))
+        except ValueError:
+            return False
+
+    bad = {name for name, rows in files.items() if not all(map(fits, rows))}
+    table = fresh_name("raw")
+    failed = jobs.raw_load_listens(spark, source, table, f"{scratch_dir}/failures")
+    assert {r.file_name for r in failed.collect()} == bad and 0 < len(bad) < len(files)
+    names = ["user_id", "artist_mbid", "artist_name", "track_mbid", "track_name"]
+    expected = Counter(tuple(f or None for i, f in enumerate(row) if i != 1) for name, rows in files.items() if name not in bad for row in rows)
+    assert Counter(tuple(r) for r in spark.table(table).select(*names).collect()) == expected
+
+
 def test_typed_tsv_files_have_ascii_numbers(spark, scratch_dir):
     lines(spark, "a\t12", "b\t").select("value").write.text(f"{scratch_dir}/good")
     lines(spark, "a\t٣").select("value").write.text(f"{scratch_dir}/bad")
