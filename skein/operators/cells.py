@@ -3,7 +3,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skein.operators.common import DEFAULT_BROADCAST_BYTES, lookup_join
@@ -15,20 +15,34 @@ ACCOUNT_FAMILY = "d"
 ACCOUNT_QUALIFIERS = ["fullname", "email", "dob"]
 
 
+def _winners(cells: DataFrame, puts: DataFrame, by: list[str]) -> DataFrame:
+    """The value that counts among those alike in ``by``: of the greatest version, then a put before a stored cell, then the greater value."""
+    candidates = cells.select(*CELL_KEY, "value", "version", F.lit(0).alias("is_put")).unionByName(
+        puts.select(*CELL_KEY, "value", "version", F.lit(1).alias("is_put"))
+    )
+    found = candidates.groupBy(*by).agg(F.max(F.struct("version", "is_put", "value")).alias("w"))
+    return found.select(*CELL_KEY, F.col("w.value").alias("value"), F.col("w.version").alias("version"))
+
+
 def upsert_cells(cells: DataFrame, puts: DataFrame) -> DataFrame:
     """Newest version of every cell over stored cells and puts.
 
     On equal versions a put beats a stored cell, then the greater value in
     unsigned byte order wins; exact repeats change nothing.
     """
-    candidates = cells.select(*CELL_KEY, "value", "version", F.lit(0).alias("is_put")).unionByName(
-        puts.select(*CELL_KEY, "value", "version", F.lit(1).alias("is_put"))
-    )
-    return (
-        candidates.groupBy(*CELL_KEY)
-        .agg(F.max(F.struct("version", "is_put", "value")).alias("w"))
-        .select(*CELL_KEY, F.col("w.value").alias("value"), F.col("w.version").alias("version"))
-    )
+    return _winners(cells, puts, CELL_KEY)
+
+
+def cell_history(cells: DataFrame, puts: DataFrame) -> DataFrame:
+    """Each value that a cell has had, from version ``valid_from`` until ``valid_to``, NULL for the present one.
+
+    Where values share a version, the one that :func:`upsert_cells` would keep
+    counts.  Writing the same value again is no change.
+    """
+    in_order = Window.partitionBy(*CELL_KEY).orderBy("version")
+    before = F.lag(F.struct("value")).over(in_order)
+    changes = _winners(cells, puts, [*CELL_KEY, "version"]).withColumn("before", before).where("before is null or not before.value <=> value")
+    return changes.select(*CELL_KEY, "value", F.col("version").alias("valid_from"), F.lead("version").over(in_order).alias("valid_to"))
 
 
 def _utf8(binary):

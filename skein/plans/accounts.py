@@ -114,3 +114,17 @@ SELECT project, arg_max(publish_time, (publish_time, message_id)) AS publish_tim
        arg_max(cost > budget, (publish_time, message_id)) AS over_budget, count(DISTINCT message_id) AS alerts
 FROM ({DECODE_BUDGET_ALERTS_SQL}) WHERE accepted GROUP BY project
 """
+
+#: Each change of every cell's value, and the version of the next change.
+ACCOUNT_HISTORY_JOB_SQL = """
+WITH v AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier, version ORDER BY is_put DESC, value DESC) AS rn
+    FROM (SELECT row_key, family, qualifier, value, version, 0 AS is_put FROM account_cells
+          UNION ALL SELECT row_key, family, qualifier, value, version, 1 FROM account_puts)) WHERE rn = 1),
+c AS (SELECT *, lag(value) OVER (PARTITION BY row_key, family, qualifier ORDER BY version) AS before,
+             row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY version) AS n FROM v)
+SELECT row_key, family, qualifier, value, version AS valid_from,
+       lead(version) OVER (PARTITION BY row_key, family, qualifier ORDER BY version) AS valid_to
+FROM c WHERE n = 1 OR value IS DISTINCT FROM before
+"""

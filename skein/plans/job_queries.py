@@ -226,7 +226,7 @@ def export_tweets_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _stored_cells(spark: SparkSession, data_dir: str) -> str:
     table, work = _stored(spark, "account_cells")
-    jobs.replace_table(_lines(spark, data_dir, "account_cells"), table, f"{work}/table")
+    jobs.create_account_store(spark, _lines(spark, data_dir, "account_cells"), table, parts=8, location=f"{work}/table")
     return table
 
 
@@ -234,6 +234,13 @@ def account_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored cell table after applying the pending puts."""
     table = _stored_cells(spark, data_dir)
     jobs.account_upsert_job(spark, table, _lines(spark, data_dir, "account_puts"))
+    return spark.table(table).drop("part")
+
+
+def account_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that each account attribute has had, and when it held."""
+    table, work = _stored(spark, "account_history")
+    jobs.account_history_job(spark, _lines(spark, data_dir, "account_cells"), _lines(spark, data_dir, "account_puts"), table, f"{work}/table")
     return spark.table(table)
 
 

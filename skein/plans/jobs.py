@@ -24,7 +24,11 @@ from skein.operators.rawfiles import typed_lines
 from skein.operators.windows import listens_per_window
 from skein.sinks import (
     append_table,
+    create_divided_table,
+    part_of,
+    parts_of,
     quoted,
+    replace_parts,
     replace_table,
     write_bulk_index,
     write_json_lines,
@@ -32,6 +36,7 @@ from skein.sinks import (
     write_text,
 )
 from skein.session import shared_dir, use_utc
+from skein.sinks.versions import PART
 from skein.sources import read_landed_files, read_lines, read_query, read_table
 
 Lines = DataFrame | str | list
@@ -421,20 +426,36 @@ def assemble_transcripts_job(spark: SparkSession, utterances: DataFrame | str, o
     )
 
 
-def account_upsert_job(spark: SparkSession, cells_table: str, puts: DataFrame | str, location: str | None = None) -> None:
-    """Apply a batch of puts and replace the stored cell table."""
+def create_account_store(spark: SparkSession, cells: DataFrame, cells_table: str, parts: int = 64, location: str | None = None) -> None:
+    """Create the table of stored cells, divided by row key."""
+    create_divided_table(cells.select(*C.CELL_KEY, "value", "version"), cells_table, "row_key", parts, location)
+
+
+def account_upsert_job(spark: SparkSession, cells_table: str, puts: DataFrame | str) -> None:
+    """Apply a batch of puts to the account store; only the parts that hold their row keys are read and written.
+
+    The same batch may be applied again, for example after a crash.
+    """
     puts_df = spark.table(puts) if isinstance(puts, str) else puts
-    replace_table(C.upsert_cells(spark.table(cells_table), puts_df), cells_table, location)
+    puts_df = puts_df.withColumn(PART, part_of("row_key", parts_of(spark, cells_table)))
+    touched = [r[0] for r in puts_df.select(PART).distinct().collect()]  # a part number each
+    stored = spark.table(cells_table).where(F.col(PART).isin(touched))
+    replace_parts(C.upsert_cells(stored, puts_df), cells_table, "row_key", touched)
 
 
 def account_lookup_job(spark: SparkSession, requests: DataFrame | str, cells_table: str) -> DataFrame:
-    """Look up every requested username; only the cells of requested names become accounts."""
+    """Look up every requested username; only the cells of requested names become accounts, and only their parts are read."""
     req = spark.table(requests) if isinstance(requests, str) else requests
-    wanted = req.select(F.col("username").alias("row_key")).distinct()
-    accounts = C.cells_to_rows(lookup_join(spark.table(cells_table), wanted, "row_key", "left_semi"))
+    wanted = req.select(F.col("username").alias("row_key")).distinct().withColumn(PART, part_of("row_key", parts_of(spark, cells_table)))
+    accounts = C.cells_to_rows(lookup_join(spark.table(cells_table), wanted, [PART, "row_key"], "left_semi"))
     return C.lookup_accounts(req, accounts).select("request_id", "username", "found", "fullname", "email", "dob")
 
 
+def account_history_job(spark: SparkSession, cells: DataFrame, puts: DataFrame, table: str, location: str | None = None) -> None:
+    """Replace the table of all values that account cells have had, each with the versions between which it held."""
+    replace_table(C.cell_history(cells, puts), table, location)
+
+
 # --- reports kept as tables ---------------------------------------------------------------
 
 

@@ -5,8 +5,6 @@ Every writer is one Spark write action; none collects rows to the driver.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,27 +25,6 @@ def write_json_lines(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).option("ignoreNullFields", "false").json(path)
 
 
-def quoted(name: str) -> str:
-    """A table name for SQL text, each part between backticks."""
-    return ".".join(f"`{part}`" for part in name.split("."))
-
-
-def replace_table(df: DataFrame, name: str, path: str | None = None) -> None:
-    """Create the table if needed and replace its rows.
-
-    The rows go to a new folder below ``path`` (or the warehouse), and the
-    table points there only once all are written: a failed write leaves the old
-    rows in place, and ``df`` may read the table that it replaces.  Folders of
-    earlier versions with an explicit ``path`` stay until they are removed.
-    """
-    spark = df.sparkSession
-    base = path or f"{spark.conf.get('spark.sql.warehouse.dir')}/{name.replace('.', '/')}_versions"
-    version = f"{base.rstrip('/')}/version-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(version)
-    spark.sql(f"DROP TABLE IF EXISTS {quoted(name)}")
-    spark.catalog.createTable(name, path=version, source="parquet", schema=df.schema)
-
-
 def append_table(df: DataFrame, name: str, path: str | None = None) -> None:
     """Create the table if needed and append; a rerun appends the rows again."""
     writer = df.write.mode("append").format("parquet")

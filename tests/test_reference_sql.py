@@ -79,6 +79,7 @@ CASES = {
     "assemble_transcripts": (text.assemble_transcripts, text.ASSEMBLE_TRANSCRIPTS_SQL),
     "transcript_word_count": (text.transcript_word_count, text.TRANSCRIPT_WORD_COUNT_SQL),
     "account_upsert_job": (job_queries.account_upsert_job, accounts.ACCOUNT_UPSERT_JOB_SQL),
+    "account_history_job": (job_queries.account_history_job, accounts.ACCOUNT_HISTORY_JOB_SQL),
     "account_rows": (accounts.account_rows, accounts.ACCOUNT_ROWS_SQL),
     "account_lookup_job": (job_queries.account_lookup_job, accounts.ACCOUNT_LOOKUP_JOB_SQL),
     "decode_budget_alerts": (accounts.decode_budget_alerts, accounts.DECODE_BUDGET_ALERTS_SQL),
