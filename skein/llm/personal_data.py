@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skein.llm.packing import carried, packed, unpacked
 from skein.operators.common import derive_once
 
 #: Characters before and after a span in which context words count, and most characters between two spans of a list.
@@ -82,8 +83,8 @@ def with_personal_data(docs: DataFrame, text_column: str = "text", keep: list[st
     column of ``docs`` named ``found`` is replaced; ``keep`` names the columns
     to return, all by default.
     """
-    kept = [f"`{c}`" for c in docs.columns if c != "found" and (keep is None or c in keep)]
-    text = F.col(f"`{text_column}`").cast("string")
+    kept = [c for c in docs.columns if c != "found" and (keep is None or c in keep)]
+    docs, text = docs.select(*packed(kept), F.col(f"`{text_column}`").cast("string").alias("text")), F.col("text")
     named = lambda k, part: F.lower(part).rlike(rf"\b({k.context})")
     matches, none = {}, F.array().cast("array<string>")
     for k in KINDS:
@@ -92,23 +93,24 @@ def with_personal_data(docs: DataFrame, text_column: str = "text", keep: list[st
         between = F.transform(F.split(text, k.pattern, -1), lambda p: F.struct(F.length(p).alias("gap"), named(k, F.substring(p, -NEAR, NEAR)).alias("before"), named(k, F.substring(p, 1, NEAR)).alias("after")))
         matches[f"_{k.name}"] = F.when(has, F.regexp_extract_all(text, F.lit(k.pattern), F.lit(0))).otherwise(none)
         matches[f"_{k.name}_between"] = F.when(has, between)
-    rows = derive_once(docs, kept, matches)
+    rows = derive_once(docs, carried(kept), matches)
     # Places are sums over all earlier matches; sums of 256 at a time keep texts with very many quick.
     steps = {f"_{k.name}_step": F.expr(f"zip_with(slice(_{k.name}_between, 1, size(_{k.name})), _{k.name}, (p, m) -> p.gap + char_length(m))") for k in KINDS}
     # One digit for each match, 1 if a context word is near, and a space before each list; then each list's answer for all of its matches.
     digits = "array_join(transform(_{0}, (m, i) -> concat(if(_{0}_between[i].gap > {1}, ' ', ''), if(_{0}_between[i].before or _{0}_between[i + 1].after, '1', '0'))), '')"
     steps |= {f"_{k.name}_near": F.expr(f"flatten(transform(split({digits.format(k.name, NEAR)}, ' '), x -> array_repeat(contains(x, '1'), char_length(x))))") for k in KINDS}
-    rows = derive_once(rows, [*kept, *matches], steps)
+    rows = derive_once(rows, [*carried(kept), *matches], steps)
     total = "aggregate({}, 0, (a, x) -> a + x)"
     sums = {f"_{k.name}_sum": F.expr(f"transform(sequence(0, size(_{k.name}) div 256), b -> {total.format(f'slice(_{k.name}_step, b * 256 + 1, 256)')})") for k in KINDS}
-    rows = derive_once(rows, [*kept, *matches, *steps], sums)
+    rows = derive_once(rows, [*carried(kept), *matches, *steps], sums)
     spans = []
     for order, k in enumerate(KINDS):
         before = f"{total.format(f'slice(_{k.name}_sum, 1, i div 256)')} + {total.format(f'slice(_{k.name}_step, (i div 256) * 256 + 1, i % 256)')}"
         placed = F.expr(f"transform(_{k.name}, (x, i) -> struct({before} + _{k.name}_between[i].gap as start, x as match, _{k.name}_near[i] as near))")
         spans.append((order, k, placed))
     found = F.flatten(F.array(*[_confirmed(order, k, placed) for order, k, placed in spans]))
-    return derive_once(rows, kept, {"found": F.transform(F.array_sort(found), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["score"].alias("score")))})
+    in_order = F.transform(F.array_sort(found), lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), s["score"].alias("score")))
+    return derive_once(rows, carried(kept), {"found": in_order}).select(*unpacked(kept), "found")
 
 
 def _confirmed(order: int, kind: Kind, placed: Column) -> Column:
@@ -121,17 +123,19 @@ def _confirmed(order: int, kind: Kind, placed: Column) -> Column:
 
 def masked(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """``docs`` with each span of personal data replaced by its kind, like ``<email>``; overlapping spans become one."""
-    text = F.col(f"`{text_column}`")
+    others = [c for c in docs.columns if c != text_column]
     join = """aggregate(found, cast(array() as array<struct<kind: string, start: int, end: int>>), (a, s) ->
         if(size(a) > 0 and s.start < a[size(a) - 1].end,
            concat(slice(a, 1, size(a) - 1), array(named_struct('kind', a[size(a) - 1].kind, 'start', a[size(a) - 1].start, 'end', greatest(a[size(a) - 1].end, s.end)))),
            concat(a, array(named_struct('kind', s.kind, 'start', s.start, 'end', s.end)))))"""
-    rows = with_personal_data(docs.withColumnRenamed("found", "_own"), text_column)
-    rows = derive_once(rows, [f"`{c}`" for c in rows.columns if c != "found"], {"_spans": F.expr(join)}).withColumnRenamed("_own", "found")
-    begin = F.expr("transform(_spans, (s, i) -> if(i = 0, 0, _spans[i - 1].end))")
-    pieces = F.zip_with("_spans", begin, lambda s, b: F.concat(F.substring(text, b + 1, s["start"] - b), F.lit("<"), s["kind"], F.lit(">")))
-    rest = F.substring(text, F.element_at("_spans", -1)["end"] + 1, F.length(text))
-    return rows.withColumn(text_column, F.when(F.size("_spans") > 0, F.concat(F.array_join(pieces, ""), rest)).otherwise(text)).drop("_spans")
+    rows = with_personal_data(docs.select(*packed(others), F.col(f"`{text_column}`").cast("string").alias("text")))
+    rows = derive_once(rows, [*carried(others), "text"], {"spans": F.expr(join)})
+    begin = F.expr("transform(spans, (s, i) -> if(i = 0, 0, spans[i - 1].end))")
+    pieces = F.zip_with("spans", begin, lambda s, b: F.concat(F.substring("text", b + 1, s["start"] - b), F.lit("<"), s["kind"], F.lit(">")))
+    rest = F.substring("text", F.element_at("spans", -1)["end"] + 1, F.length("text"))
+    text = F.when(F.size("spans") > 0, F.concat(F.array_join(pieces, ""), rest)).otherwise(F.col("text"))
+    own = dict(zip(others, unpacked(others)))
+    return rows.select(*(own.get(c, text.alias(c)) for c in docs.columns))
 
 
 def document_personal_data(spark, data_dir: str) -> DataFrame:

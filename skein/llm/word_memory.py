@@ -21,8 +21,8 @@ def ragged(flat: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
 class WordMemory:
     """``encode`` turns new words into a list of ids and a number for each."""
 
-    def __init__(self, encode: Callable[[list[str]], tuple[list[list[int]], list[float]]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], tuple[list[list[int]], list[float]]], remembered: int = REMEMBERED):
+        self.encode, self.remembered = encode, remembered
         self.forget()
 
     def forget(self) -> None:
@@ -31,7 +31,7 @@ class WordMemory:
     def look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All words' ids end to end, and for each word the number of its ids and its value."""
         distinct, first, back = np.unique(words.hash, return_index=True, return_inverse=True)
-        if len(self.word) > REMEMBERED:
+        if len(self.word) > self.remembered:
             self.forget()
         place = np.searchsorted(self.word, distinct)
         new = np.ones(len(distinct), bool)

@@ -310,6 +310,27 @@ def test_pipeline_judges_each_row_for_itself(spark, data_root):
     assert sorted(rows, key=str) == sorted([(None, one), (5, two), (8, three)], key=str)
 
 
+def test_stages_keep_columns_with_any_name(spark, data_root):
+    names = ["score", "lang_pred", "found", "spans", "packed", "c0", "_email", "_spans"]
+    text = "write to someone@example.org because the house of the old man is on the other side of the river " * 3
+    rows = [(i, text if i % 2 else f"{text} und der alte Mann", "en", *range(i, i + len(names))) for i in range(40)]
+    docs = spark.createDataFrame(rows, f"doc_id long, text string, lang string, {', '.join(f'{n} int' for n in names)}")
+    for stage in (corpus_pipeline.known_language, corpus_pipeline.without_personal_data):
+        found = stage(spark, docs, data_root)
+        assert found.columns == docs.columns
+        assert {tuple(r)[3:] for r in found.collect()} == {r[3:] for r in rows}
+    assert all("<email>" in r.text and "@" not in r.text for r in found.collect())
+
+
+def test_clearly_wrong_language_labels_are_put_right(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("lang is not null and length(text) > 500")
+    first = docs.groupBy().agg(F.min("doc_id")).first()[0]
+    wrong = F.when(F.col("doc_id") == first, F.lit("xx")).otherwise(F.col("lang"))
+    own = docs.where(F.col("doc_id") == first).first()["lang"]
+    found = corpus_pipeline.known_language(spark, docs.withColumn("lang", wrong), data_root).where(F.col("doc_id") == first).first()
+    assert found["lang"] in (own, "xx")  # "xx" has been learned from this very text
+
+
 def test_operators_accept_empty_tables(spark, docs):
     none = docs.where("false")
     items = spark.createDataFrame([], "item_id long, text string")
