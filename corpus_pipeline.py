@@ -16,20 +16,27 @@ from pyspark.sql import functions as F
 from skein.llm.contamination import find_items
 from skein.llm.language import fit_language_model, with_language
 from skein.llm.near_copies import near_copies
+from skein.llm.packing import packed, unpacked
 from skein.llm.personal_data import masked
 from skein.llm.pieces import with_pieces
 from skein.llm.storage import stored
 from skein.operators.common import lookup_join
 from skein.session import fresh_dir
 
+#: Score from which the language found in a text replaces its label.
+CLEAR = 0.99
+
 
 def _with_row(docs: DataFrame) -> DataFrame:
-    """``docs``, read from Parquet files, with ``_row``: a number that each row has alone and keeps whenever it is read."""
+    """``docs``, read from Parquet files, with ``_row``: a number that each row has alone and keeps whenever it is read.
+
+    The driver lists the files, as it does to read them.
+    """
     placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
     files = sorted(r[0] for r in placed.select("_file").distinct().collect())
     numbers = docs.sparkSession.createDataFrame(list(enumerate(files)), "_number long, _file string")
     row = F.shiftleft("_number", 40) + F.col("_index")
-    return placed.join(F.broadcast(numbers), "_file").select(*docs.columns, row.alias("_row"))
+    return lookup_join(placed, numbers, "_file", "inner").select(*docs.columns, row.alias("_row"))
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -38,9 +45,13 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that are in no language, having no letter, and name the language where it is missing."""
-    found = with_language(docs, fit_language_model(docs)).where("lang_pred is null or lang_pred <> 'und'")
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Drop documents that are in no language, having no letter; name the language where it is missing or clearly another."""
+    others = [c for c in docs.columns if c not in ("text", "lang")]
+    rows = docs.select(*packed(others), "text", "lang")
+    found = with_language(rows, fit_language_model(docs)).where("lang_pred is null or lang_pred <> 'und'")
+    language = F.when(F.col("score") >= CLEAR, F.col("lang_pred")).otherwise(F.coalesce("lang", "lang_pred")).alias("lang")
+    own = dict(zip(others, unpacked(others))) | {"text": F.col("text"), "lang": language}
+    return found.select(*(own[c] for c in docs.columns))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -61,7 +72,8 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
-    return masked(docs).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    found = masked(docs)
+    return found.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else found
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
