@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 PART = "part"
 _PARTS_PROPERTY = "skein.parts"
 
-#: Folders that this process wrote, oldest first, for each table and part.
-_written: dict[tuple[str, int | None], list[str]] = {}
+#: Folders that this process wrote, oldest first, for each table, part of a table or changelog.
+_written: dict[object, list[str]] = {}
 
 
 def quoted(name: str) -> str:
@@ -26,7 +26,8 @@ def quoted(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
-def _remove(spark: SparkSession, folder: str) -> None:
+def remove_written(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has written itself in this run."""
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
@@ -37,17 +38,17 @@ def _written_folder(df: DataFrame, base: str, by: list[str] | None = None) -> st
     try:
         df.write.parquet(folder, partitionBy=by)
     except Exception:
-        _remove(df.sparkSession, folder)
+        remove_written(df.sparkSession, folder)
         raise
     return folder
 
 
-def _now_at(spark: SparkSession, name: str, part: int | None, folder: str, keep: int) -> None:
-    """Note where the rows are now, and remove what lies more than ``keep`` versions back."""
-    folders = _written.setdefault((name, part), [])
+def now_at(spark: SparkSession, what: object, folder: str, keep: int) -> None:
+    """Note that the rows of ``what`` are now in ``folder``, just written, and remove what lies more than ``keep`` versions back."""
+    folders = _written.setdefault(what, [])
     folders.append(folder)
     while len(folders) > max(1, keep):
-        _remove(spark, folders.pop(0))
+        remove_written(spark, folders.pop(0))
 
 
 def _literal(text: str) -> str:
@@ -75,7 +76,7 @@ def replace_table(df: DataFrame, name: str, path: str | None = None, keep: int =
     else:
         spark.sql(f"DROP TABLE IF EXISTS {quoted(name)}")
         spark.catalog.createTable(name, path=folder, source="parquet", schema=df.schema)
-    _now_at(spark, name, None, folder, keep)
+    now_at(spark, name, folder, keep)
 
 
 def part_of(key: str, parts: int) -> Column:
@@ -127,4 +128,4 @@ def replace_parts(df: DataFrame, name: str, key: str, parts: list[int], keep: in
             spark.sql(f"ALTER TABLE {quoted(name)} ADD PARTITION ({PART} = {part}) LOCATION {place}")
         else:
             continue
-        _now_at(spark, name, part, f"{folder}/{PART}={part}", keep)
+        now_at(spark, (name, part), f"{folder}/{PART}={part}", keep)
