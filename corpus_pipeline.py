@@ -26,6 +26,14 @@ from skein.session import fresh_dir
 #: Score from which the language found in a text replaces its label.
 CLEAR = 0.99
 
+#: Bytes of rows that Spark hands to Python at once; texts can be long, and workers share an executor's memory.
+AT_ONCE = "4m"
+
+
+def _small_batches(spark: SparkSession) -> None:
+    """Set :data:`AT_ONCE` for this session; it holds when a stage's result is written."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", AT_ONCE)
+
 
 def _with_row(docs: DataFrame) -> DataFrame:
     """``docs``, read from Parquet files, with ``_row``: a number that each row has alone and keeps whenever it is read.
@@ -46,6 +54,7 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are in no language, having no letter; name the language where it is missing or clearly another."""
+    _small_batches(spark)
     others = [c for c in docs.columns if c not in ("text", "lang")]
     rows = docs.select(*packed(others), "text", "lang")
     found = with_language(rows, fit_language_model(docs)).where("lang_pred is null or lang_pred <> 'und'")
@@ -56,6 +65,7 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles: the first row of the smallest id."""
+    _small_batches(spark)
     rows = _with_row(docs)
     found = stored(near_copies(rows, "_row").select("_row", "component_id").join(rows.select("_row", "doc_id"), "_row"))
     order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
@@ -65,6 +75,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents with a passage that holds 80 % of a benchmark item's five-word shingles."""
+    _small_batches(spark)
     rows = _with_row(docs)
     found = find_items(rows, spark.read.parquet(f"{data_dir}/benchmark.parquet"), "_row")
     return _without(rows, found.where("n_hit > 0"))
@@ -78,6 +89,7 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def as_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The ids of each text's best segmentation; ``exact`` says that they decode to the text."""
+    _small_batches(spark)
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     found = with_pieces(docs, model, keep=["doc_id", "lang", "text"])
     return found.select("doc_id", "lang", F.col("segmentations")[0]["ids"].alias("ids"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
