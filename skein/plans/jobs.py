@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +34,8 @@ from skein.sinks import (
     write_per_window,
     write_text,
 )
-from skein.session import shared_dir, use_utc
-from skein.sinks.versions import PART
+from skein.session import fresh_dir, shared_dir, use_utc
+from skein.sinks.versions import PART, remove_written
 from skein.sources import read_landed_files, read_lines, read_query, read_table
 
 Lines = DataFrame | str | list
@@ -231,31 +230,32 @@ def enrich_listens_job(
     write flat bulk files; rejected lines of both parsers go to ``rejects_path``.
 
     The user dictionary is joined by broadcast when its measured size allows,
-    so listens are never shuffled.
+    so listens are never shuffled.  Listens are parsed once into a folder that all
+    outputs read and that goes when they are written; executors hold nothing.
     """
     use_utc(spark)
     user_lines = as_lines(spark, users_source)
-    listen_lines = as_lines(spark, listens_source)
-    users_df = L.users(user_lines)
-    # Parsed once and reused by the three listen sinks, then released.
-    listens_df = L.listens(listen_lines).persist(StorageLevel.MEMORY_AND_DISK)
     loc = (lambda name: f"{location}/{name}") if location else (lambda name: None)
+    replace_table(L.users(user_lines), users_table, loc("users"))
+    parsed_path = fresh_dir(spark, "parsed-listens")
     try:
-        replace_table(users_df, users_table, loc("users"))
+        parsed = L.parse_listens(as_lines(spark, listens_source))
+        parsed.select(*L.LISTEN_FIELDS, F.when(F.col("reason").isNotNull(), F.col("value")).alias("value"), "reason").write.parquet(parsed_path)
+        parsed = spark.read.parquet(parsed_path)
+        listens_df = L.accepted(parsed, L.LISTEN_FIELDS)
         append_table(listens_df, listens_table, loc("listens"))
         enriched = L.enrich_listens(listens_df, spark.table(users_table))
         nested, _ = Q.enforce_required(L.nest_listens(enriched), schemas.LISTENS_ENRICHED)
         nested, obs = _counted(nested, "enriched", enriched=F.count(F.lit(1)))
         append_table(nested, enriched_table, loc("enriched"))
         write_bulk_index(L.listen_documents(enriched), bulk_path)
+        if rejects_path:
+            refused = {"users": L.parse_users(user_lines), "listens": parsed}
+            rejects = [L.rejected(rows, ["value"]).withColumn("source", F.lit(source)) for source, rows in refused.items()]
+            rejects[0].unionByName(rejects[1]).write.mode("overwrite").parquet(rejects_path)
+        return dict(obs.get)
     finally:
-        listens_df.unpersist()
-    if rejects_path:
-        rejects = L.rejected(L.parse_users(user_lines), ["value"]).withColumn("source", F.lit("users")).unionByName(
-            L.rejected(L.parse_listens(listen_lines), ["value"]).withColumn("source", F.lit("listens"))
-        )
-        rejects.write.mode("overwrite").parquet(rejects_path)
-    return dict(obs.get)
+        remove_written(spark, parsed_path)
 
 
 def enrich_plays_job(spark: SparkSession, plays_table: str, users_table: str, bulk_path: str) -> None:
