@@ -3,7 +3,8 @@
 An ARC file begins with a record that says which version its header lines
 follow.  A header line gives a record's address, date, type and length; the
 converter derives WARC's identifiers, timestamps, record types and payload
-digests from them.  Of equal payloads one is kept whole, and the others are
+digests from them.  Broken records are told apart with their file and the
+reason, and do not touch their neighbours.  Of equal payloads one is kept whole, and the others are
 written as revisits that refer to it.
 """
 
@@ -13,7 +14,9 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -23,43 +26,83 @@ from pyspark.sql import functions as F
 from skein.llm.storage import stored
 from skein.operators.common import lookup_join
 
-#: Fields of a header line by ARC version; both end with the length.
-ARC_FIELDS = {
-    b"1": ("url", "ip", "date", "type", "length"),
-    b"2": ("url", "ip", "date", "type", "result", "checksum", "location", "offset", "filename", "length"),
-}
+#: What follows the address in a header line by ARC version; an address or a type may hold spaces, the date tells the fields apart.
+_FIELDS = {b"1": rb" (\S+) (\d{4,14}) ([^\n]*\S) (\d+)\r?\n", b"2": rb" (\S+) (\d{4,14}) ([^\n]*\S) \S+ \S+ \S+ \S+ \S+ (\d+)\r?\n"}
+ARC_HEADERS = {version: re.compile(rb"([A-Za-z][\w+.-]*:[^\n]*)" + fields) for version, fields in _FIELDS.items()}
+#: The next header line after broken bytes, which may run into it without a line feed.
+_NEXT_HEADERS = {version: re.compile(rb"(^[A-Za-z][\w+.-]*:[^\n]*|(?:https?|ftp|dns):(?:(?!https?:)[^\n])*)" + fields, re.M) for version, fields in _FIELDS.items()}
+_DESCRIPTION = re.compile(rb"filedesc://[^\n]* (\d+)\r?\n")
 #: Payload bytes of the records that go to Spark together.
 TOGETHER = 4 << 20
+_GZIP = b"\x1f\x8b\x08"
 _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_RECORD = "url string, ip string, date string, type string, http binary, payload binary, digest string"
+_RECORD = "file string, url string, ip string, date string, type string, http binary, payload binary, digest string, fault string"
+
+
+def unpacked(content: bytes) -> bytes:
+    """The bytes of an ARC file, which may be gzipped as a whole or record by record.
+
+    Of a damaged gzip member the part before the damage is kept, followed by a
+    line that is no header and so counts as a fault; reading goes on at the next
+    member.
+    """
+    if not content.startswith(_GZIP):
+        return content
+    parts, at = [], 0
+    while at >= 0:
+        member, rest = zlib.decompressobj(wbits=31), memoryview(content)[at:]
+        try:
+            while rest and not member.eof:
+                parts.append(member.decompress(rest[:TOGETHER]))
+                rest = rest[TOGETHER:]
+        except zlib.error:
+            pass
+        done = len(content) - len(rest) - len(member.unused_data) if member.eof else at + 1
+        if not member.eof:
+            parts.append(b"\n(damaged gzip member)\n")
+        at = content.find(_GZIP, done)
+    return b"".join(parts)
 
 
 def arc_records(content: bytes) -> Iterator[dict]:
     """The records of one ARC file: header fields, the HTTP header if there is one, and the payload.
 
-    Raises ValueError where a header line does not fit the file's version or
-    the file ends before a declared length.
+    A record that does not end where its length says, or bytes without a header
+    line, come as a row that has only a ``fault`` and, if known, an address.
+    Reading goes on at the next header line, so the neighbours of a broken
+    record are kept.  Nothing is read after an unknown version number.
     """
-    at, fields = 0, ARC_FIELDS[b"1"]
+    content = unpacked(content)
+    at, version = 0, b"1"
     while at < len(content):
-        end = content.find(b"\n", at)
-        line = content[at : end if end >= 0 else len(content)].strip(b"\r")
-        if not line:
+        if content[at] in b"\r\n":
             at += 1
             continue
-        describes = line.startswith(b"filedesc://")
-        parts = line.rsplit(b" ", 4 if describes else len(fields) - 1)
-        if describes and not parts[0].startswith(b"filedesc://") or len(parts) != (5 if describes else len(fields)) or not parts[-1].isdigit():
-            raise ValueError(f"no ARC header line at byte {at}: {line[:80]!r}")
-        begin, size = end + 1, int(parts[-1])
-        if end < 0 or begin + size > len(content):
-            raise ValueError(f"the ARC record at byte {at} is cut short")
-        block, at = content[begin : begin + size], begin + size
-        if describes:
-            fields = ARC_FIELDS[block.split(b" ", 1)[0]]
-            continue
-        head, gap, body = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
-        yield {k: v.decode("utf-8", "replace") for k, v in zip(fields, parts)} | {"http": head + gap, "payload": body}
+        described = _DESCRIPTION.match(content, at)
+        found = described or ARC_HEADERS[version].match(content, at)
+        if not found:
+            yield {"fault": f"no header line at byte {at}"}
+        else:
+            begin, end = found.end(), found.end() + int(found[found.re.groups])
+            if end <= len(content) and (content[end : end + 1] in (b"", b"\n", b"\r") or ARC_HEADERS[version].match(content, end)):
+                block, at = content[begin:end], end
+                if described:
+                    version = block.split(b" ", 1)[0]
+                    if version not in ARC_HEADERS:
+                        yield {"fault": f"unknown ARC version {version[:20].decode('utf-8', 'replace')!r}"}
+                        return
+                    continue
+                head, gap, body = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
+                fields = zip(("url", "ip", "date", "type"), found.groups())
+                yield {k: v.decode("utf-8", "replace") for k, v in fields} | {"http": head + gap, "payload": body}
+                continue
+            url = None if described else found[1].decode("utf-8", "replace")
+            yield {"url": url, "fault": f"the record at byte {at} does not end after its {end - begin} bytes"}
+            if described and content[begin : begin + 1] in ARC_HEADERS:
+                version = content[begin : begin + 1]
+            at = begin - 1
+        following = _NEXT_HEADERS[version].search(content, at + 1)
+        at = following.start() if following else len(content)
 
 
 def iso_date(arc_date: str) -> str:
@@ -84,16 +127,23 @@ def _batches(records: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBa
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def read_arc(archives: DataFrame, content_column: str = "content") -> DataFrame:
-    """One row for each record of ARC files given as binary values, such as those of Spark's ``binaryFile`` source; a null holds none."""
-    schema = pa.schema([(c, pa.binary() if c in ("http", "payload") else pa.string()) for c in ("url", "ip", "date", "type", "http", "payload", "digest")])
+def read_arc(archives: DataFrame, content_column: str = "content", name_column: str | None = None) -> DataFrame:
+    """One row for each record of ARC files given as binary values, such as those of Spark's ``binaryFile`` source; a null holds none.
+
+    Files may be gzipped.  Broken records have a ``fault`` that says what is
+    wrong, and no payload; ``file`` is the value of ``name_column``.
+    """
+    schema = pa.schema([(c, pa.binary() if c in ("http", "payload") else pa.string()) for c in ("file", "url", "ip", "date", "type", "http", "payload", "digest", "fault")])
+
+    def row(name: str | None, r: dict) -> dict:
+        return {"file": name} | r | ({} if "fault" in r else {"date": iso_date(r["date"]), "digest": hashlib.sha1(r["payload"]).hexdigest()})
 
     def records(batches):
-        contents = (x.as_py() for b in batches for x in b.column("content"))
-        found = (r for content in contents if content for r in arc_records(content))
-        yield from _batches((r | {"date": iso_date(r["date"]), "digest": hashlib.sha1(r["payload"]).hexdigest()} for r in found), schema)
+        files = ((name.as_py(), x.as_py()) for b in batches for name, x in zip(b.column("file"), b.column("content")))
+        yield from _batches((row(name, r) for name, content in files if content for r in arc_records(content)), schema)
 
-    return archives.select(F.col(content_column).alias("content")).mapInArrow(records, _RECORD)
+    name = F.col(name_column) if name_column else F.lit(None)
+    return archives.select(name.cast("string").alias("file"), F.col(content_column).alias("content")).mapInArrow(records, _RECORD)
 
 
 def _warc_record(r: dict) -> bytes:
@@ -113,7 +163,9 @@ def write_warc(records: DataFrame, path: str, latest: Column, least_bytes: int =
 
     Of records with equal payloads of ``least_bytes`` or more, the one with the
     largest ``latest`` is written whole and the others as revisits of it.
+    Records with a ``fault`` are left out.
     """
+    records = records.where("fault is null").drop("file", "fault")
     known = records.where(F.octet_length("payload") >= least_bytes).groupBy("digest").agg(F.max(F.struct(latest.alias("latest"), "url", "date")).alias("whole"), F.count("*").alias("n"))
     repeated = stored(known.where("n > 1").drop("n"))
     joined = lookup_join(records, repeated, "digest", max_broadcast_bytes=64 << 20)

@@ -3,6 +3,7 @@
 All texts, addresses, numbers and web pages below are made up for the tests.
 """
 
+import gzip
 import hashlib
 import os
 import random
@@ -277,8 +278,33 @@ def test_archives_of_both_versions_become_warc(spark):
     assert {i: (r["payload_bytes"], r["payload_digest"]) for i, r in found.items()} == {i: (len(b), hashlib.sha1(b).hexdigest()) for i, b in bodies.items()}
     assert {i: (r["record_type"], r["refers_to_url"]) for i, r in found.items() if i in (1, 4, 6)} == {1: ("revisit", "http://a.example/4"), 4: ("response", None), 6: ("response", None)}
     assert bytes(found[6]["payload"]) == bodies[6] and found[1]["payload"] is None and found[1]["date"] == "2024-01-02T03:04:05Z"
-    with pytest.raises(ValueError, match="cut short"):
-        list(archives.arc_records(one[:-20]))
+
+
+def arc_file(version, *pages):
+    """A made-up ARC file, as the list of its records' bytes."""
+    definition = b"%s 0 test\nURL IP-address Archive-date Content-type Archive-length\n" % version
+    more = b" 200 - - 0 a.arc" if version == b"2" else b""
+    records = [b"filedesc://a.arc 0.0.0.0 20240101000000 text/plain%s %d\n%s\n" % (more, len(definition), definition)]
+    return records + [b"http://a.example/%s 192.0.2.1 20240102030405 text/html; charset=utf-8%s %d\n%s\n" % (name, more, len(body), body) for name, body in pages]
+
+
+@pytest.mark.parametrize("version", [b"1", b"2"])
+@pytest.mark.parametrize("packed", ["plain", "whole", "by record"])
+def test_broken_archive_records_leave_their_neighbours(spark, version, packed):
+    records = arc_file(version, (b"a b", b"first\n\n" * 9), (b"cut", random.Random(1).randbytes(10_000)), (b"c", b""), (b"d", b"last"))
+    pack = {"plain": b"".join, "whole": lambda r: gzip.compress(b"".join(r)), "by record": lambda r: b"".join(map(gzip.compress, r))}[packed]
+    broken = [*records[:2], records[2][:5000], *records[3:]]
+    files = {"good": pack(records), "broken": pack(broken), "ends early": pack(records)[: -12 if packed == "by record" else -3], "unknown": pack(arc_file(b"7", (b"x", b"y"))), "other": pack([b"no archive"]), "empty": b"", "none": None}
+    if packed == "by record":  # the gzip member itself is cut, not its content
+        files["broken"] = pack(records[:2]) + gzip.compress(records[2])[:200] + pack(records[3:])
+    found = archives.read_arc(spark.createDataFrame(list(files.items()), "path string, content binary"), name_column="path").collect()
+    urls = {name: [r.url[17:] for r in found if r.file == name and not r.fault] for name in files}
+    faults = {name: [r.url and r.url[17:] for r in found if r.file == name and r.fault] for name in files}
+    assert urls["good"] == ["a b", "cut", "c", "d"] and not faults["good"]
+    assert urls["broken"] == ["a b", "c", "d"] and faults["broken"] == ["cut"]
+    assert faults["unknown"] == faults["other"] == [None] and not urls["unknown"] + urls["other"] + urls["empty"] + urls["none"]
+    assert urls["ends early"] == ["a b", "cut", "c", "d"][: 4 if packed == "whole" else 3] and len(faults["ends early"]) == 1
+    assert {r.type for r in found if r.url and not r.fault} == {"text/html; charset=utf-8"}
 
 
 def test_pipeline_keeps_clean_documents_and_their_columns(spark, data_root, docs):
