@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from skein.llm.words import mixed, split_words, window_hashes
 
-#: Bytes of text that are handled together; documents are dealt to blocks by a hash of their id.
+#: Bytes of text that are handled together; rows are dealt to blocks by a hash of id and text, so that no id fills a block.
 BLOCK_BYTES = 4 << 20
 
 #: Blocks whose names meet in one group.
@@ -88,9 +88,10 @@ class _Block:
         self.repeated_here = low < high
 
     def parts(self, hashes: np.ndarray) -> list[tuple[int, int, int]]:
-        """Bucket and range of sorted hashes: each bucket has a range of the top 32 bits."""
-        edges = np.searchsorted(hashes >> np.uint64(32), (np.arange(self.buckets + 1) * 2**32 // self.buckets).astype(np.uint64))
-        return [(b, int(lo), int(hi)) for b, (lo, hi) in enumerate(zip(edges[:-1], edges[1:])) if lo < hi]
+        """Bucket and range of sorted hashes, for each bucket that has any: the top 32 bits tell the bucket."""
+        bucket = (hashes >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)
+        start = np.flatnonzero(np.diff(bucket, prepend=np.uint64(2**64 - 1)))
+        return list(zip(bucket[start].tolist(), start.tolist(), [*start[1:].tolist(), len(hashes)]))
 
     def found(self, replies: pa.Table, step: int, hashes: np.ndarray) -> np.ndarray:
         """Which of the sorted hashes the other blocks' answers mark."""
@@ -179,7 +180,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     total = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(32, total // BLOCK_BYTES)
     buckets = max(32, blocks // BLOCKS_PER_BUCKET)
-    rows = rows.select("id", "text", F.coalesce("id", F.lit(_NO_ID)).alias("key"), F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
+    rows = rows.select("id", "text", F.coalesce("id", F.lit(_NO_ID)).alias("key"), F.pmod(F.xxhash64("id", "text"), F.lit(blocks)).alias("block"))
 
     def name_blocks(key: tuple, table: pa.Table) -> pa.Table:
         block = _Block(table, window, buckets)
