@@ -1,10 +1,14 @@
 """Score the quality of texts with random-indexing word vectors and a small network.
 
-Every word has a sparse random index vector.  A word's own vector is the sum of
-the index vectors of its neighbours over the whole corpus, so words used alike
-point alike.  A text is pooled to the mean and the spread of its words' vectors
-and the share of steps between words that do not change the vector.  A two-layer network learns quality from labelled texts, and a temperature fitted
-on labelled texts it has not seen turns its output into a probability.
+Every word has a sparse random index vector.  A word's vector is the sum of the
+index vectors of its neighbours over the whole corpus, so words used alike point
+alike.  Words share a fixed number of vectors by their hash: in a large
+vocabulary rare words take on the vector of a frequent one, in return for a model
+that fits every worker.  A text is pooled to the mean and the spread of its
+words' vectors and the share of steps between words that do not change the
+vector.  A two-layer network learns quality from labelled texts, and a
+temperature fitted on labelled texts it has not seen turns its output into a
+probability.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +29,8 @@ from skein.llm.words import LETTER_OR_DIGIT, NOT_SPACE, slices, split_words
 VECTORS, WIDTH = 1 << 14, 32
 #: Neighbours on each side that shape a word's vector.
 REACH = 2
-#: The matrix of vectors is summed in this many parts.
-PARTS = 32
+#: The matrix of vectors is summed in this many parts, in a tree: so many shares meet at a time, on so many levels.
+PARTS, MEETING, LEVELS = 32, 128, 3
 HIDDEN = 32
 
 
@@ -48,22 +53,29 @@ def _neighbour_sums(batches):
             for word, other in ((slot[k:][near], spread[:-k][near]), (slot[:-k][near], spread[k:][near])):
                 for shift in (8, 20):  # each index vector has two numbers that are not 0
                     total += np.bincount(word * WIDTH + (other >> shift) % WIDTH, 1.0 - 2 * (other >> (shift + 6) & 1), VECTORS * WIDTH)
-    yield pa.record_batch({"part": pa.array(range(PARTS), pa.int32()), "sums": pa.array([x.tobytes() for x in np.split(total, PARTS)], pa.binary())})
+    task = TaskContext.get().partitionId()
+    yield pa.record_batch({"part": pa.array(range(PARTS), pa.int32()), "share": pa.array([task] * PARTS, pa.int32()), "sums": pa.array([x.tobytes() for x in np.split(total, PARTS)], pa.binary())})
 
 
 def _add_up(key: tuple, table: pa.Table) -> pa.Table:
     total = sum(np.frombuffer(x.as_py(), np.float64) for x in table.column("sums"))
-    return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), "sums": pa.array([total.tobytes()], pa.binary())})
+    return pa.table({"part": pa.array([key[0].as_py()], pa.int32()), "share": pa.array([key[1].as_py()], pa.int32()), "sums": pa.array([total.tobytes()], pa.binary())})
 
 
 def word_vectors(docs: DataFrame, text_column: str = "text") -> np.ndarray:
-    """Unit vectors of all words, from all texts; the result has the same size whatever the corpus."""
+    """Unit vectors of all words, from all texts; the result has the same size whatever the corpus.
+
+    No task adds up more than ``MEETING`` shares of a part, for as many tasks as
+    ``MEETING ** LEVELS``; beyond that, the driver adds up the rest.
+    """
     texts = docs.select(F.col(text_column).cast("string").alias("text"))
-    shape = "part int, sums binary"
-    parts = texts.mapInArrow(_neighbour_sums, shape).groupBy("part").applyInArrow(_add_up, shape).collect()
+    shape = "part int, share int, sums binary"
+    sums = texts.mapInArrow(_neighbour_sums, shape)
+    for _ in range(LEVELS):
+        sums = sums.withColumn("share", F.floor(F.col("share") / MEETING).cast("int")).groupBy("part", "share").applyInArrow(_add_up, shape)
     total = np.zeros((PARTS, VECTORS * WIDTH // PARTS))
-    for row in parts:
-        total[row["part"]] = np.frombuffer(row["sums"], np.float64)
+    for row in sums.collect():
+        total[row["part"]] += np.frombuffer(row["sums"], np.float64)
     vectors = total.reshape(VECTORS, WIDTH)
     return (vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 

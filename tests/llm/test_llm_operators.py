@@ -280,6 +280,29 @@ def test_archives_of_both_versions_become_warc(spark):
     assert bytes(found[6]["payload"]) == bodies[6] and found[1]["payload"] is None and found[1]["date"] == "2024-01-02T03:04:05Z"
 
 
+def test_repeats_in_rows_that_share_an_id_or_have_none(spark):
+    """Such rows are one document, wherever they are dealt to; those without an id come last."""
+    passage = " ".join(f"p{k}" for k in range(60))
+    rows = [(None, f"{passage} n{k}") for k in range(40)] + [(3, f"{passage} x{k}") for k in range(40)]
+    found = repeats.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in found) == [(0, 61, 60)] * 40 + [(3, 61, 0)] * 40
+
+
+def test_hashes_fall_into_the_buckets_that_they_need():
+    block = object.__new__(repeats._Block)
+    block.buckets = 3_000_000
+    hashes = np.sort(np.random.Generator(np.random.PCG64(3)).integers(0, 2**64, 5000, np.uint64))
+    parts = block.parts(hashes)
+    assert [i for _, lo, hi in parts for i in range(lo, hi)] == list(range(5000))
+    assert [b for b, lo, hi in parts for _ in range(lo, hi)] == [(int(h) >> 32) * 3_000_000 >> 32 for h in hashes]
+    assert len({b for b, _, _ in parts}) == len(parts) and block.parts(hashes[:0]) == []
+
+
+def test_word_vectors_do_not_depend_on_how_texts_are_dealt(spark, docs):
+    one, many = (quality.word_vectors(docs.repartition(n)) for n in (1, 150))
+    assert np.abs(one - many).max() < 1e-6 and np.abs(one).max() > 0
+
+
 def arc_file(version, *pages):
     """A made-up ARC file, as the list of its records' bytes."""
     definition = b"%s 0 test\nURL IP-address Archive-date Content-type Archive-length\n" % version
