@@ -21,8 +21,9 @@ def assign_windows(df: DataFrame, size: str, ts: str = "ts") -> DataFrame:
 
     Rows without a time get no window (NULL bounds).
     """
-    w = F.window(F.col(ts), size)
-    return df.withColumn("window_start", w.start).withColumn("window_end", w.end)
+    w = F.window(F.coalesce(F.col(ts), F.timestamp_seconds(F.lit(0))), size)  # rows whose time is null would be dropped
+    bound = lambda side: F.when(F.col(ts).isNotNull(), side)
+    return df.withColumn("window_start", bound(w.start)).withColumn("window_end", bound(w.end))
 
 
 def count_per_window(df: DataFrame, size: str, keys: list[str], out: str, ts: str = "ts") -> DataFrame:

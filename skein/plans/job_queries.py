@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from skein import schemas
-from skein.operators import listening as L
 from skein.plans import jobs, listening
 from skein.session import fresh_dir, fresh_name, use_utc
 from skein.sinks.files import BULK_ACTION
@@ -149,15 +148,10 @@ def _window_bounds(label: F.Column) -> list[F.Column]:
 
 
 def listen_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-user 10-minute window counts of the listen report.
-
-    The job writes one folder per window; the counts are returned from the
-    same computation rather than by listing every window folder again.
-    """
+    """Per-user 10-minute window counts of the listen report, as the job stored them."""
     work = fresh_dir(spark, "listen_report")
-    listens = _lines(spark, data_dir, "listen_lines")
-    jobs.listen_report_job(spark, _lines(spark, data_dir, "user_lines"), listens, work)
-    return jobs.listen_report_windows(L.parse_listens_lenient(listens))
+    jobs.listen_report_job(spark, _lines(spark, data_dir, "user_lines"), _lines(spark, data_dir, "listen_lines"), work)
+    return spark.read.parquet(f"{work}/listenCounts")
 
 
 def _read_counts(spark: SparkSession, path: str) -> DataFrame:

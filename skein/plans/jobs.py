@@ -20,7 +20,7 @@ from skein.operators import listening as L, messages as M, quality as Q, text as
 from skein.operators import artists as A, cells as C, listening_stats as S, similarity
 from skein.operators.common import lookup_join
 from skein.operators.rawfiles import typed_lines
-from skein.operators.windows import listens_per_window
+from skein.operators.windows import listens_per_window, with_event_time
 from skein.sinks import (
     append_table,
     create_divided_table,
@@ -271,14 +271,16 @@ def enrich_plays_job(spark: SparkSession, plays_table: str, users_table: str, bu
 
 def listen_report_windows(lenient_listens: DataFrame) -> DataFrame:
     """Per-user 10-minute counts of leniently parsed listens with a valid time."""
-    timed = lenient_listens.withColumn("ts", iso_instant(F.col("ts")))
-    return listens_per_window(timed)
+    return listens_per_window(with_event_time(lenient_listens, "ts"))
 
 
 def listen_report_job(spark: SparkSession, profiles_source: Lines, listens_source: Lines, output: str) -> dict:
     """Lenient dumps of listens and profiles, listen-profile join lines, and
     per-user 10-minute counts in one folder per window (one file each).
-    Listens without a valid time are left out of the windows and counted."""
+    Listens without a valid time are left out of the windows and counted.
+
+    The counts are computed once, into the table ``listenCounts`` beside the
+    window folders, which are written from it."""
     use_utc(spark)
     listens_df = L.parse_listens_lenient(as_lines(spark, listens_source))
     profiles_df = L.parse_profiles_lenient(as_lines(spark, profiles_source))
@@ -289,7 +291,8 @@ def listen_report_job(spark: SparkSession, profiles_source: Lines, listens_sourc
     counted, obs = _counted(
         listens_df, "windows", without_time=F.count_if(iso_instant(F.col("ts")).isNull())
     )
-    counts = listen_report_windows(counted)
+    listen_report_windows(counted).write.mode("overwrite").parquet(f"{output}/listenCounts")
+    counts = spark.read.parquet(f"{output}/listenCounts")
     lines = counts.select("window_start", "window_end", F.format_string("%s %d", "user_id", "listens").alias("value"))
     write_per_window(lines, f"{output}/listenWindow", shards=1)
     return dict(obs.get)

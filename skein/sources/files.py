@@ -75,7 +75,8 @@ def read_messages(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Newline-delimited JSON of mixed shapes, kept as raw text with its keys.
 
     No schema inference pass: ``keys`` holds the top-level member names, or
-    NULL when the line is not a JSON object.
+    NULL when the line is not a JSON object.  Objects with repeated keys need
+    the session settings of :func:`skein.session.use_utc`.
     """
     lines = read_lines(spark, path)
     members = as_object(parse("value"))

@@ -71,6 +71,8 @@ def test_per_window_folders(spark, scratch_dir):
                        "window=20090505T230000-20090505T231000"]
     for f in folders:
         assert len(glob.glob(f"{scratch_dir}/listenWindow/{f}/part-*")) == 1
+    stored = spark.read.parquet(f"{scratch_dir}/listenCounts").orderBy("window_start").collect()
+    assert [(r.window_start.strftime("%d %H:%M"), r.user_id, r.listens) for r in stored] == [("04 23:00", "u1", 2), ("04 23:10", "u1", 1), ("05 23:00", "u1", 1)]
     listen_dump = spark.read.text(f"{scratch_dir}/listens").collect()
     assert any(r.value.startswith("Listen{userId='u1', timestamp='soon'") for r in listen_dump)
 
