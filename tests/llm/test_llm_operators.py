@@ -238,6 +238,13 @@ def test_other_segmentations_equal_enumeration(vocabulary):
         assert {encoder.decode(w["ids"]) for w in ways} == {text}
 
 
+def test_likeliest_segmentation_and_its_lead_equal_the_search(vocabulary):
+    for text in [" the", " understanding", "x", "\n", " \u65e5\u672c\u8a9e", "\u00e9\u2581\u00fc", "aaaaaaaa", " " * 30 + "a", "\U0001f642", " international's", "0123456789" * 4]:
+        (score, ids), *second = vocabulary.segmentations(text, 2)
+        found, lead = vocabulary.likeliest(text)
+        assert found == ids and np.isclose(lead, score - second[0][0] if second else np.inf, atol=2e-6)
+
+
 def test_nearest_vectors_with_ties_and_odd_rows(spark):
     draw = np.random.default_rng(2)
     rows = [(i, [float(x) for x in draw.normal(size=6)]) for i in range(300)]
