@@ -50,7 +50,7 @@ def tables(tmp_path_factory):
     ]
     draw.shuffle(texts)
     docs = dict(zip(draw.sample(range(-5, 500), len(texts)), texts))
-    items = dict(enumerate([" ".join(question), " ".join(question[9:21]).upper(), "two, WORDS!", "one", "not here at all", "", None, "?!", " ".join(passage[5:30])], 7))
+    items = dict(enumerate([" ".join(question), " ".join(question[9:21]).replace("w", "W"), "two, WORDS!", "one", "not here at all", "", None, "?!", " ".join(passage[5:30])], 7))
     vectors = {i: [round(draw.gauss(0, 1), 2) for _ in range(8)] for i in range(0, 400, 5)} | {3: None, 50: [0.5] * 8, 51: [0.5] * 8, 52: [0.5] * 8}
     folder = tmp_path_factory.mktemp("tables")
     for name, key, value, rows, kind in (("documents", "doc_id", "text", docs, pa.string()), ("benchmark", "item_id", "text", items, pa.string()), ("embeddings", "vec_id", "embedding", vectors, pa.list_(pa.float32()))):
