@@ -30,14 +30,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skein.llm.scored import with_text_columns
-from skein.llm.word_memory import REMEMBERED, WordMemory, ragged
+from skein.llm.word_memory import WordMemory, ragged
 from skein.llm.words import LETTER, Words, hash_ranges, slices, text_bytes
 
 #: How much worse than the worst piece a character is that only bytes can spell.
 BYTES_COST = 10.0
-#: Words remembered where only the model's own segmentation is asked for.
+#: Words that a worker remembers; several workers share an executor's memory.
 FEW = 400_000
+#: Segmentations of each text in a corpus: the model's own and the likeliest others, to train with more than one.
+WAYS = 8
 _SPACE, _LINE = 0x20, 0x0A
+_CHANGES = pa.list_(pa.struct([("at", pa.int32()), ("instead_of", pa.int32()), ("ids", pa.list_(pa.int32()))]))
+#: Multiplier of the hashes of pieces, and words of one length that are worked on at once.
+_BASE, _AT_ONCE = np.uint64(0x9E3779B97F4A7C15), 4096
+
+
+def _characters(words: list[str], size: int) -> np.ndarray:
+    """The first, second and further characters of words of ``size`` characters."""
+    return np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).reshape(len(words), size).T.astype(np.uint64) + np.uint64(1)
 
 
 @dataclass
@@ -55,6 +65,7 @@ class Vocabulary:
     model: bytes
     #: Id and score of every piece, and nothing for the beginnings of pieces that are none.
     known: dict[str, tuple[int, float] | None] = field(init=False)
+    hashed: list | None = field(init=False, default=None)
 
     def __post_init__(self) -> None:
         self.known = {piece[:n]: None for piece in self.scores for n in range(1, len(piece))} | self.scores
@@ -152,7 +163,67 @@ class Vocabulary:
             at = start[at]
             if ids[-1] < 0:
                 ids[-1:] = [self.byte_ids[b] for b in reversed(text[at].encode())]
-        return ids[::-1], round(gap, 6)  # equal gaps stay equal
+        return ids[::-1], float(np.round(gap, 6))  # equal gaps stay equal
+
+    def likeliest_of(self, words: list[str]) -> list[tuple[list[int], float]]:
+        """What :meth:`likeliest` gives for each word; many words of one length take each step together."""
+        sizes, out = np.array([len(w) for w in words], np.int64), [None] * len(words)
+        for size in np.unique(sizes).tolist():
+            own = np.flatnonzero(sizes == size)
+            for at in range(0, len(own), _AT_ONCE):
+                some = own[at : at + _AT_ONCE].tolist()
+                few = len(some) < 4 * size
+                found = [None] * len(some) if few else self._likeliest_of_size([words[i] for i in some], size)
+                for i, ways in zip(some, found):
+                    out[i] = ways or self.likeliest(words[i])
+        return out
+
+    def _by_size(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Sorted hashes of the pieces of each length, with their ids and scores."""
+        if self.hashed is None:
+            self.hashed = []
+            for size in range(1, max(map(len, self.scores)) + 1):
+                own = [p for p in self.scores if len(p) == size]
+                hashes = np.zeros(len(own), np.uint64)
+                for c in _characters(own, size):
+                    hashes = hashes * _BASE + c
+                order = np.argsort(hashes)
+                ids, scores = np.array([self.scores[p][0] for p in own], np.int32), np.array([self.scores[p][1] for p in own], float)
+                self.hashed.append((hashes[order], ids[order], scores[order]))
+        return self.hashed
+
+    def _likeliest_of_size(self, words: list[str], size: int) -> list[tuple[list[int], float] | None]:
+        """The same for words of ``size`` characters, all at once; nothing for those that need bytes."""
+        chars, n = _characters(words, size), len(words)
+        hashes, arcs = np.zeros((size, n), np.uint64), []
+        for length, (known, ids, scores) in enumerate(self._by_size()[:size], 1):
+            hashes = hashes[: size - length + 1] * _BASE + chars[length - 1 :]
+            place = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
+            found = known[place] == hashes if len(known) else np.zeros(hashes.shape, bool)
+            none = self.worst if length == 1 else -np.inf
+            arcs.append((found.any(1), np.where(found, scores[place], none), np.where(found, ids[place], -1)) if found.any() else (found.any(1), np.full(hashes.shape, none), np.full(hashes.shape, -1, np.int32)))
+        best, second = np.full((size + 1, n), -np.inf), np.full((size + 1, n), -np.inf)
+        step, piece = np.ones((size + 1, n), np.int64), np.full((size + 1, n), -1, np.int32)
+        best[0] = 0.0
+        for end in range(1, size + 1):
+            for length in range(min(end, len(arcs)), 0, -1):
+                some, scores, ids = arcs[length - 1]
+                at = end - length
+                if length > 1 and not some[at]:
+                    continue
+                score = best[at] + scores[at]
+                better = score >= best[end]
+                second[end] = np.where(better, best[end], np.maximum(second[end], score))
+                best[end] = np.maximum(best[end], score)
+                step[end][better], piece[end][better] = length, ids[at][better]
+        each, at, gap, path = np.arange(n), np.full(n, size), np.full(n, np.inf), []
+        while at.any():
+            gap = np.where(at > 0, np.minimum(gap, best[at, each] - second[at, each]), gap)
+            path.append(np.where(at > 0, piece[at, each], -2))
+            at = np.where(at > 0, at - step[at, each], 0)
+        pieces = np.array(path[::-1]).T
+        first, spelled = (pieces == -2).sum(1).tolist(), (pieces == -1).any(1).tolist()
+        return [None if b else (ids[k:], g) for ids, k, b, g in zip(pieces.tolist(), first, spelled, np.round(gap, 6).tolist())]
 
     def segmentations(self, text: str, n: int) -> list[tuple[float, list[int]]]:
         """The ``n`` segmentations with the highest scores, best first; fewer if there are no more."""
@@ -206,8 +277,7 @@ class PieceEncoder:
 
         self.vocabulary, self.n_best = vocabulary, n_best
         self.model = SentencePieceProcessor(model_proto=vocabulary.model)
-        remembered = REMEMBERED if n_best > 1 else FEW  # the model's own pieces are quickly found again
-        self.memory, self.likelier = WordMemory(self._encode_words, remembered), WordMemory(self._likeliest, remembered)
+        self.memory, self.likelier = WordMemory(self._encode_words, FEW), WordMemory(self._likeliest, FEW)
         self.unlike: dict[str, tuple[list[int], float]] = {}
         self.few = lru_cache(maxsize=10_000)(vocabulary.segmentations)
         self.size, self.scores = np.array([len(b) for b in vocabulary.spelled]), vocabulary.id_scores()
@@ -225,7 +295,7 @@ class PieceEncoder:
             own[i] = self.vocabulary.joined(words[i])
         if self.n_best == 1:
             return own, [0.0] * len(own)
-        likeliest = [self.vocabulary.likeliest(w) for w in words]
+        likeliest = self.vocabulary.likeliest_of(words)
         self.unlike = {w: found for w, x, found in zip(words, own, likeliest) if found[0] != x}  # asked for next
         return own, [-1.0 if w in self.unlike else gap for w, (_, gap) in zip(words, likeliest)]
 
@@ -263,23 +333,28 @@ class PieceEncoder:
             own, top = ways[0]["ids"], likeliest[place[lo] : place[hi]]
             lead = self.scores[top].sum() - self.scores[own].sum()
             likely = [{"behind": 0.0, "ids": top}, *self._other_ways(words, place, gap, lo, hi, top, self.n_best)]
-            ways += [{"behind": w["behind"] - lead, "ids": w["ids"]} for w in likely if not np.array_equal(w["ids"], own)][: self.n_best - 1]
+            ways += [w | {"behind": w["behind"] - lead} for w in likely if not np.array_equal(w["ids"], own)][: self.n_best - 1]
         return out
 
     def _other_ways(self, words: Words, place: np.ndarray, gap: np.ndarray, lo: int, hi: int, own: np.ndarray, n_best: int) -> list[dict]:
         """The segmentations that follow the likeliest, ``own``: only the ``n_best - 1`` words with the closest alternatives can differ in them."""
         close = lo + (np.argpartition(gap[lo:hi], n_best - 2)[: n_best - 1] if hi - lo >= n_best else np.arange(hi - lo))
+        close = close[gap[close] < np.inf]
         ways: list[tuple[float, tuple]] = [(0.0, ())]
-        for w in sorted(close[gap[close] < np.inf].tolist()):
+        for w in close[np.lexsort((close, gap[close]))].tolist():
+            if len(ways) == n_best and gap[w] >= ways[-1][0]:
+                break  # neither this word nor the later ones have a way that is close enough
             (top, _), *others = self.few(words.data[words.start[w] : words.end[w]].tobytes().decode(), n_best)
-            ways = sorted([*ways, *((b + top - s, (*changes, (w, i))) for b, changes in ways for s, i in others)], key=lambda x: x[0])[:n_best]
+            limit = ways[-1][0] if len(ways) == n_best else np.inf
+            ways = sorted([*ways, *((b + top - s, (*changes, (w, i))) for s, i in others if top - s < limit for b, changes in ways if b + top - s < limit)], key=lambda x: x[0])[:n_best]
         out = []
         for behind, changes in ways[1:]:
-            parts, at = [], place[lo]
+            parts, at, changes = [], place[lo], sorted(changes, key=lambda x: x[0])
             for w, i in changes:
                 parts += [own[at - place[lo] : place[w] - place[lo]], np.array(i, np.int32)]
                 at = place[w + 1]
-            out.append({"behind": behind, "ids": np.concatenate([*parts, own[at - place[lo] :]])})
+            changed = [{"at": int(place[w] - place[lo]), "instead_of": int(place[w + 1] - place[w]), "ids": i} for w, i in changes]
+            out.append({"behind": behind, "ids": np.concatenate([*parts, own[at - place[lo] :]]), "changes": changed})
         return out
 
     def decode(self, ids: np.ndarray) -> str:
@@ -322,7 +397,9 @@ def with_pieces(docs: DataFrame, model_path: str, text_column: str = "text", n_b
 
     The first is the model's own; the likeliest others follow.  Each has
     ``ids`` and ``behind``, how far its log-probability is below the first
-    one's; it is negative for a likelier one.  More than one takes a pass over
+    one's; it is negative for a likelier one.  Only the model's own and the
+    likeliest have all their ``ids``.  The others differ from the likeliest in a
+    few words and have these ``changes``; :func:`whole_ids` puts them in.  More than one takes a pass over
     all texts before, which counts the pieces.  As the model asks, a text that
     is not empty starts with an added space, which decoding takes off.  Null
     texts count as empty ones.  Every text decodes to itself.
@@ -336,15 +413,30 @@ def with_pieces(docs: DataFrame, model_path: str, text_column: str = "text", n_b
         encoder = _encoder(shared, n_best)
         ways = encoder.encode(texts)
         flat = [w for text in ways for w in text]
-        ids = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(w["ids"]) for w in flat)]), pa.int32()), pa.array(np.concatenate([w["ids"] for w in flat]), pa.int32()))
-        each = pa.StructArray.from_arrays([pa.array([w["behind"] for w in flat], pa.float64()), ids], ["behind", "ids"])
+        whole = [None if "changes" in w else w["ids"] for w in flat]
+        sizes = np.cumsum([0, *(0 if ids is None else len(ids) for ids in whole)])
+        ids = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate([i for i in whole if i is not None]), pa.int32()), mask=pa.array([i is None for i in whole]))
+        changes = pa.array([w.get("changes") for w in flat], _CHANGES)
+        each = pa.StructArray.from_arrays([pa.array([w["behind"] for w in flat], pa.float64()), ids, changes], ["behind", "ids", "changes"])
         return [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ways)]), pa.int32()), each), pa.array([encoder.decode(text[0]["ids"]) for text in ways], pa.string())]
 
-    return with_text_columns(docs, text_column, "segmentations array<struct<behind: double, ids: array<int>>>, decoded string", compute, keep)
+    return with_text_columns(docs, text_column, "segmentations array<struct<behind: double, ids: array<int>, changes: array<struct<at: int, instead_of: int, ids: array<int>>>>>, decoded string", compute, keep)
+
+
+def whole_ids(segmentations: list) -> list[list[int]]:
+    """All ids of each of a text's ``segmentations``, as :func:`with_pieces` gives them."""
+    likeliest = min((s for s in segmentations if s["ids"] is not None), key=lambda s: s["behind"])["ids"]
+    out = []
+    for way in segmentations:
+        ids = list(likeliest if way["ids"] is None else way["ids"])
+        for change in reversed(way["changes"] or []):
+            ids[change["at"] : change["at"] + change["instead_of"]] = change["ids"]
+        out.append(ids)
+    return out
 
 
 def document_pieces(spark, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The model's segmentation of every document and the likeliest other one, the first one's length, and a digest of the text it decodes to."""
+    """The model's segmentation of every document and the likeliest others, :data:`WAYS` in all, the first one's length, and a digest of the text it decodes to."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    found = with_pieces(spark.read.parquet(f"{data_dir}/documents.parquet"), model, n_best=2, keep=["doc_id"])
+    found = with_pieces(spark.read.parquet(f"{data_dir}/documents.parquet"), model, n_best=WAYS, keep=["doc_id"])
     return found.select("doc_id", F.size(F.col("segmentations")[0]["ids"]).cast("long").alias("n_pieces"), "segmentations", F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -245,6 +245,23 @@ def test_likeliest_segmentation_and_its_lead_equal_the_search(vocabulary):
         assert found == ids and np.isclose(lead, score - second[0][0] if second else np.inf, atol=2e-6)
 
 
+def test_words_of_one_length_together_give_the_same(vocabulary):
+    draw = random.Random(8)
+    words = [" " + "".join(draw.choice("aeinorst\u00e9\u65e5\U0001f642") for _ in range(n)) for n in (1, 2, 5, 9) for _ in range(60)] + ["x", " " * 30]
+    assert vocabulary.likeliest_of(words) == [vocabulary.likeliest(w) for w in words]
+
+
+def test_corpus_texts_get_many_segmentations(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    long = {r[0] for r in docs.where("length(text) > 200").select("doc_id").collect()}
+    rows = pieces.document_pieces(spark, f"{data_root}/sf0.001").collect()
+    found = {r["doc_id"]: pieces.whole_ids(r["segmentations"]) for r in rows}
+    assert long and all(len(set(map(tuple, found[i]))) == 8 for i in long)
+    encoder = pieces.PieceEncoder(pieces.Vocabulary.read(f"{TOKENIZERS}/piece_bpe_32k.model"))
+    texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
+    assert all(encoder.decode(np.array(ids, int)) == texts[i] for i, ways in found.items() for ids in ways)
+
+
 def test_nearest_vectors_with_ties_and_odd_rows(spark):
     draw = np.random.default_rng(2)
     rows = [(i, [float(x) for x in draw.normal(size=6)]) for i in range(300)]
