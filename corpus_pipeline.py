@@ -18,7 +18,7 @@ from skein.llm.language import fit_language_model, with_language
 from skein.llm.near_copies import near_copies
 from skein.llm.packing import packed, unpacked
 from skein.llm.personal_data import masked
-from skein.llm.pieces import with_pieces
+from skein.llm.pieces import WAYS, with_pieces
 from skein.llm.storage import stored
 from skein.operators.common import lookup_join
 from skein.session import fresh_dir
@@ -88,11 +88,11 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def as_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The ids of each text's best segmentation; ``exact`` says that they decode to the text."""
+    """The ids of each text in the model's own segmentation; ``segmentations`` has the likeliest others too, to train with; ``exact`` says that the ids decode to the text."""
     _small_batches(spark)
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    found = with_pieces(docs, model, keep=["doc_id", "lang", "text"])
-    return found.select("doc_id", "lang", F.col("segmentations")[0]["ids"].alias("ids"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
+    found = with_pieces(docs, model, n_best=WAYS, keep=["doc_id", "lang", "text"])
+    return found.select("doc_id", "lang", F.col("segmentations")[0]["ids"].alias("ids"), "segmentations", (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
 
 
 STAGES = [

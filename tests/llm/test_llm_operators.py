@@ -260,6 +260,7 @@ def test_corpus_texts_get_many_segmentations(spark, data_root):
     encoder = pieces.PieceEncoder(pieces.Vocabulary.read(f"{TOKENIZERS}/piece_bpe_32k.model"))
     texts = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
     assert all(encoder.decode(np.array(ids, int)) == texts[i] for i, ways in found.items() for ids in ways)
+    assert {r["doc_id"]: pieces.whole_ids(r["segmentations"]) for r in corpus_pipeline.as_pieces(spark, docs, "").collect()} == found
 
 
 def test_nearest_vectors_with_ties_and_odd_rows(spark):
