@@ -112,7 +112,11 @@ def ingest_stream(stream: DataFrame, kind: str, output: str, checkpoint: str) ->
 BATCHES_PER_EPOCH = 20
 
 
-def running_counts(aggregate: DataFrame, keys: list[str], changelog: str, checkpoint: str) -> None:
+#: Parts of the state where keys are few: every batch saves each part, however little it holds.
+FEW_PARTS = 8
+
+
+def running_counts(aggregate: DataFrame, keys: list[str], changelog: str, checkpoint: str, parts: int | None = None) -> None:
     """Maintain a streaming aggregate, one row for each of ``keys``, as a changelog table.
 
     Each micro-batch writes the rows whose value changed (update mode) to
@@ -120,7 +124,8 @@ def running_counts(aggregate: DataFrame, keys: list[str], changelog: str, checkp
     after a restart overwrites its own output.  The first batch of an epoch holds the
     current value of every key, so earlier epochs are never read again; those begun by
     this process are removed, but for the last.  State and progress live in
-    ``checkpoint``.  Read the current values with :func:`current_counts`.
+    ``checkpoint``.  Read the current values with :func:`current_counts`.  The state
+    is divided into ``parts``, or as many as the session shuffles into; the first run decides.
     """
     spark = aggregate.sparkSession
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE_PROVIDER)
@@ -134,7 +139,12 @@ def running_counts(aggregate: DataFrame, keys: list[str], changelog: str, checkp
         if not place:
             now_at(spark, changelog, folder, keep=2)
 
-    _run(aggregate.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", str(parts or usual))
+        _run(aggregate.writeStream.outputMode("update").foreachBatch(write), checkpoint)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
 
 
 def _epoch(spark: SparkSession, changelog: str, epoch: int) -> DataFrame:
@@ -173,7 +183,7 @@ def word_count_stream(stream: DataFrame, changelog: str, checkpoint: str) -> Non
 def message_type_stream(stream: DataFrame, changelog: str, checkpoint: str) -> None:
     """Running lines per message type."""
     counts = M.classify_messages(stream).groupBy("record_type").agg(F.count(F.lit(1)).alias("messages"))
-    running_counts(counts, ["record_type"], changelog, checkpoint)
+    running_counts(counts, ["record_type"], changelog, checkpoint, FEW_PARTS)
 
 
 def tweet_language_stream(stream: DataFrame, changelog: str, checkpoint: str) -> None:

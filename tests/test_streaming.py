@@ -128,3 +128,19 @@ def test_windows_are_published_once_and_late_listens_kept_apart(spark, scratch_d
     found = run(close_all=True)
     assert found == {1: (3, 2, 2), 2: (0, 0, 1), 5: (1, 1, 0), 7: (1, 1, 0)}
     assert run(close_all=True) == found and sum(listens + late for listens, _, late in found.values()) == 8
+
+
+def test_counts_with_few_keys_keep_few_parts_of_state(spark, scratch_dir):
+    """The messages are made up for the test."""
+    landing, log, progress = (os.path.join(scratch_dir, x) for x in ("landing", "log", "progress"))
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "23")
+    try:
+        for _ in range(2):
+            _land(spark, landing, [(1, "f", None, '{"text": "x"}'), (2, "f", None, "no message")])
+            S.message_type_stream(S.landed(spark, landing, spark.createDataFrame([], SCHEMA).schema), log, progress)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "23"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert sum(r.messages for r in S.current_counts(spark, log, ["record_type"]).collect()) == 4
+    assert len([p for p in os.listdir(os.path.join(progress, "state", "0")) if p.isdigit()]) == S.FEW_PARTS
