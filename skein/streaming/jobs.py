@@ -191,7 +191,7 @@ def tweet_language_stream(stream: DataFrame, changelog: str, checkpoint: str) ->
     tweets = M.tweets(stream)
     hour = F.date_trunc("hour", F.timestamp_seconds("timestamp"))
     counts = tweets.groupBy(hour.alias("hour"), "lang").agg(F.count(F.lit(1)).alias("tweets"))
-    running_counts(counts, ["hour", "lang"], changelog, checkpoint)
+    running_counts(counts, ["hour", "lang"], changelog, checkpoint, FEW_PARTS)
 
 
 # --- feed capture ----------------------------------------------------------------------------
