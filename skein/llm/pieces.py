@@ -20,7 +20,7 @@ import os
 from dataclasses import dataclass, field, replace
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from operator import add
+from operator import add, itemgetter
 from weakref import WeakKeyDictionary
 
 import numpy as np
@@ -40,9 +40,12 @@ FEW = 400_000
 #: Segmentations of each text in a corpus: the model's own and the likeliest others, to train with more than one.
 WAYS = 8
 _SPACE, _LINE = 0x20, 0x0A
-_CHANGES = pa.list_(pa.struct([("at", pa.int32()), ("instead_of", pa.int32()), ("ids", pa.list_(pa.int32()))]))
 #: Multiplier of the hashes of pieces, and words of one length that are worked on at once.
 _BASE, _AT_ONCE = np.uint64(0x9E3779B97F4A7C15), 4096
+#: Words that the model cuts in one go.
+_LINES = 256
+#: A table of pieces has 2**18 slots, named by the first bits of their hashes.
+_SLOT_BITS = 18
 
 
 def _characters(words: list[str], size: int) -> np.ndarray:
@@ -166,20 +169,31 @@ class Vocabulary:
         return ids[::-1], float(np.round(gap, 6))  # equal gaps stay equal
 
     def likeliest_of(self, words: list[str]) -> list[tuple[list[int], float]]:
-        """What :meth:`likeliest` gives for each word; many words of one length take each step together."""
-        sizes, out = np.array([len(w) for w in words], np.int64), [None] * len(words)
-        for size in np.unique(sizes).tolist():
-            own = np.flatnonzero(sizes == size)
+        """What :meth:`likeliest` gives for each word."""
+        ids, size, gap = self.likeliest_ids(words)
+        ends = np.cumsum(size).tolist()
+        return [(ids[a:b].tolist(), g) for a, b, g in zip([0, *ends], ends, gap.tolist())]
+
+    def likeliest_ids(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same as arrays: all ids end to end, their number and the lead for each word.  Many words of one length take each step together."""
+        sizes = np.array([len(w) for w in words], np.int64)
+        order, parts = np.argsort(sizes, kind="stable"), []
+        for own in np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1) if words else []:
             for at in range(0, len(own), _AT_ONCE):
-                some = own[at : at + _AT_ONCE].tolist()
-                few = len(some) < 4 * size
-                found = [None] * len(some) if few else self._likeliest_of_size([words[i] for i in some], size)
-                for i, ways in zip(some, found):
-                    out[i] = ways or self.likeliest(words[i])
-        return out
-
-    def _by_size(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Sorted hashes of the pieces of each length, with their ids and scores."""
+                some = [words[i] for i in own[at : at + _AT_ONCE].tolist()]
+                if len(some) < 4 * len(some[0]):
+                    found = [self.likeliest(w) for w in some]
+                    parts.append((np.array([i for ids, _ in found for i in ids], np.int32), np.array([len(ids) for ids, _ in found]), np.array([g for _, g in found])))
+                else:
+                    parts.append(self._likeliest_of_size(some, len(some[0])))
+        if not parts:
+            return np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0)
+        ids, size, gap = map(np.concatenate, zip(*parts))
+        back = np.argsort(order)
+        return ragged(ids, (np.cumsum(size) - size)[back], size[back]), size[back], gap[back]
+
+    def _by_size(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, int]]:
+        """For the pieces of each length: sorted hashes, ids and scores, where each slot begins, and how many share one at most."""
         if self.hashed is None:
             self.hashed = []
             for size in range(1, max(map(len, self.scores)) + 1):
@@ -187,43 +201,68 @@ class Vocabulary:
                 hashes = np.zeros(len(own), np.uint64)
                 for c in _characters(own, size):
                     hashes = hashes * _BASE + c
+                hashes *= _BASE
                 order = np.argsort(hashes)
+                slots, place, shared = np.unique(hashes[order] >> np.uint64(64 - _SLOT_BITS), return_index=True, return_counts=True)
+                first = np.full(1 << _SLOT_BITS, -1, np.int32)
+                first[slots] = place
                 ids, scores = np.array([self.scores[p][0] for p in own], np.int32), np.array([self.scores[p][1] for p in own], float)
-                self.hashed.append((hashes[order], ids[order], scores[order]))
+                self.hashed.append((hashes[order], ids[order], scores[order], first, shared.max(initial=0)))
         return self.hashed
 
-    def _likeliest_of_size(self, words: list[str], size: int) -> list[tuple[list[int], float] | None]:
-        """The same for words of ``size`` characters, all at once; nothing for those that need bytes."""
+    def _likeliest_of_size(self, words: list[str], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same for words of ``size`` characters, all at once."""
         chars, n = _characters(words, size), len(words)
-        hashes, arcs = np.zeros((size, n), np.uint64), []
-        for length, (known, ids, scores) in enumerate(self._by_size()[:size], 1):
+        by_size = self._by_size()[:size]
+        hashes, scores = np.zeros((size, n), np.uint64), []
+        own = np.full((len(by_size) + 1, size, n), -1, np.int32)  # by length, start and word
+        for length, (known, ids, logs, first, shared) in enumerate(by_size, 1):
             hashes = hashes[: size - length + 1] * _BASE + chars[length - 1 :]
-            place = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
-            found = known[place] == hashes if len(known) else np.zeros(hashes.shape, bool)
-            none = self.worst if length == 1 else -np.inf
-            arcs.append((found.any(1), np.where(found, scores[place], none), np.where(found, ids[place], -1)) if found.any() else (found.any(1), np.full(hashes.shape, none), np.full(hashes.shape, -1, np.int32)))
+            score = np.full(hashes.shape, self.worst if length == 1 else -np.inf)
+            wanted = (hashes * _BASE).ravel()
+            place = first[wanted >> np.uint64(64 - _SLOT_BITS)]
+            maybe = np.flatnonzero(place >= 0)  # most parts of words are no pieces
+            wanted, place, hits = wanted[maybe], place[maybe], [maybe[:0]]
+            for _ in range(shared):
+                found = known[place] == wanted
+                hits.append(maybe[found])
+                score.reshape(-1)[hits[-1]] = logs[place[found]]
+                own[length, : len(hashes)].reshape(-1)[hits[-1]] = ids[place[found]]
+                maybe, wanted, place = maybe[~found], wanted[~found], np.minimum(place[~found] + 1, len(known) - 1)
+            maybe = np.concatenate(hits)
+            scores.append((np.bincount(maybe // n, minlength=len(hashes)).tolist(), score))
         best, second = np.full((size + 1, n), -np.inf), np.full((size + 1, n), -np.inf)
-        step, piece = np.ones((size + 1, n), np.int64), np.full((size + 1, n), -1, np.int32)
+        step = np.ones((size + 1, n), np.int64)
         best[0] = 0.0
         for end in range(1, size + 1):
-            for length in range(min(end, len(arcs)), 0, -1):
-                some, scores, ids = arcs[length - 1]
+            top, next_best = best[end], second[end]
+            for length in range(min(end, len(scores)), 0, -1):
+                some, score = scores[length - 1]
                 at = end - length
                 if length > 1 and not some[at]:
                     continue
-                score = best[at] + scores[at]
-                better = score >= best[end]
-                second[end] = np.where(better, best[end], np.maximum(second[end], score))
-                best[end] = np.maximum(best[end], score)
-                step[end][better], piece[end][better] = length, ids[at][better]
-        each, at, gap, path = np.arange(n), np.full(n, size), np.full(n, np.inf), []
+                reached = best[at] + score[at]
+                np.copyto(step[end], length, where=reached >= top)
+                np.maximum(next_best, np.minimum(top, reached), out=next_best)
+                np.maximum(top, reached, out=top)
+        each, at, gap, path, starts = np.arange(n), np.full(n, size), np.full(n, np.inf), [], []
         while at.any():
+            length = step[at, each]
             gap = np.where(at > 0, np.minimum(gap, best[at, each] - second[at, each]), gap)
-            path.append(np.where(at > 0, piece[at, each], -2))
-            at = np.where(at > 0, at - step[at, each], 0)
-        pieces = np.array(path[::-1]).T
-        first, spelled = (pieces == -2).sum(1).tolist(), (pieces == -1).any(1).tolist()
-        return [None if b else (ids[k:], g) for ids, k, b, g in zip(pieces.tolist(), first, spelled, np.round(gap, 6).tolist())]
+            path.append(np.where(at > 0, own[length, at - length, each], -2))
+            starts.append(at - length)
+            at = np.where(at > 0, at - length, 0)
+        pieces, starts = np.array(path[::-1]).T, np.array(starts[::-1]).T
+        used = pieces != -2
+        ids, count, each = pieces[used], used.sum(1), np.nonzero(used)[0]
+        spelled = np.flatnonzero(ids == -1)
+        if len(spelled):  # bytes spell characters that are no pieces
+            own_bytes = [[self.byte_ids[b] for b in words[i][a].encode()] for i, a in zip(each[spelled].tolist(), starts[used][spelled].tolist())]
+            times = np.ones(len(ids), np.int64)
+            times[spelled] = [len(x) for x in own_bytes]
+            ids, count = np.repeat(ids, times), np.bincount(each, times, n).astype(np.int64)
+            ids[ids == -1] = [i for x in own_bytes for i in x]
+        return ids, count, np.round(gap, 6)
 
     def segmentations(self, text: str, n: int) -> list[tuple[float, list[int]]]:
         """The ``n`` segmentations with the highest scores, best first; fewer if there are no more."""
@@ -265,6 +304,18 @@ class Vocabulary:
         return ways
 
 
+_behind = itemgetter(0)
+
+
+def _changed(ids: np.ndarray, changes: list[tuple[int, int, list[int]]]) -> np.ndarray:
+    """``ids`` with other ones at some places."""
+    parts, done = [], 0
+    for at, instead_of, own in changes:
+        parts += [ids[done:at], np.array(own, np.int32)]
+        done = at + instead_of
+    return np.concatenate([*parts, ids[done:]])
+
+
 class PieceEncoder:
     """Gives ``n_best`` segmentations of texts; keeps the model's own for each word it meets.
 
@@ -278,26 +329,47 @@ class PieceEncoder:
         self.vocabulary, self.n_best = vocabulary, n_best
         self.model = SentencePieceProcessor(model_proto=vocabulary.model)
         self.memory, self.likelier = WordMemory(self._encode_words, FEW), WordMemory(self._likeliest, FEW)
-        self.unlike: dict[str, tuple[list[int], float]] = {}
+        self.unlike: dict[str, tuple[np.ndarray, float]] = {}
+        self.line_feed = vocabulary.joined("\n")[0]
         self.few = lru_cache(maxsize=10_000)(vocabulary.segmentations)
         self.size, self.scores = np.array([len(b) for b in vocabulary.spelled]), vocabulary.id_scores()
-        self.bytes = np.frombuffer(b"".join(vocabulary.spelled), np.uint8)
-
-    def _likeliest(self, words: list[str]) -> tuple[list[list[int]], list[float]]:
-        found = [self.unlike.pop(w, None) or self.vocabulary.likeliest(w) for w in words]
-        return [ids for ids, _ in found], [gap for _, gap in found]
-
-    def _encode_words(self, words: list[str]) -> tuple[list[list[int]], list[float]]:
+        self.bytes, self.start = np.frombuffer(b"".join(vocabulary.spelled), np.uint8), np.cumsum(self.size) - self.size
+
+    def _likeliest(self, words: list[str]) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
+        new = [w for w in words if w not in self.unlike]
+        ids, size, gap = self.vocabulary.likeliest_ids(new)
+        ends = np.cumsum(size)
+        found = self.unlike | dict(zip(new, zip(np.split(ids, ends[:-1]), gap.tolist())))
+        self.unlike = {}
+        ways = [found[w] for w in words]
+        return (np.concatenate([i for i, _ in ways]), np.array([len(i) for i, _ in ways])), np.array([g for _, g in ways])
+
+    def _encode_words(self, words: list[str]) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
         """The model's own pieces; the number is below 0 where others are likelier."""
-        # The model puts a space first; a line feed keeps it apart from the word, and both are taken off.
-        own = [ids[2:] for ids in self.model.encode(["\n" + w for w in words], num_threads=1)]
-        for i in [i for i, w in enumerate(words) if "\u2581" in w]:  # the model would read a space there
-            own[i] = self.vocabulary.joined(words[i])
+        # The model would read a space for U+2581.  Line feeds keep all other words apart, and the space that it puts first.
+        odd = [i for i, w in enumerate(words) if "\u2581" in w or w == "\n"]
+        plain = list(words)
+        for i in odd:
+            plain[i] = ""
+        lines = self.model.encode(["\n" + "\n".join(plain[i : i + _LINES]) for i in range(0, len(plain), _LINES)], num_threads=1)
+        own = [self.vocabulary.joined(words[i]) for i in odd]
+        ids = np.array([i for line in lines for i in line[1:]] + [i for x in own for i in x], np.int32)
+        total = len(ids) - sum(map(len, own))
+        start = np.flatnonzero(ids[:total] == self.line_feed) + 1
+        size = np.diff(start, append=total + 1) - 1
+        size[odd] = [len(x) for x in own]
+        start[odd] = total + np.cumsum(size[odd]) - size[odd]
+        ids = ragged(ids, start, size)
         if self.n_best == 1:
-            return own, [0.0] * len(own)
-        likeliest = self.vocabulary.likeliest_of(words)
-        self.unlike = {w: found for w, x, found in zip(words, own, likeliest) if found[0] != x}  # asked for next
-        return own, [-1.0 if w in self.unlike else gap for w, (_, gap) in zip(words, likeliest)]
+            return (ids, size), np.zeros(len(words))
+        likely, likely_size, gap = self.vocabulary.likeliest_ids(words)
+        unlike = size != likely_size
+        each = np.repeat(np.arange(len(words)), size)[np.repeat(~unlike, size)]
+        unlike[each[ids[np.repeat(~unlike, size)] != likely[np.repeat(~unlike, likely_size)]]] = True
+        ends, others = np.cumsum(likely_size), np.flatnonzero(unlike)
+        bounds = zip(others.tolist(), (ends - likely_size)[others].tolist(), ends[others].tolist(), gap[others].tolist())
+        self.unlike = {words[i]: (likely[a:b], g) for i, a, b, g in bounds}  # asked for next
+        return (ids, size), np.where(unlike, -1.0, gap)
 
     def _words(self, texts: pa.Array) -> Words:
         """Words with the spaces before them; every byte belongs to one.  Texts that are not empty start with an added space."""
@@ -317,6 +389,16 @@ class PieceEncoder:
 
     def encode(self, texts: pa.Array) -> list[list[dict]]:
         """The segmentations of each text, the model's own first: how much less likely they are (``behind``) and the ``ids``."""
+        out = self.ways(texts)
+        for ways in out:
+            likeliest = min((w for w in ways if "changes" not in w), key=lambda w: w["behind"])["ids"]
+            for way in ways:
+                if "changes" in way:
+                    way["ids"] = _changed(likeliest, way["changes"])
+        return out
+
+    def ways(self, texts: pa.Array) -> list[list[dict]]:
+        """The same, but all except the model's own and the likeliest have ``changes`` to the likeliest, ``(at, instead_of, ids)``, and no ``ids``."""
         words = self._words(texts)
         ids, size, gap = self.memory.look_up(words)
         place = np.concatenate([[0], np.cumsum(size)])
@@ -332,35 +414,41 @@ class PieceEncoder:
         for ways, (lo, hi) in zip(out, bounds):
             own, top = ways[0]["ids"], likeliest[place[lo] : place[hi]]
             lead = self.scores[top].sum() - self.scores[own].sum()
-            likely = [{"behind": 0.0, "ids": top}, *self._other_ways(words, place, gap, lo, hi, top, self.n_best)]
-            ways += [w | {"behind": w["behind"] - lead} for w in likely if not np.array_equal(w["ids"], own)][: self.n_best - 1]
+            likely = [{"behind": 0.0, "ids": top}, *self._other_ways(words, place, gap, lo, hi, self.n_best)]
+            if np.array_equal(top, own):
+                others = likely[1:]
+            else:  # only a way that is as likely as the model's own can be the same
+                others = [w for w in likely if abs(w["behind"] - lead) > 0.001 or "changes" in w and not np.array_equal(_changed(top, w["changes"]), own)]
+            ways += [w | {"behind": w["behind"] - lead} for w in others[: self.n_best - 1]]
         return out
 
-    def _other_ways(self, words: Words, place: np.ndarray, gap: np.ndarray, lo: int, hi: int, own: np.ndarray, n_best: int) -> list[dict]:
-        """The segmentations that follow the likeliest, ``own``: only the ``n_best - 1`` words with the closest alternatives can differ in them."""
+    def _other_ways(self, words: Words, place: np.ndarray, gap: np.ndarray, lo: int, hi: int, n_best: int) -> list[dict]:
+        """The segmentations that follow the likeliest: only the ``n_best - 1`` words with the closest alternatives can differ in them."""
         close = lo + (np.argpartition(gap[lo:hi], n_best - 2)[: n_best - 1] if hi - lo >= n_best else np.arange(hi - lo))
         close = close[gap[close] < np.inf]
         ways: list[tuple[float, tuple]] = [(0.0, ())]
-        for w in close[np.lexsort((close, gap[close]))].tolist():
-            if len(ways) == n_best and gap[w] >= ways[-1][0]:
+        close = close[np.lexsort((close, gap[close]))]
+        for w, lead, start, end in zip(close.tolist(), gap[close].tolist(), words.start[close].tolist(), words.end[close].tolist()):
+            full = len(ways) == n_best
+            if full and lead >= ways[-1][0]:
                 break  # neither this word nor the later ones have a way that is close enough
-            (top, _), *others = self.few(words.data[words.start[w] : words.end[w]].tobytes().decode(), n_best)
-            limit = ways[-1][0] if len(ways) == n_best else np.inf
-            ways = sorted([*ways, *((b + top - s, (*changes, (w, i))) for s, i in others if top - s < limit for b, changes in ways if b + top - s < limit)], key=lambda x: x[0])[:n_best]
-        out = []
-        for behind, changes in ways[1:]:
-            parts, at, changes = [], place[lo], sorted(changes, key=lambda x: x[0])
-            for w, i in changes:
-                parts += [own[at - place[lo] : place[w] - place[lo]], np.array(i, np.int32)]
-                at = place[w + 1]
-            changed = [{"at": int(place[w] - place[lo]), "instead_of": int(place[w + 1] - place[w]), "ids": i} for w, i in changes]
-            out.append({"behind": behind, "ids": np.concatenate([*parts, own[at - place[lo] :]]), "changes": changed})
-        return out
+            (top, _), *others = self.few(words.data[start:end].tobytes().decode(), n_best)
+            limit = ways[-1][0] if full else np.inf
+            added = []
+            for s, i in others:
+                if top - s >= limit:
+                    break
+                for b, changes in ways:
+                    if b + top - s >= limit:
+                        break
+                    added.append((b + top - s, (*changes, (w, i))))
+            ways = sorted(ways + added, key=_behind)[:n_best]
+        at = {w: (int(place[w] - place[lo]), int(place[w + 1] - place[w])) for _, changes in ways for w, _ in changes}
+        return [{"behind": behind, "changes": [(*at[w], i) for w, i in sorted(changes, key=_behind)]} for behind, changes in ways[1:]]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that was encoded."""
-        start = np.cumsum(self.size) - self.size
-        return ragged(self.bytes, start[ids], self.size[ids]).tobytes()[1:].decode()
+        return ragged(self.bytes, self.start[ids], self.size[ids]).tobytes()[1:].decode()
 
 
 #: An encoder goes when its worker lets go of the vocabulary, at the first task of another job.
@@ -392,6 +480,12 @@ def piece_counts(docs: DataFrame, vocabulary: Vocabulary, text_column: str = "te
     return out
 
 
+def _lists(values: pa.Array, sizes: list[int | None]) -> pa.ListArray:
+    """Lists of the next ``sizes`` values each; null where the size is."""
+    bounds = pa.array(np.cumsum([0, *(n or 0 for n in sizes)]), pa.int32())
+    return pa.ListArray.from_arrays(bounds, values, mask=pa.array([n is None for n in sizes], pa.bool_()))
+
+
 def with_pieces(docs: DataFrame, model_path: str, text_column: str = "text", n_best: int = 1, keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``segmentations``, ``n_best`` of each text, and ``decoded``, the text that the first gives back.
 
@@ -411,14 +505,17 @@ def with_pieces(docs: DataFrame, model_path: str, text_column: str = "text", n_b
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         encoder = _encoder(shared, n_best)
-        ways = encoder.encode(texts)
+        ways = encoder.ways(texts)
         flat = [w for text in ways for w in text]
-        whole = [None if "changes" in w else w["ids"] for w in flat]
-        sizes = np.cumsum([0, *(0 if ids is None else len(ids) for ids in whole)])
-        ids = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate([i for i in whole if i is not None]), pa.int32()), mask=pa.array([i is None for i in whole]))
-        changes = pa.array([w.get("changes") for w in flat], _CHANGES)
-        each = pa.StructArray.from_arrays([pa.array([w["behind"] for w in flat], pa.float64()), ids, changes], ["behind", "ids", "changes"])
-        return [pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ways)]), pa.int32()), each), pa.array([encoder.decode(text[0]["ids"]) for text in ways], pa.string())]
+        whole = [w.get("ids") for w in flat]
+        ids = _lists(pa.array(np.concatenate([i for i in whole if i is not None]), pa.int32()), [None if i is None else len(i) for i in whole])
+        changes = [w.get("changes") for w in flat]
+        each = [c for way in changes if way for c in way]
+        other_ids = _lists(pa.array([i for _, _, own in each for i in own], pa.int32()), [len(own) for _, _, own in each])
+        parts = [pa.array([at for at, _, _ in each], pa.int32()), pa.array([n for _, n, _ in each], pa.int32()), other_ids]
+        changes = _lists(pa.StructArray.from_arrays(parts, ["at", "instead_of", "ids"]), [None if way is None else len(way) for way in changes])
+        found = pa.StructArray.from_arrays([pa.array([w["behind"] for w in flat], pa.float64()), ids, changes], ["behind", "ids", "changes"])
+        return [_lists(found, [len(text) for text in ways]), pa.array([encoder.decode(text[0]["ids"]) for text in ways], pa.string())]
 
     return with_text_columns(docs, text_column, "segmentations array<struct<behind: double, ids: array<int>, changes: array<struct<at: int, instead_of: int, ids: array<int>>>>>, decoded string", compute, keep)
 

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from skein.llm import archives, contamination, exact_search, language, near_copies, personal_data, pieces, quality, repeats, token_files
+from skein.llm.word_memory import WordMemory
+from skein.llm.words import Words, hash_ranges
 from skein.session import fresh_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -251,6 +253,19 @@ def test_words_of_one_length_together_give_the_same(vocabulary):
     assert vocabulary.likeliest_of(words) == [vocabulary.likeliest(w) for w in words]
 
 
+def test_full_word_memory_keeps_words_that_come_again():
+    asked = []
+    memory = WordMemory(lambda words: (asked.extend(words) or [[len(w)] for w in words], [0.0] * len(words)), remembered=6)
+    for text in ["often a b c", "often d e f", "often g", "often a"]:
+        words = text.split()
+        data = np.frombuffer("".join(words).encode(), np.uint8)
+        end = np.cumsum([len(w) for w in words])
+        start = end - [len(w) for w in words]
+        found, _, _ = memory.look_up(Words(data, start, end, hash_ranges(data, start, end), np.array([0, len(words)])))
+        assert found.tolist() == [len(w) for w in words]
+    assert asked.count("often") == 1 and asked.count("a") == 2
+
+
 def test_corpus_texts_get_many_segmentations(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
     long = {r[0] for r in docs.where("length(text) > 200").select("doc_id").collect()}
