@@ -372,6 +372,19 @@ def test_similarity_with_tiny_chunks_matches_brute_force(spark):
         assert r.shared == inter and abs(r.jaccard - inter / union) < 1e-12
 
 
+def test_similarity_moves_no_pair_of_artists_on_its_own(spark):
+    from skein.operators import similarity
+
+    # 300 artists with the same 3 listeners: 44,850 pairs, of which 2 for each artist are wanted.
+    rows = [(f"u{u}", f"a{a:03}") for u in range(3) for a in range(300)]
+    df = spark.createDataFrame(rows, "user_id string, artist_name string")
+    sizes = df.groupBy(F.col("artist_name").alias("item")).agg(F.count("*").alias("size"))
+    pairs = similarity._pairs(df, sizes, "artist_name", "user_id", 100, None, None, 2)
+    assert 600 <= pairs.count() <= 300 * 2 * 3
+    top = {(r.artist_name, r["rank"]): (r.similar_artist, r.shared, r.jaccard) for r in similarity.jaccard_neighbours(df, 2, chunk_size=100).collect()}
+    assert len(top) == 600 and top["a005", 1] == ("a000", 3, 1.0) and top["a000", 2] == ("a002", 3, 1.0)
+
+
 def test_artist_mentions_follow_words_not_characters(spark):
     from skein.operators.artists import artist_mentions
 
