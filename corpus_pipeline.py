@@ -27,7 +27,7 @@ from skein.session import fresh_dir
 CLEAR = 0.99
 
 #: Bytes of rows that Spark hands to Python at once; texts can be long, and workers share an executor's memory.
-AT_ONCE = "4m"
+AT_ONCE = "1m"
 
 
 def _small_batches(spark: SparkSession) -> None:

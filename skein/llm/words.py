@@ -6,6 +6,7 @@ splitting and hashing words needs no Python loop over texts or words.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -19,6 +20,9 @@ BLOCK = 1 << 18
 #: Texts handed to one numpy pass by :func:`slices`, in bytes.
 SLICE = 2 << 20
 
+#: The C library keeps freed memory below blocks in use until it is asked; only glibc can be.
+_trim = getattr(ctypes.pythonapi, "malloc_trim", None)
+
 _BASE, _WORD_BASE, _WORD_BASE_2 = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xA0761D6478BD642F
 _BYTE_VALUES = np.random.Generator(np.random.PCG64(7)).integers(0, 2**64, 256, np.uint64) | np.uint64(1)
 
@@ -150,6 +154,13 @@ def shingles(words: Words, n: int, whole_if_short: bool = True) -> tuple[np.ndar
     return hashes, text[at], at - words.first[:-1][text[at]]
 
 
+def release_freed() -> None:
+    """Give freed memory back to the system, as idle workers share the executor's memory with busy ones."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """The same rows in parts of at most :data:`SLICE` bytes of ``column``, or of one row."""
     for batch in batches:
@@ -160,4 +171,4 @@ def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
             yield batch.slice(lo, hi - lo)
             lo = hi
         del batch
-        pa.default_memory_pool().release_unused()  # idle workers share the executor's memory with busy ones
+        release_freed()

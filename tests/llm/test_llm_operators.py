@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from skein.llm import archives, contamination, exact_search, language, near_copies, personal_data, pieces, quality, repeats, token_files
 from skein.llm.word_memory import WordMemory
-from skein.llm.words import Words, hash_ranges
+from skein.llm.words import Words, hash_ranges, slices
 from skein.session import fresh_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -370,6 +370,20 @@ def test_broken_archive_records_leave_their_neighbours(spark, version, packed):
     assert {r.type for r in found if r.url and not r.fault} == {"text/html; charset=utf-8"}
 
 
+def test_memory_that_a_batch_took_goes_back_to_the_system():
+    def held():
+        with open("/proc/self/status") as status:
+            return int(re.search(r"RssAnon:\s+(\d+)", status.read())[1]) >> 10
+
+    batches = slices(iter([pa.record_batch({"text": ["a b"]})] * 2), "text")
+    next(batches)
+    blocks = [np.ones(100_000, np.uint8) for _ in range(1_500)]
+    del blocks[:-1]  # the last one stays in use above the others
+    before = held()
+    assert next(batches).num_rows == 1
+    assert held() < before - 100
+
+
 def test_pipeline_keeps_clean_documents_and_their_columns(spark, data_root, docs):
     columns = "doc_id long, text string, lang string, source string, n_chars long"
     rows = spark.createDataFrame([(i, t, None, None, None) for i, t in corpus()] + [(None, None, None, None, None), (None, "mail a@b.example", "en", "s", 3)], columns)
