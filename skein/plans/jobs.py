load_listening_files_job: parse landed lines twice instead of four times

Symptom: Loading landed text files read and parsed every line four times: to check required values, to write the tables, to write the rejects and to count the lines of each file.
Evidence: Over 0.07 GB (1.94 million lines) the profiler showed 12 Generate nodes, 9.70 million rows read and 782 task seconds a GB.
Fix: The checked rows are written to new folders for all kinds before any table points to them, which replaces the separate check. The report counts lines without parsing them, takes rejected lines from where they are stored, and is kept, so reading it again costs nothing.
Effect: at 1 GB of input CPU 880 -> 662 s, shuffle 1.53 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 8.97 -> 6.92 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 4010 -> 2742 s, shuffle 9.17 -> 9.17 GB, spill 0.00 -> 0.00 GB, read 51.21 -> 39.53 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 942 -> 577 s, shuffle 1.53 -> 1.53 GB, spill 0.00 -> 0.00 GB, read 8.97 -> 6.92 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -35,7 +35,7 @@ from skein.sinks import (
     write_text,
 )
 from skein.session import fresh_dir, shared_dir, use_utc
-from skein.sinks.versions import PART, remove_written
+from skein.sinks.versions import PART, remove_written, write_version
 from skein.sources import read_landed_files, read_lines, read_query, read_table
 
 Lines = DataFrame | str | list
@@ -514,25 +514,35 @@ def load_listening_files_job(
     """Replace the typed table of each kind in ``files`` with the accepted lines
     of its text files, and report the outcome of every file.
 
-    Rejected lines go to ``rejects_path`` with kind, file and reason.  If an
-    accepted row lacks a required value the job fails before any table changes.
+    Rejected lines go to ``rejects_path`` with kind, file and reason.  All new
+    rows are written before any table changes; if an accepted row lacks a
+    required value, the job fails and none does.
     """
-    use_utc(spark)
-    parsed, rows = {}, {}
-    for kind, path in files.items():
-        parse, fields, schema = LISTENING_FILES[kind]
-        parsed[kind] = parse(read_landed_files(spark, path)).withColumn("kind", F.lit(kind))
-        rows[kind] = Q.enforce_required(L.accepted(parsed[kind], fields), schema, strict=True)[0]
-        rows[kind].write.format("noop").mode("overwrite").save()
+    shared_dir(use_utc(spark))
+    landed, parsed, rows, folders = {}, {}, {}, {}
+    place = lambda kind: location and f"{location}/{kind}"
+    try:
+        for kind, path in files.items():
+            parse, fields, schema = LISTENING_FILES[kind]
+            landed[kind] = read_landed_files(spark, path)
+            parsed[kind] = parse(landed[kind]).withColumn("kind", F.lit(kind))
+            rows[kind] = Q.enforce_required(L.accepted(parsed[kind], fields), schema, strict=True)[0]
+            folders[kind] = write_version(rows[kind], tables[kind], place(kind))
+    except Exception:
+        for folder in folders.values():
+            remove_written(spark, folder)
+        raise
     for kind in files:
-        replace_table(rows[kind], tables[kind], location and f"{location}/{kind}")
+        replace_table(rows[kind], tables[kind], place(kind), folder=folders[kind])
     outcomes = reduce(DataFrame.unionByName, [p.select("kind", "file_name", "value", "reason") for p in parsed.values()])
     outcomes.where("reason is not null").write.mode("overwrite").parquet(rejects_path)
-    return outcomes.groupBy("kind", "file_name").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(F.col("reason").isNull()).alias("accepted"),
-        F.count_if(F.col("reason").isNotNull()).alias("rejected"),
-    )
+    # Lines are counted unparsed, and rejected ones where they are stored.
+    counted = [lines.select(F.lit(kind).alias("kind"), "file_name", F.lit(False).alias("rejected")) for kind, lines in landed.items()]
+    rejects = spark.read.schema(outcomes.schema).parquet(rejects_path)
+    counted.append(rejects.select("kind", "file_name", F.lit(True).alias("rejected")))
+    lines, rejected = F.count_if(~F.col("rejected")), F.count_if("rejected")
+    report = reduce(DataFrame.unionByName, counted).groupBy("kind", "file_name")
+    return report.agg(lines.alias("lines"), (lines - rejected).alias("accepted"), rejected.alias("rejected")).checkpoint()
 
 
 def capture_file_report_job(spark: SparkSession, path: str) -> DataFrame:

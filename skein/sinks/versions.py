@@ -59,17 +59,23 @@ def _base(spark: SparkSession, name: str, path: str | None) -> str:
     return path or f"{spark.conf.get('spark.sql.warehouse.dir')}/{name.replace('.', '/')}_versions"
 
 
-def replace_table(df: DataFrame, name: str, path: str | None = None, keep: int = 2) -> None:
+def write_version(df: DataFrame, name: str, path: str | None = None) -> str:
+    """Write the next rows of a table to a new folder, to which :func:`replace_table` can point it later."""
+    return _written_folder(df, _base(df.sparkSession, name, path))
+
+
+def replace_table(df: DataFrame, name: str, path: str | None = None, keep: int = 2, folder: str | None = None) -> None:
     """Create the table if needed and replace its rows.
 
     The rows go to a new folder below ``path`` (or the warehouse), and the table
     then points there: a failed write leaves the old rows in place, and ``df`` may
     read the table that it replaces.  Of the versions that this process wrote the
     newest ``keep`` stay; those of earlier processes are never removed.  A table
-    whose columns change is dropped and created anew, in two steps.
+    whose columns change is dropped and created anew, in two steps.  With a
+    ``folder`` from :func:`write_version`, the rows of ``df`` are there already.
     """
     spark = df.sparkSession
-    folder = _written_folder(df, _base(spark, name, path))
+    folder = folder or write_version(df, name, path)
     columns = lambda schema: [(f.name, f.dataType) for f in schema]
     if spark.catalog.tableExists(name) and columns(spark.table(name).schema) == columns(df.schema):
         spark.sql(f"ALTER TABLE {quoted(name)} SET LOCATION {_literal(folder)}")

@@ -11,6 +11,7 @@ import os
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from skein.operators import listening as L
 from skein.plans import jobs, listening
@@ -160,3 +161,47 @@ def test_load_tsv_reads_typed_rows_and_fails_on_bad_lines(spark, scratch_dir):
         f.write("u1\t2009-05-04T23:00:00Z\ta\tA\tt\tT\nu2\toops\n")
     with pytest.raises(Exception):
         load_tsv(spark, bad, schemas.LISTENS_RAW, quote=None).collect()
+
+
+def _landed(path, files):
+    for name, text in files.items():
+        os.makedirs(f"{path}/file_name={name}")
+        with open(f"{path}/file_name={name}/lines.txt", "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+    return path
+
+
+def test_landed_files_are_reported_without_parsing_them_again(spark, scratch_dir):
+    user, play = TAB.join(["u1", "f", "31", "Peru", "Feb 1, 2007"]), TAB.join(["u1", "m", "A", "3"])
+    files = {
+        "users": _landed(f"{scratch_dir}/users", {"one": f"{user}\r\n\n{user}\n", "wrong": "bad\nbad\n"}),
+        "plays": _landed(f"{scratch_dir}/plays", {"one": play, "__HIVE_DEFAULT_PARTITION__": f"{play}\n{play}x\n"}),
+    }
+    tables = {kind: _name(scratch_dir, kind) for kind in files}
+    want = {("users", "one", 3, 2, 1), ("users", "wrong", 2, 0, 2), ("plays", "one", 1, 1, 0), ("plays", None, 2, 1, 1)}
+    reports = [jobs.load_listening_files_job(spark, files, tables, f"{scratch_dir}/rejects", f"{scratch_dir}/tables") for _ in range(2)]
+    for report in reports:
+        assert "Scan text" not in _plan(report)
+        assert {tuple(r) for r in report.collect()} == want
+    assert {kind: spark.table(name).count() for kind, name in tables.items()} == {"users": 2, "plays": 2}
+    rejects = spark.read.parquet(f"{scratch_dir}/rejects").groupBy("kind", "file_name", "value", "reason").count()
+    assert {tuple(r) for r in rejects.collect()} == {
+        ("users", "one", "", "field_count", 1), ("users", "wrong", "bad", "field_count", 2), ("plays", None, f"{play}x", "bad_plays", 1),
+    }
+
+
+def test_a_missing_required_value_changes_no_table(spark, scratch_dir, monkeypatch):
+    files = {
+        "plays": _landed(f"{scratch_dir}/plays", {"one": TAB.join(["u1", "m", "A", "3"])}),
+        "users": _landed(f"{scratch_dir}/users", {"one": TAB.join(["u1", "f", "old", "Peru", "Feb 1, 2007"])}),
+    }
+    tables = {kind: _name(scratch_dir, kind) for kind in files}
+    load = lambda: jobs.load_listening_files_job(spark, files, tables, f"{scratch_dir}/rejects", f"{scratch_dir}/tables")
+    load()
+    before = {kind: (spark.table(name).inputFiles(), os.listdir(f"{scratch_dir}/tables/{kind}")) for kind, name in tables.items()}
+    parse, fields, schema = jobs.LISTENING_FILES["users"]
+    age_required = StructType([StructField(f.name, f.dataType, f.nullable and f.name != "age") for f in schema])
+    monkeypatch.setitem(jobs.LISTENING_FILES, "users", (parse, fields, age_required))
+    with pytest.raises(Exception, match="missing:age"):
+        load()
+    assert before == {kind: (spark.table(name).inputFiles(), os.listdir(f"{scratch_dir}/tables/{kind}")) for kind, name in tables.items()}
