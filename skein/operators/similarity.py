recommend_artists_job: score each user's candidates where they arise

Symptom: With many users the job spills. Every played artist brings up to ten candidates, which were added up by user and artist in large tasks, moved, and moved again to be ranked.
Evidence: Over 7 million play lines (local, 6 cores, 4 GB heap) 59 million candidates spilled 8556 MB of memory to 1731 MB of disk; the job shuffled 4204 MB, and its largest task held 386 MB.
Fix: Played artists are dealt out by user, a bounded number to a part, before they meet their neighbours. Adding up, leaving out played artists and ranking then need no further shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 782 -> 517 s, shuffle 4.22 -> 0.94 GB, spill 1.67 -> 0.00 GB, read 0.17 -> 0.18 GB, longest task 23 -> 6 s, peak JVM execution memory of a task 706 -> 148 MB; at 6 GB of input CPU 3165 -> 1641 s, shuffle 24.72 -> 5.44 GB, spill 10.45 -> 0.00 GB, read 1.03 -> 1.07 GB, longest task 71 -> 15 s, peak JVM execution memory of a task 2417 -> 342 MB; with hot keys, at 1 GB of input CPU 838 -> 521 s, shuffle 4.22 -> 0.94 GB, spill 1.67 -> 0.00 GB, read 0.17 -> 0.18 GB, longest task 22 -> 6 s, peak JVM execution memory of a task 706 -> 148 MB.

@@ -25,6 +25,8 @@ from skein.session import shared_dir
 DEFAULT_CHUNK_SIZE = 2048
 #: Memberships per slice of listeners, and pairs of them that are counted at once.
 _SLICE, _AT_ONCE = 1 << 18, 1 << 22
+#: Played artists whose candidates are scored in one task.
+_PLAYED_PER_PART = 1 << 14
 _FOUND = "_i int, _a int, _j int, _b int, shared long, overlap double, similarity double"
 
 
@@ -210,16 +212,21 @@ def recommended_artists(
     """The ``k`` artists that suit each user best among those the user has not played.
 
     An artist scores the similarity to each played artist that has it as a
-    neighbour; ``sources`` counts these.  Played artists join the same
-    aggregation as marks, so leaving them out takes no second shuffle, and
-    scores add up as decimals, so they do not depend on the order of rows.
+    neighbour; ``sources`` counts these.  Scores add up as decimals, so they do
+    not depend on the order of rows.
+
+    Played artists are dealt out by user before they meet their neighbours, so
+    the many candidates are added up, filtered and ranked where they arise.  A
+    part holds about as many rows however many users there are.
     """
+    parts = -(-played.count() // _PLAYED_PER_PART) or 1
+    by_user = played.select("user_id", "artist").repartition(parts, "user_id")
     links = neighbours.select("artist", "similar_artist", F.col("similarity").cast("decimal(19,18)").alias("similarity"))
-    candidates = lookup_join(played.select("user_id", "artist"), links, "artist", "inner", max_broadcast_bytes)
-    marks = played.select("user_id", "artist", F.lit(None).cast("decimal(19,18)").alias("similarity"))
+    # A played artist also leads to itself, without a similarity, which marks it as played.
+    marks = links.select(F.col("similar_artist").alias("artist"), "similar_artist", F.lit(None).cast("decimal(19,18)").alias("similarity")).distinct()
     scored = (
-        candidates.select("user_id", F.col("similar_artist").alias("artist"), "similarity")
-        .unionByName(marks)
+        lookup_join(by_user, links.unionByName(marks), "artist", "inner", max_broadcast_bytes)
+        .select("user_id", F.col("similar_artist").alias("artist"), "similarity")
         .groupBy("user_id", "artist")
         .agg(
             F.round(F.sum("similarity"), 9).cast("double").alias("score"),

@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -414,3 +415,22 @@ def test_play_sums_neither_overflow_nor_count_when_negative(spark):
     }
     got = {(r.user_id, r.artist, r.score, r.sources) for r in recommended_artists(played, near).collect()}
     assert got == {("u", "c", 0.0, 1), ("v", "b", 0.5, 1)}
+
+
+def test_recommendations_move_played_artists_but_no_candidates(spark, monkeypatch):
+    from skein.operators import similarity
+
+    monkeypatch.setattr(similarity, "_PLAYED_PER_PART", 3)
+    played = [("u", "a"), ("u", "b"), ("v", "a"), ("v", "a"), (None, "a"), ("w", "z"), ("x", None), ("y", "a"), ("y", "c"), ("y", "d")]
+    near = [("a", "b", 0.5), ("a", "c", 0.25), ("b", "a", 0.5), ("b", "c", 0.125), ("b", "d", 0.375), ("c", "a", 0.25)]
+    got = similarity.recommended_artists(
+        spark.createDataFrame(played, "user_id string, artist string"), spark.createDataFrame(near, "artist string, similar_artist string, similarity double"), 2
+    )
+    assert {tuple(r) for r in got.collect()} == {
+        ("u", 1, "c", 0.375, 2), ("u", 2, "d", 0.375, 1),
+        ("v", 1, "b", 1.0, 2), ("v", 2, "c", 0.5, 2),
+        (None, 1, "b", 0.5, 1), (None, 2, "c", 0.25, 1),
+        ("y", 1, "b", 0.5, 1),
+    }
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(user_id" in plan and not re.search(r"hashpartitioning\(user_id#\d+, (similar_)?artist", plan)
