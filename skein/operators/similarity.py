@@ -27,6 +27,8 @@ DEFAULT_CHUNK_SIZE = 2048
 _SLICE, _AT_ONCE = 1 << 18, 1 << 22
 #: Played artists whose candidates are scored in one task.
 _PLAYED_PER_PART = 1 << 14
+#: What is known of each member of a block, an array each: these shuffle in about half the bytes of an array of records.
+_MEMBER = ("_number", "_place", "_weight")
 _FOUND = "_i int, _a int, _j int, _b int, shared long, overlap double, similarity double"
 
 
@@ -68,12 +70,11 @@ def _pair_counter(k: int | None, weighted: bool) -> Callable[[tuple, Iterator[pa
         shared = overlap = sizes = None
         for batch in batches:
             for row in range(batch.num_rows):
-                values = {c: batch.column(c)[row].values for c in batch.schema.names if c not in ("_i", "_j")}
                 if shared is None:
-                    sizes = [values[c].to_numpy() for c in ("_sizes_i", "_sizes_j")]
+                    sizes = [batch.column(c)[row].values.to_numpy() for c in ("_sizes_i", "_sizes_j")]
                     shared = np.zeros((len(sizes[0]), len(sizes[1])), np.int64)
                     overlap = np.zeros(shared.shape) if weighted else None
-                left, right = ([values[c].field(f).to_numpy() for f in range(3)] for c in ("_left", "_right"))
+                left, right = ([batch.column(c)[row][f].values.to_numpy() for f in _MEMBER] for c in ("_left", "_left" if i == j else "_right"))
                 _add_pairs(shared, overlap, left, right)
         if i == j:
             np.fill_diagonal(shared, 0)
@@ -114,14 +115,17 @@ def _pairs(memberships: DataFrame, sizes: DataFrame, item: str, member: str, chu
     packed = (
         placed.withColumn("_number", number)
         .groupBy("_slice", "_block")
-        .agg(F.collect_list(F.struct("_number", "_place", "_weight")).alias("_members"))
+        .agg(F.collect_list(F.struct(*_MEMBER)).alias("_members"))
+        .withColumn("_members", F.struct(*[F.col("_members")[f].alias(f) for f in _MEMBER]))
         .join(F.broadcast(block_sizes) if n_blocks <= 64 else block_sizes, "_block")
         .checkpoint()
     )
     left = packed.select("_slice", F.col("_block").alias("_i"), F.col("_members").alias("_left"), F.col("_sizes").alias("_sizes_i"))
     right = packed.select("_slice", F.col("_block").alias("_j"), F.col("_members").alias("_right"), F.col("_sizes").alias("_sizes_j"))
+    both = left.join(right, "_slice").where("_i <= _j").drop("_slice")
+    both = both.withColumn("_right", F.when(F.col("_i") < F.col("_j"), F.col("_right")))  # a block paired with itself moves once
     # As many parts as pairs of blocks: these are small to move but long to count.
-    both = left.join(right, "_slice").where("_i <= _j").drop("_slice").repartition(min(n_blocks * (n_blocks + 1), 2000), "_i", "_j")
+    both = both.repartition(min(n_blocks * (n_blocks + 1), 2000), "_i", "_j")
     found = both.groupBy("_i", "_j").applyInArrow(_pair_counter(k, weight is not None), _FOUND)
     for side, place, name in (("_i", "_a", "a"), ("_j", "_b", "b")):
         names = items.select(F.col("_block").alias(side), F.col("_place").alias(place), F.col("item").alias(name))

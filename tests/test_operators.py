@@ -434,3 +434,17 @@ def test_recommendations_move_played_artists_but_no_candidates(spark, monkeypatc
     }
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(user_id" in plan and not re.search(r"hashpartitioning\(user_id#\d+, (similar_)?artist", plan)
+
+
+def test_a_block_paired_with_itself_needs_its_members_once():
+    import pyarrow as pa
+
+    from skein.operators import similarity
+
+    members = {"_number": [1, 1, 2, 2], "_place": [0, 1, 1, 2], "_weight": [3.0, 1.0, 4.0, 5.0]}
+    one = {"_i": 0, "_j": 0, "_left": members, "_right": None, "_sizes_i": [3.0, 5.0, 5.0], "_sizes_j": [3.0, 5.0, 5.0]}
+    key = (pa.scalar(0), pa.scalar(0))
+    found = similarity._pair_counter(None, True)(key, iter([pa.RecordBatch.from_pylist([one])]))
+    assert [(r["_a"], r["_b"], r["shared"], r["overlap"], r["similarity"]) for b in found for r in b.to_pylist()] == [
+        (0, 1, 1, 1.0, 1 / 7), (1, 2, 1, 4.0, 4 / 6),
+    ]
